@@ -78,3 +78,54 @@ def latest_before(
     return joined.select(
         *[carry[c].alias(c) for c in cols], F.greatest(carry["_carry"], same["_same"]).alias(out)
     ).select(*probes.columns, out)
+
+
+def running_total_at(events: DataFrame, probes: DataFrame, ts: str, at: str, value: str, out: str = "total") -> DataFrame:
+    """Add ``out`` = sum of ``value`` over events with ``ts`` <= the probe's ``at``.
+
+    Earlier days come from a dense calendar of cumulative daily sums (one row per calendar
+    day between the first and last event, whatever the volume), looked up by an
+    equi-join on the day before the probe; the probe's own day comes from a running sum
+    over a window partitioned by day.
+    """
+    ev = events.filter(F.col(ts).isNotNull()).select(
+        F.to_date(F.col(ts)).alias("_day"), F.col(ts).alias("_t"), F.col(value).alias("_v")
+    )
+    daily = ev.groupBy("_day").agg(F.sum("_v").alias("_v"))
+    bounds = daily.agg(F.min("_day").alias("_lo"), F.max("_day").alias("_hi"))
+    calendar = (
+        bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("_day"), "_lo", "_hi")
+        .join(daily, "_day", "left")
+        .withColumn(
+            "_cum",
+            F.sum(F.coalesce("_v", F.lit(0))).over(
+                Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        )
+    )
+    span = bounds.select("_lo", "_hi")
+    pr_cols = probes.columns
+    pr = probes.withColumn("_day", F.to_date(F.col(at))).withColumn("_t", F.col(at))
+    with_span = pr.join(F.broadcast(span), how="inner").withColumn(
+        "_cd", F.least(F.date_sub("_day", 1), F.col("_hi"))
+    )
+    cal = calendar.select(F.col("_day").alias("_cd"), "_cum")
+    carried = with_span.join(cal, "_cd", "left").withColumn("_carry", F.coalesce("_cum", F.lit(0)))
+
+    u = ev.select("_day", "_t", F.lit(0).alias("_p"), "_v", *[F.lit(None).cast(t).alias(c) for c, t in probes.dtypes])
+    p = pr.select("_day", "_t", F.lit(1).alias("_p"), F.lit(None).cast(dict(ev.dtypes)["_v"]).alias("_v"), *pr_cols)
+    w = Window.partitionBy("_day").orderBy("_t", "_p").rowsBetween(Window.unboundedPreceding, 0)
+    same = (
+        u.unionByName(p)
+        .select("_p", *pr_cols, F.sum("_v").over(w).alias("_same"))
+        .filter("_p = 1")
+        .drop("_p")
+    )
+    cond = [carried[c].eqNullSafe(same[c]) for c in pr_cols]
+    joined = carried.join(same, cond, "inner")
+    total = F.coalesce(carried["_carry"], F.lit(0)) + F.coalesce(same["_same"], F.lit(0))
+    result = joined.select(*[carried[c].alias(c) for c in pr_cols], total.alias(out))
+    # Probes exist even when there are no events at all.
+    return probes.join(result, [probes[c].eqNullSafe(result[c]) for c in pr_cols], "left").select(
+        *[probes[c] for c in pr_cols], F.coalesce(result[out], F.lit(0)).alias(out)
+    )
