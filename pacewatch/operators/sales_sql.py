@@ -191,3 +191,18 @@ ORDER_GAP = f"""
 WITH k AS ({KPI_SNAPSHOT})
 SELECT as_of, minutes_since_order, order_state FROM k
 """
+
+KPI_REPORT = f"""
+WITH k AS ({KPI_SNAPSHOT})
+SELECT as_of,
+       'R$ ' || replace(printf('%,.0f', today_revenue), ',', '.') AS revenue_text,
+       'R$ ' || replace(printf('%,.0f', last_hour_revenue), ',', '.') AS last_hour_text,
+       'R$ ' || replace(printf('%,.0f', today_plan), ',', '.') AS plan_text,
+       replace(replace(replace(printf('%,.1f', month_revenue / 1000), ',', 'X'), '.', ','), 'X', '.') || 'k'
+         AS month_revenue_k,
+       printf('%.1f', 100 * cm2) || '%' AS cm2_text,
+       printf('%.1f', progress_pct) || '%' AS progress_text,
+       coalesce(strftime(timezone('America/Sao_Paulo', last_order_at), '%Y-%m-%d %H:%M:%S'), '—')
+         AS last_order_local
+FROM k
+"""

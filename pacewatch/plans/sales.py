@@ -98,3 +98,9 @@ def kpi_history(
     snap.repartition("business_date").write.mode("overwrite").partitionBy("business_date").parquet(path)
     written = spark.read.parquet(path)
     return written.select(*sales.SNAPSHOT_COLUMNS)
+
+
+def run_kpi_report(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
+    from pacewatch.operators.reports import kpi_report
+
+    return kpi_report(run_kpi_snapshot(spark, root, as_of, settings), settings)
