@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, outboxes and rewritten tables live under it so that a lost
-    executor or a restarted job finds them again. The cluster sets it; jobs never
-    invent a local folder.
+    executor or a restarted job finds them again.  A cluster names it; only a local
+    session (``local[...]`` master) without one gets a private scratch folder, set on
+    the session so that every job of the session shares it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="pacewatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
