@@ -66,23 +66,20 @@ def reporting_periods(as_of: DataFrame, settings: Settings = DEFAULT) -> DataFra
         (F.hour(local) == 0) & (F.minute(local) < settings.midnight_grace_min),
         F.minute(local) + 1,
     ).otherwise(0)
+    now_utc = F.col("as_of") - minutes(grace)
+    business_date = F.to_date(F.from_utc_timestamp(now_utc, zone))
+    month_start = F.trunc(business_date, "month")
     cut = F.lit(settings.cutover_date)
-    return (
-        as_of.withColumn("_grace", grace)
-        .withColumn("now_utc", F.col("as_of") - minutes(F.col("_grace")))
-        .withColumn("business_date", F.to_date(F.from_utc_timestamp(F.col("now_utc"), zone)))
-        .withColumn("hour_start", floor_minute(F.col("now_utc") - minutes(60)))
-        .withColumn("cut_minute", floor_minute(F.col("as_of")))
-        .withColumn("partial", F.col("cut_minute") != F.col("as_of"))
-        .withColumn("month_start", F.trunc(F.col("business_date"), "month"))
-        .withColumn("month_end", F.last_day(F.col("business_date")))
-        .withColumn(
-            "mtd_start",
-            F.when(F.col("month_start") == F.trunc(cut, "month"), cut).otherwise(
-                F.col("month_start")
-            ),
-        )
-        .drop("_grace")
+    return as_of.select(
+        "*",
+        now_utc.alias("now_utc"),
+        business_date.alias("business_date"),
+        floor_minute(now_utc - minutes(60)).alias("hour_start"),
+        floor_minute(F.col("as_of")).alias("cut_minute"),
+        (floor_minute(F.col("as_of")) != F.col("as_of")).alias("partial"),
+        month_start.alias("month_start"),
+        F.last_day(business_date).alias("month_end"),
+        F.when(month_start == F.trunc(cut, "month"), cut).otherwise(month_start).alias("mtd_start"),
     )
 
 

@@ -8,7 +8,8 @@ plain window function.
 How it scales: a gap longer than the cooldown between two consecutive events of a key
 always ends the recurrence's dependence on the past (the later event is accepted, whatever
 came before).  The events are therefore cut into *bursts* at such gaps, and each burst is
-evaluated independently by a small sorted loop in ``applyInPandas``.  The burst
+evaluated independently: rows are hash-partitioned by (key, burst), sorted within their
+partition, and one ``mapInPandas`` pass walks them carrying the last accepted time.  The burst
 boundaries themselves are found per (key, day) with a ``lag`` window, and carried across
 days through the small per-(key, day) table, so a key holding a third of all rows is still
 spread over many tasks.
@@ -17,28 +18,30 @@ spread over many tasks.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.functions.time import minutes
 
 
-def _accept_mask(t_us: np.ndarray, cooldown_us: int) -> np.ndarray:
-    keep = np.zeros(len(t_us), dtype=bool)
-    last = None
-    for i, t in enumerate(t_us):
-        if last is None or t > last + cooldown_us:
-            keep[i] = True
-            last = t
-    return keep
-
-
-def _burst_runner(order, ascending, cooldown_us):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, ascending=ascending, na_position="first", kind="mergesort")
-        t_us = pdf["_tu"].to_numpy(dtype="int64")
-        return pdf[_accept_mask(t_us, cooldown_us)]
+def _sorted_runner(group_cols, cooldown_us: int):
+    """Greedy acceptance over rows sorted by group and time, carried across batches."""
+
+    def run(batches):
+        current, last = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = list(zip(*(pdf[c].tolist() for c in group_cols)))
+            t_us = pdf["_tu"].to_numpy(dtype="int64")
+            keep = np.zeros(len(pdf), dtype=bool)
+            for i, (g, t) in enumerate(zip(groups, t_us)):
+                if g != current:
+                    current, last = g, None
+                if last is None or t > last + cooldown_us:
+                    keep[i] = True
+                    last = t
+            yield pdf[keep]
 
     return run
 
@@ -95,7 +98,8 @@ def cooldown(
         .withColumn("_tu", F.unix_micros("_t"))
     )
 
-    schema = bursts.schema
-    run = _burst_runner(["_tu", *order], [True] * (1 + len(order)), cooldown_min * 60_000_000)
-    accepted = bursts.groupBy(*keys, "_burst").applyInPandas(run, schema)
+    group = [*keys, "_burst"]
+    run = _sorted_runner(group, cooldown_min * 60_000_000)
+    ordered = bursts.repartition(*group).sortWithinPartitions(*group, "_tu", *order)
+    accepted = ordered.mapInPandas(run, bursts.schema)
     return accepted.select(*events.columns)

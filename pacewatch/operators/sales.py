@@ -4,19 +4,21 @@ Every measure is evaluated for a frame of instants (``as_of``), so one job answe
 single dashboard refresh or a backfill of thousands of hours.
 
 How it scales: ``order_items`` is scanned once and aggregated into a *minute cube*
-keyed by (UTC day, minute, sku).  Its size is bounded by days x 2,880 minute slots x
-skus however many lines arrive, and the aggregation is partial on the map side, so a
-hot sku or a hot minute never lands in one task.  Each instant then reads running
-sums over that cube through probe rows placed at its cut-off minute (a union plus a
-window partitioned by day), instead of joining the raw lines once per instant.  Lines
-inside the instant's own minute, needed only when an instant is not a whole minute,
-come from a second, filtered pass joined to the small frame of such instants.
+keyed by (UTC day, minute).  It holds at most 2,880 rows per day however many lines
+arrive, and the aggregation is partial on the map side, so a hot sku or a hot minute
+never lands in one task.  The instants (a small frame) are joined to the cube on their
+business date and filtered to the minutes before their cut-off, so each instant costs
+at most a day of minute rows instead of a pass over the raw lines.  The top seller
+needs product names, so it reads a second aggregate per (day, minute, sku), summed
+before the product join.  Lines inside an instant's own minute, needed only when an
+instant is not a whole minute, come from a filtered pass joined to those instants.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,15 +88,39 @@ def weighted_amounts(items: DataFrame, settings: Settings = DEFAULT) -> DataFram
 # Minute cube
 # ---------------------------------------------------------------------------
 
-_SUMS = ["wg", "wcm1", "wcm2", "g", "cm1", "cm2", "s_g", "s_gn", "sw_qty", "sw_n", "v_n"]
+_SUMS = ["wg", "wcm1", "wcm2", "g", "cm1", "cm2", "s_g", "s_gn", "v_n"]
+
+# Money is summed as exact integers: amounts in 1/10,000 units and weights in percent,
+# so weighted sums are in 1/1,000,000 units.  Long additions stay in generated code,
+# where wide decimals would fall back to arbitrary-precision arithmetic per row.
+AMOUNT_SCALE = 10_000
+WEIGHT_SCALE = 100
+WEIGHTED_SCALE = AMOUNT_SCALE * WEIGHT_SCALE
+
+
+def amount_units(col: str) -> Column:
+    """A DECIMAL(18,4) amount as an exact count of 1/10,000 units (|amount| < 9e11)."""
+    return F.rint(F.col(col).cast("double") * AMOUNT_SCALE).cast("long")
+
+
+def weight_percent(settings: Settings = DEFAULT) -> Column:
+    """The payment weight in percent, as an integer."""
+    expr = None
+    for method, w in settings.payment_weights:
+        cond = F.col("payment_method") == method
+        val = F.lit(int(round(float(w) * WEIGHT_SCALE)))
+        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
+    return expr.otherwise(F.lit(WEIGHT_SCALE)).cast("long")
 
 
 def _line_measures(items: DataFrame, settings: Settings, by=()) -> DataFrame:
     valid = is_valid_sale(settings)
     solid = F.col("is_solid") == 1
     wine = solid & (F.col("is_wine") == 1)
-    w = payment_weight(settings)
-    g = gross()
+    w = weight_percent(settings)
+    g = amount_units("price_to_pay") + amount_units("item_shipping_amount")
+    cm1 = amount_units("cm1_realized")
+    cm2 = amount_units("cm2_realized")
     fm = floor_minute(F.col("created_at"))
     return items.select(
         F.to_date("created_at").alias("day"),
@@ -104,11 +130,11 @@ def _line_measures(items: DataFrame, settings: Settings, by=()) -> DataFrame:
         "sku",
         *by,
         F.when(valid, w * g).alias("wg"),
-        F.when(valid, w * F.col("cm1_realized")).alias("wcm1"),
-        F.when(valid, w * F.col("cm2_realized")).alias("wcm2"),
+        F.when(valid, w * cm1).alias("wcm1"),
+        F.when(valid, w * cm2).alias("wcm2"),
         F.when(valid, g).alias("g"),
-        F.when(valid, F.col("cm1_realized")).alias("cm1"),
-        F.when(valid, F.col("cm2_realized")).alias("cm2"),
+        F.when(valid, cm1).alias("cm1"),
+        F.when(valid, cm2).alias("cm2"),
         F.when(valid, F.col("created_at")).alias("last_ts"),
         F.when(valid, F.lit(1)).alias("v_n"),
         F.when(solid, g).alias("s_g"),
@@ -125,18 +151,34 @@ def _agg_measures(df: DataFrame, keys) -> DataFrame:
 
 
 def minute_cube(items: DataFrame, settings: Settings = DEFAULT, by=()) -> DataFrame:
-    """Per (day, minute, exact-minute flag, sku[, by]) sums of every sales measure.
+    """Per (day, minute, exact-minute flag[, by]) sums of the sales measures.
 
-    ``cb`` is the ceiling minute of the lines: a line belongs to the running total of
-    every cut-off minute at or after ``cb``.
+    At most 2,880 rows per day (and ``by`` value) however many lines arrive.  ``cb`` is
+    the ceiling minute of the lines: a line belongs to the running total of every
+    cut-off minute at or after ``cb``.
     """
-    keys = ["day", "fm", "on_minute", "sku", *by]
+    keys = ["day", "fm", "on_minute", *by]
     cube = _agg_measures(_line_measures(items, settings, by), keys)
     return cube.withColumn(
         "cb", F.when(F.col("on_minute"), F.col("fm")).otherwise(F.col("fm") + minutes(1))
     )
 
 
+def seller_cube(items: DataFrame, products: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Wine units per (day, ceiling minute, product name) of solid wine lines.
+
+    Lines are first summed per sku and minute (a partial aggregate, so a best-selling sku
+    is a few thousand rows) and only then joined to the product dimension.
+    """
+    lines = _line_measures(items, settings).filter(F.col("sw_n") == 1)
+    per_sku = lines.groupBy("day", "fm", "on_minute", "sku").agg(
+        F.sum("sw_qty").alias("qty"), F.count(F.lit(1)).alias("n")
+    )
+    named = per_sku.join(products.select("sku", "name"), "sku")
+    cb = F.when(F.col("on_minute"), F.col("fm")).otherwise(F.col("fm") + minutes(1))
+    return named.groupBy("day", cb.alias("cb"), "name").agg(F.sum("qty").alias("qty"), F.sum("n").alias("n"))
+
+
 def _partial_lines(items: DataFrame, periods: DataFrame, settings: Settings, by=()) -> DataFrame:
     """Lines inside the minute of an instant that is not a whole minute, tagged by instant.
 
@@ -161,45 +203,6 @@ def _partial_lines(items: DataFrame, periods: DataFrame, settings: Settings, by=
 # ---------------------------------------------------------------------------
 
 
-def _running_at(cube: DataFrame, probes: DataFrame, part, order: str, sums, maxes) -> DataFrame:
-    """For each probe row, the sums/maxima of cube rows of its partition with ``order`` <= its own."""
-    probe_cols = [c for c in probes.columns if c not in set(part) | {order}]
-    measure_types = dict(cube.dtypes)
-    left = cube.select(
-        *part,
-        order,
-        F.lit(0).alias("_probe"),
-        *[F.lit(None).cast(dict(probes.dtypes)[c]).alias(c) for c in probe_cols],
-        *sums,
-        *maxes,
-    )
-    right = probes.select(
-        *part,
-        order,
-        F.lit(1).alias("_probe"),
-        *probe_cols,
-        *[F.lit(None).cast(measure_types[c]).alias(c) for c in sums + maxes],
-    )
-    w = (
-        Window.partitionBy(*part)
-        .orderBy(order, "_probe")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        left.unionByName(right)
-        .select(
-            *part,
-            order,
-            "_probe",
-            *probe_cols,
-            *[F.sum(c).over(w).alias(c) for c in sums],
-            *[F.max(c).over(w).alias(c) for c in maxes],
-        )
-        .filter("_probe = 1")
-        .drop("_probe")
-    )
-
-
 def _ratio(num, den) -> Column:
     """num / den as a double; 0 when the denominator is 0 or NULL."""
     return F.coalesce(
@@ -207,35 +210,52 @@ def _ratio(num, den) -> Column:
     )
 
 
-def _money(c) -> Column:
-    return F.coalesce(c.cast("double"), F.lit(0.0))
+def _money(c, scale: int = 1) -> Column:
+    """A sum as a double in currency units; 0 when there is nothing to sum."""
+    return F.coalesce(c.cast("double") / F.lit(float(scale)), F.lit(0.0))
 
 
 _TODAY_SUMS = ["wg", "wcm1", "wcm2", "g", "cm1", "cm2", "v_n"]
 
 
-def _today_raw(items, periods, settings, by=()) -> DataFrame:
-    """Per instant (and ``by`` value): running valid-line sums of the business date up to
-    the instant (``c_*``) and up to the hour mark (``h_*``), plus the last order time."""
-    cube = minute_cube(items, settings, by)
-    day_cube = _agg_measures(cube.withColumnRenamed("cb", "_cb"), ["day", "_cb", *by]).withColumnRenamed("_cb", "cb")
-    partial = _partial_lines(items, periods, settings, by)
-
-    base = periods.select("as_of", F.col("business_date").alias("day"), "cut_minute", "hour_start")
-    if by:
-        keys = day_cube.select("day", *by).unionByName(partial.select("day", *by)).distinct()
-        base = base.join(keys, "day")
-    probes = base.select(
-        "day", *by, F.col("cut_minute").alias("cb"), "as_of", F.lit("c").alias("tag")
-    ).unionByName(
-        base.select("day", *by, F.col("hour_start").alias("cb"), "as_of", F.lit("h").alias("tag"))
-    )
-    run = _running_at(day_cube, probes, ["day", *by], "cb", _TODAY_SUMS, ["last_ts"])
-    full = run.groupBy("as_of", *by).agg(
-        *[F.max(F.when(F.col("tag") == "c", F.col(c))).alias(f"c_{c}") for c in _TODAY_SUMS],
-        *[F.max(F.when(F.col("tag") == "h", F.col(c))).alias(f"h_{c}") for c in ["wg"]],
-        F.max(F.when(F.col("tag") == "c", F.col("last_ts"))).alias("c_last_ts"),
+class SalesInputs:
+    """The minute cube of one job, built once and shared by every measure of the job, and
+    the partial-minute lines (only when some instant is not a whole minute).
+
+    The cube is persisted: each measure reads a different subset of its columns, so
+    without it column pruning would give every branch its own aggregate and the fact
+    table would be scanned once per branch.  It holds at most 2,880 rows per day.
+    """
+
+    def __init__(self, items: DataFrame, periods: DataFrame, settings: Settings, whole_minutes: bool, by=()):
+        self.items = items
+        self.periods = periods
+        self.settings = settings
+        self.by = tuple(by)
+        self.cube = minute_cube(items, settings, by).persist(StorageLevel.MEMORY_AND_DISK)
+        self.partial = None if whole_minutes else _partial_lines(items, periods, settings, by)
+
+
+def _today_raw(src: SalesInputs) -> DataFrame:
+    """Per instant (and ``by`` value): valid-line sums of the business date up to the
+    instant (``c_*``) and up to the hour mark (``h_wg``), plus the last order time.
+
+    The instants (a small, bounded frame) are joined to the minute cube on the business
+    date and the cube rows after the cut-off are filtered out, so the work is bounded by
+    instants x 2,880 minute slots whatever the volume of lines.
+    """
+    by, partial = src.by, src.partial
+    probes = F.broadcast(
+        src.periods.select("as_of", F.col("business_date").alias("day"), "cut_minute", "hour_start")
+    )
+    upto = src.cube.join(probes, "day").filter(F.col("cb") <= F.col("cut_minute"))
+    full = upto.groupBy("as_of", *by).agg(
+        *[F.sum(c).alias(f"c_{c}") for c in _TODAY_SUMS],
+        F.sum(F.when(F.col("cb") <= F.col("hour_start"), F.col("wg"))).alias("h_wg"),
+        F.max("last_ts").alias("last_order_at"),
     )
+    if partial is None:
+        return full
     part = partial.groupBy("as_of", *by).agg(
         *[F.sum(c).alias(f"p_{c}") for c in _TODAY_SUMS], F.max("last_ts").alias("p_last_ts")
     )
@@ -244,9 +264,9 @@ def _today_raw(items, periods, settings, by=()) -> DataFrame:
         "as_of",
         *by,
         *[_add(F.col(f"c_{c}"), F.col(f"p_{c}")).alias(f"c_{c}") for c in _TODAY_SUMS],
-        # Lines of the partial minute are later than the hour mark, so they add to both.
-        _add(F.col("h_wg"), F.col("p_wg")).alias("h_wg"),
-        F.greatest("c_last_ts", "p_last_ts").alias("last_order_at"),
+        # Lines of the partial minute are later than the hour mark.
+        "h_wg",
+        F.greatest("last_order_at", "p_last_ts").alias("last_order_at"),
     )
 
 
@@ -259,29 +279,32 @@ def _today_columns(raw: DataFrame, by=()) -> DataFrame:
     return raw.select(
         "as_of",
         *by,
-        _money(F.col("c_wg")).alias("today_revenue"),
+        _money(F.col("c_wg"), WEIGHTED_SCALE).alias("today_revenue"),
         _ratio(F.col("c_wcm1"), F.col("c_wg")).alias("cm1"),
         _ratio(F.col("c_wcm2"), F.col("c_wg")).alias("cm2"),
-        _money(F.col("c_wg") - F.coalesce(F.col("h_wg"), F.lit(0))).alias("last_hour_revenue"),
+        _money(F.col("c_wg") - F.coalesce(F.col("h_wg"), F.lit(0)), WEIGHTED_SCALE).alias("last_hour_revenue"),
         "last_order_at",
     )
 
 
-def today_kpis(items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def today_kpis(
+    items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT, whole_minutes: bool = False
+) -> DataFrame:
     """Weighted revenue, margin ratios, last-hour revenue and last order of the business day.
 
     One row per instant, with zeros and a NULL last order on a day without sales.
+    ``whole_minutes`` declares that no instant lies inside a minute, which saves a pass.
     """
-    periods = reporting_periods(as_of, settings)
-    raw = _today_raw(items, periods, settings)
-    return _today_columns(as_of.join(raw, "as_of", "left"))
+    src = SalesInputs(items, reporting_periods(as_of, settings), settings, whole_minutes)
+    return _today_columns(as_of.join(_today_raw(src), "as_of", "left"))
 
 
-def today_kpis_by_platform(items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def today_kpis_by_platform(
+    items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT, whole_minutes: bool = False
+) -> DataFrame:
     """The daily sales measures split by platform, as stored; platforms with no line are absent."""
-    periods = reporting_periods(as_of, settings)
-    raw = _today_raw(items, periods, settings, by=("platform",)).filter("c_v_n > 0")
-    return _today_columns(raw, by=("platform",))
+    src = SalesInputs(items, reporting_periods(as_of, settings), settings, whole_minutes, by=("platform",))
+    return _today_columns(_today_raw(src).filter("c_v_n > 0"), by=("platform",))
 
 
 # ---------------------------------------------------------------------------
@@ -289,9 +312,9 @@ def today_kpis_by_platform(items: DataFrame, as_of: DataFrame, settings: Setting
 # ---------------------------------------------------------------------------
 
 
-def _month_to_date(items, periods, today_raw, settings) -> DataFrame:
-    cube = minute_cube(items, settings)
-    daily = cube.groupBy("day").agg(*[F.sum(c).alias(c) for c in ["g", "cm1", "cm2"]])
+def _month_to_date(src: SalesInputs, today_raw: DataFrame) -> DataFrame:
+    periods = src.periods
+    daily = src.cube.groupBy("day").agg(*[F.sum(c).alias(c) for c in ["g", "cm1", "cm2"]])
     days = periods.select(
         "as_of",
         F.explode(date_range(F.col("mtd_start"), F.date_sub("business_date", 1))).alias("day"),
@@ -302,7 +325,7 @@ def _month_to_date(items, periods, today_raw, settings) -> DataFrame:
     today = periods.select("as_of", (F.col("business_date") >= F.col("mtd_start")).alias("in_range")).join(
         today_raw.select("as_of", "c_g", "c_cm1", "c_cm2"), "as_of", "left"
     )
-    zero = F.lit(0).cast("decimal(38,4)")
+    zero = F.lit(0).cast("long")
 
     def tot(c):
         return F.coalesce(F.col(f"m_{c}"), zero) + F.when(F.col("in_range"), F.coalesce(F.col(f"c_{c}"), zero)).otherwise(zero)
@@ -310,21 +333,23 @@ def _month_to_date(items, periods, today_raw, settings) -> DataFrame:
     out = today.join(past, "as_of", "left")
     return out.select(
         "as_of",
-        tot("g").cast("double").alias("month_revenue"),
+        _money(tot("g"), AMOUNT_SCALE).alias("month_revenue"),
         _ratio(tot("cm1"), tot("g")).alias("month_cm1"),
         _ratio(tot("cm2"), tot("g")).alias("month_cm2"),
     )
 
 
-def month_to_date(items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def month_to_date(
+    items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT, whole_minutes: bool = False
+) -> DataFrame:
     """Unweighted revenue and margin ratios from the month start (or cut-over) to the instant."""
-    periods = reporting_periods(as_of, settings)
-    return _month_to_date(items, periods, _today_raw(items, periods, settings), settings)
+    src = SalesInputs(items, reporting_periods(as_of, settings), settings, whole_minutes)
+    return _month_to_date(src, _today_raw(src))
 
 
-def _intraday_share(items, periods, last_order, settings) -> DataFrame:
-    cube = minute_cube(items, settings)
-    by_minute = cube.groupBy("day", hhmm(F.col("fm")).alias("hhmm")).agg(
+def _intraday_share(src: SalesInputs, last_order: DataFrame) -> DataFrame:
+    periods, settings = src.periods, src.settings
+    by_minute = src.cube.groupBy("day", hhmm(F.col("fm")).alias("hhmm")).agg(
         F.sum("s_g").alias("s_g"), F.sum("s_gn").alias("s_gn")
     )
     weeks = F.array(*[F.lit(7 * k) for k in range(1, settings.pacing_weeks + 1)])
@@ -335,19 +360,24 @@ def _intraday_share(items, periods, last_order, settings) -> DataFrame:
         .select(
             "as_of",
             F.explode(F.transform(weeks, lambda d: F.date_sub(F.col("business_date"), d))).alias("day"),
-            hhmm(F.col("last_order_at")).alias("hhmm"),
+            hhmm(F.col("last_order_at")).alias("cutoff"),
         )
         .filter(F.col("day") >= F.lit(settings.cutover_date))
     )
-    run = _running_at(by_minute, probes, ["day"], "hhmm", ["s_g", "s_gn"], [])
-    totals = by_minute.groupBy("day").agg(F.sum("s_g").alias("t_g"), F.sum("s_gn").alias("t_gn"))
-    ratios = run.join(totals, "day", "left").select(
+    # At most instants x weeks x 1,440 rows, whatever the volume of lines.
+    per_day = probes.join(by_minute, "day").groupBy("as_of", "day").agg(
+        F.sum(F.when(F.col("hhmm") <= F.col("cutoff"), F.col("s_g"))).alias("num"),
+        F.sum(F.when(F.col("hhmm") <= F.col("cutoff"), F.col("s_gn"))).alias("num_n"),
+        F.sum("s_g").alias("t_g"),
+        F.sum("s_gn").alias("t_gn"),
+    )
+    ratios = per_day.select(
         "as_of",
         F.when(
-            (F.coalesce(F.col("s_gn"), F.lit(0)) > 0)
+            (F.coalesce(F.col("num_n"), F.lit(0)) > 0)
             & (F.coalesce(F.col("t_gn"), F.lit(0)) > 0)
             & (F.col("t_g") != 0),
-            F.col("s_g").cast("double") / F.col("t_g").cast("double"),
+            F.col("num").cast("double") / F.col("t_g").cast("double"),
         ).alias("ratio"),
     )
     share = ratios.groupBy("as_of").agg(
@@ -360,19 +390,18 @@ def _intraday_share(items, periods, last_order, settings) -> DataFrame:
     )
 
 
-def intraday_share(items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def intraday_share(
+    items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT, whole_minutes: bool = False
+) -> DataFrame:
     """Mean share of a day's solid revenue booked by the last order's time of day, over the
     previous same weekdays; days with nothing by then, or no revenue, are skipped."""
-    periods = reporting_periods(as_of, settings)
-    last = _today_raw(items, periods, settings).select("as_of", "last_order_at")
-    return _intraday_share(items, periods, last, settings)
+    src = SalesInputs(items, reporting_periods(as_of, settings), settings, whole_minutes)
+    return _intraday_share(src, _today_raw(src).select("as_of", "last_order_at"))
 
 
-def _top_seller(items, products, periods, last_order, settings) -> DataFrame:
-    cube = minute_cube(items, settings).filter("sw_n > 0")
-    # Pre-aggregated per sku before the join, so a best-selling sku is a few thousand rows.
-    named = cube.join(products.select("sku", "name"), "sku")
-    seller = named.groupBy("day", "cb", "name").agg(F.sum("sw_qty").alias("qty"), F.sum("sw_n").alias("n"))
+def _top_seller(src: SalesInputs, products: DataFrame, last_order: DataFrame) -> DataFrame:
+    periods = src.periods
+    seller = seller_cube(src.items, products, src.settings)
     win = (
         periods.join(last_order, "as_of")
         .filter(F.col("last_order_at").isNotNull())
@@ -398,11 +427,13 @@ def _top_seller(items, products, periods, last_order, settings) -> DataFrame:
         ).alias("cb"),
     )
     full = minutes_needed.join(seller, ["day", "cb"]).select("as_of", "name", "qty", "n")
-    part_lines = _partial_lines(items, periods, settings).filter("sw_n = 1")
-    part = part_lines.join(products.select("sku", "name"), "sku").select(
-        "as_of", "name", F.col("sw_qty").alias("qty"), F.col("sw_n").alias("n")
-    )
-    per_name = full.unionByName(part).groupBy("as_of", "name").agg(F.sum("qty").alias("bottles"))
+    if src.partial is not None:
+        part_lines = src.partial.filter("sw_n = 1")
+        part = part_lines.join(products.select("sku", "name"), "sku").select(
+            "as_of", "name", F.col("sw_qty").alias("qty"), F.col("sw_n").alias("n")
+        )
+        full = full.unionByName(part)
+    per_name = full.groupBy("as_of", "name").agg(F.sum("qty").alias("bottles"))
     best = per_name.groupBy("as_of").agg(
         F.min(
             F.struct(
@@ -420,11 +451,13 @@ def _top_seller(items, products, periods, last_order, settings) -> DataFrame:
     )
 
 
-def top_seller(items: DataFrame, products: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def top_seller(
+    items: DataFrame, products: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT,
+    whole_minutes: bool = False,
+) -> DataFrame:
     """Product name with the most wine units since an hour before the day's last order."""
-    periods = reporting_periods(as_of, settings)
-    last = _today_raw(items, periods, settings).select("as_of", "last_order_at")
-    return _top_seller(items, products, periods, last, settings)
+    src = SalesInputs(items, reporting_periods(as_of, settings), settings, whole_minutes)
+    return _top_seller(src, products, _today_raw(src).select("as_of", "last_order_at"))
 
 
 def plan_by_date(plan: DataFrame) -> DataFrame:
@@ -527,6 +560,7 @@ def kpi_snapshot(
     plan: DataFrame,
     as_of: DataFrame,
     settings: Settings = DEFAULT,
+    whole_minutes: bool = False,
 ) -> DataFrame:
     """The sales pacing record of each instant, as one lazy plan with no intermediate collect.
 
@@ -534,15 +568,16 @@ def kpi_snapshot(
     every part is keyed by ``as_of`` and joined once at the end.
     """
     periods = reporting_periods(as_of, settings)
-    raw = _today_raw(items, periods, settings)
+    src = SalesInputs(items, periods, settings, whole_minutes)
+    raw = _today_raw(src)
     today = _today_columns(periods.select("as_of").join(raw, "as_of", "left"))
     last = today.select("as_of", "last_order_at")
     parts = [
         periods.select("as_of", "business_date", "now_utc"),
         today,
-        _month_to_date(items, periods, raw, settings),
-        _top_seller(items, products, periods, last, settings),
-        _intraday_share(items, periods, last, settings).drop("days_used"),
+        _month_to_date(src, raw),
+        _top_seller(src, products, last),
+        _intraday_share(src, last).drop("days_used"),
         _plans(plan, periods),
     ]
     snap = reduce(lambda a, b: a.join(b, "as_of", "left"), parts)

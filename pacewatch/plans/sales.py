@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewatch.operators import sales
-from pacewatch.session import fresh_path, hourly_instants, instants
+from pacewatch.session import fresh_path, hourly_instants, instants, on_whole_minutes
 from pacewatch.settings import DEFAULT, Settings
 from pacewatch.sources.tables import Warehouse
 
@@ -21,24 +21,32 @@ def run_weighted_amounts(spark: SparkSession, root: str, settings: Settings = DE
 
 
 def run_today_kpis(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    return sales.today_kpis(Warehouse(spark, root).order_items, instants(spark, as_of), settings)
+    return sales.today_kpis(
+        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+    )
 
 
 def run_today_kpis_by_platform(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    return sales.today_kpis_by_platform(Warehouse(spark, root).order_items, instants(spark, as_of), settings)
+    return sales.today_kpis_by_platform(
+        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+    )
 
 
 def run_month_to_date(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    return sales.month_to_date(Warehouse(spark, root).order_items, instants(spark, as_of), settings)
+    return sales.month_to_date(
+        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+    )
 
 
 def run_intraday_share(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    return sales.intraday_share(Warehouse(spark, root).order_items, instants(spark, as_of), settings)
+    return sales.intraday_share(
+        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+    )
 
 
 def run_top_seller(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     wh = Warehouse(spark, root)
-    return sales.top_seller(wh.order_items, wh.products, instants(spark, as_of), settings)
+    return sales.top_seller(wh.order_items, wh.products, instants(spark, as_of), settings, on_whole_minutes(as_of))
 
 
 def run_day_plan(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
@@ -51,7 +59,9 @@ def run_month_plan(spark: SparkSession, root: str, as_of=None, settings: Setting
 
 def run_kpi_snapshot(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     wh = Warehouse(spark, root)
-    return sales.kpi_snapshot(wh.order_items, wh.products, wh.revenue_plan, instants(spark, as_of), settings)
+    return sales.kpi_snapshot(
+        wh.order_items, wh.products, wh.revenue_plan, instants(spark, as_of), settings, on_whole_minutes(as_of)
+    )
 
 
 def run_expected_revenue(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
@@ -92,7 +102,8 @@ def kpi_history(
     """
     wh = Warehouse(spark, root)
     snap = sales.kpi_snapshot(
-        wh.order_items, wh.products, wh.revenue_plan, hourly_instants(spark, start, end), settings
+        wh.order_items, wh.products, wh.revenue_plan, hourly_instants(spark, start, end), settings,
+        whole_minutes=True,
     )
     path = out_path or fresh_path(spark, "kpi_history")
     snap.repartition("business_date").write.mode("overwrite").partitionBy("business_date").parquet(path)

@@ -73,3 +73,19 @@ def hourly_instants(spark: SparkSession, start: dt.datetime, end: dt.datetime) -
     return spark.range(s, e + 1).select(
         F.timestamp_seconds(F.col("id") * 3600).alias("as_of")
     )
+
+
+def on_whole_minutes(values=None) -> bool:
+    """Whether the given instants (as accepted by ``instants``) are all whole minutes.
+
+    Frames cannot be inspected without running a job, so they count as not whole.
+    """
+    from pacewatch.settings import DEFAULT_AS_OF
+
+    if isinstance(values, DataFrame):
+        return False
+    if values is None:
+        values = [DEFAULT_AS_OF]
+    if isinstance(values, dt.datetime):
+        values = [values]
+    return all(v.second == 0 and v.microsecond == 0 for v in values)
