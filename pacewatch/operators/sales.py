@@ -203,14 +203,14 @@ def _partial_lines(items: DataFrame, periods: DataFrame, settings: Settings, by=
 # ---------------------------------------------------------------------------
 
 
-def _ratio(num, den) -> Column:
+def ratio_or_zero(num, den) -> Column:
     """num / den as a double; 0 when the denominator is 0 or NULL."""
     return F.coalesce(
         F.try_divide(num.cast("double"), F.nullif(den.cast("double"), F.lit(0.0))), F.lit(0.0)
     )
 
 
-def _money(c, scale: int = 1) -> Column:
+def money_or_zero(c, scale: int = 1) -> Column:
     """A sum as a double in currency units; 0 when there is nothing to sum."""
     return F.coalesce(c.cast("double") / F.lit(float(scale)), F.lit(0.0))
 
@@ -279,10 +279,10 @@ def _today_columns(raw: DataFrame, by=()) -> DataFrame:
     return raw.select(
         "as_of",
         *by,
-        _money(F.col("c_wg"), WEIGHTED_SCALE).alias("today_revenue"),
-        _ratio(F.col("c_wcm1"), F.col("c_wg")).alias("cm1"),
-        _ratio(F.col("c_wcm2"), F.col("c_wg")).alias("cm2"),
-        _money(F.col("c_wg") - F.coalesce(F.col("h_wg"), F.lit(0)), WEIGHTED_SCALE).alias("last_hour_revenue"),
+        money_or_zero(F.col("c_wg"), WEIGHTED_SCALE).alias("today_revenue"),
+        ratio_or_zero(F.col("c_wcm1"), F.col("c_wg")).alias("cm1"),
+        ratio_or_zero(F.col("c_wcm2"), F.col("c_wg")).alias("cm2"),
+        money_or_zero(F.col("c_wg") - F.coalesce(F.col("h_wg"), F.lit(0)), WEIGHTED_SCALE).alias("last_hour_revenue"),
         "last_order_at",
     )
 
@@ -333,9 +333,9 @@ def _month_to_date(src: SalesInputs, today_raw: DataFrame) -> DataFrame:
     out = today.join(past, "as_of", "left")
     return out.select(
         "as_of",
-        _money(tot("g"), AMOUNT_SCALE).alias("month_revenue"),
-        _ratio(tot("cm1"), tot("g")).alias("month_cm1"),
-        _ratio(tot("cm2"), tot("g")).alias("month_cm2"),
+        money_or_zero(tot("g"), AMOUNT_SCALE).alias("month_revenue"),
+        ratio_or_zero(tot("cm1"), tot("g")).alias("month_cm1"),
+        ratio_or_zero(tot("cm2"), tot("g")).alias("month_cm2"),
     )
 
 
@@ -479,9 +479,9 @@ def _plans(plan, periods) -> DataFrame:
     )
     return periods.select("as_of").join(month, "as_of", "left").select(
         "as_of",
-        _money(F.col("today_plan")).alias("today_plan"),
-        _money(F.col("month_plan")).alias("month_plan"),
-        _money(F.col("plan_until_yesterday")).alias("plan_until_yesterday"),
+        money_or_zero(F.col("today_plan")).alias("today_plan"),
+        money_or_zero(F.col("month_plan")).alias("month_plan"),
+        money_or_zero(F.col("plan_until_yesterday")).alias("plan_until_yesterday"),
     )
 
 

@@ -79,13 +79,13 @@ def stream_sales_kpis(
     """
     items = landed(spark, source, schemas.ORDER_ITEMS, files_per_batch)
     valid = sales.valid_sales(items, settings)
-    w = sales.payment_weight(settings)
-    g = sales.gross()
+    w = sales.weight_percent(settings)
+    g = sales.amount_units("price_to_pay") + sales.amount_units("item_shipping_amount")
     per_line = valid.select(
         "created_at",
         (w * g).alias("wg"),
-        (w * F.col("cm1_realized")).alias("wcm1"),
-        (w * F.col("cm2_realized")).alias("wcm2"),
+        (w * sales.amount_units("cm1_realized")).alias("wcm1"),
+        (w * sales.amount_units("cm2_realized")).alias("wcm2"),
     )
     daily = (
         per_line.withWatermark("created_at", f"{late_days} days")
@@ -98,9 +98,9 @@ def stream_sales_kpis(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            F.coalesce(F.col("wg").cast("double"), F.lit(0.0)).alias("revenue"),
-            sales._ratio(F.col("wcm1"), F.col("wg")).alias("cm1"),
-            sales._ratio(F.col("wcm2"), F.col("wg")).alias("cm2"),
+            sales.money_or_zero(F.col("wg"), sales.WEIGHTED_SCALE).alias("revenue"),
+            sales.ratio_or_zero(F.col("wcm1"), F.col("wg")).alias("cm1"),
+            sales.ratio_or_zero(F.col("wcm2"), F.col("wg")).alias("cm2"),
             "last_order_at",
             F.col("lines").cast("bigint").alias("lines"),
             F.to_date(F.col("w.start")).alias("day"),
