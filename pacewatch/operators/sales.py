@@ -347,11 +347,32 @@ def month_to_date(
     return _month_to_date(src, _today_raw(src))
 
 
-def _intraday_share(src: SalesInputs, last_order: DataFrame) -> DataFrame:
-    periods, settings = src.periods, src.settings
-    by_minute = src.cube.groupBy("day", hhmm(F.col("fm")).alias("hhmm")).agg(
+def _share_grid(cube: DataFrame) -> DataFrame:
+    """Per day and minute of day (``hhmm``), the day's running solid sums up to that minute
+    and its totals: a dense grid of days x 1,440 minutes, bounded by the calendar."""
+    by_minute = cube.groupBy("day", hhmm(F.col("fm")).alias("hhmm")).agg(
         F.sum("s_g").alias("s_g"), F.sum("s_gn").alias("s_gn")
     )
+    minute_of_day = F.explode(F.sequence(F.lit(0), F.lit(24 * 60 - 1))).alias("m")
+    grid = (
+        by_minute.select("day").distinct()
+        .select("day", minute_of_day)
+        .select("day", ((F.col("m") / 60).cast("int") * 100 + F.col("m") % 60).alias("hhmm"))
+    )
+    upto = Window.partitionBy("day").orderBy("hhmm").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("day")
+    return grid.join(by_minute, ["day", "hhmm"], "left").select(
+        "day",
+        "hhmm",
+        F.sum("s_g").over(upto).alias("num"),
+        F.sum(F.coalesce("s_gn", F.lit(0))).over(upto).alias("num_n"),
+        F.sum("s_g").over(whole).alias("t_g"),
+        F.sum(F.coalesce("s_gn", F.lit(0))).over(whole).alias("t_gn"),
+    )
+
+
+def _intraday_share(src: SalesInputs, last_order: DataFrame) -> DataFrame:
+    periods, settings = src.periods, src.settings
     weeks = F.array(*[F.lit(7 * k) for k in range(1, settings.pacing_weeks + 1)])
     probes = (
         periods.select("as_of", "business_date")
@@ -360,23 +381,16 @@ def _intraday_share(src: SalesInputs, last_order: DataFrame) -> DataFrame:
         .select(
             "as_of",
             F.explode(F.transform(weeks, lambda d: F.date_sub(F.col("business_date"), d))).alias("day"),
-            hhmm(F.col("last_order_at")).alias("cutoff"),
+            hhmm(F.col("last_order_at")).alias("hhmm"),
         )
         .filter(F.col("day") >= F.lit(settings.cutover_date))
     )
-    # At most instants x weeks x 1,440 rows, whatever the volume of lines.
-    per_day = probes.join(by_minute, "day").groupBy("as_of", "day").agg(
-        F.sum(F.when(F.col("hhmm") <= F.col("cutoff"), F.col("s_g"))).alias("num"),
-        F.sum(F.when(F.col("hhmm") <= F.col("cutoff"), F.col("s_gn"))).alias("num_n"),
-        F.sum("s_g").alias("t_g"),
-        F.sum("s_gn").alias("t_gn"),
-    )
+    # One grid row per probe: an equi-join on (day, cut-off minute).
+    per_day = probes.join(_share_grid(src.cube), ["day", "hhmm"])
     ratios = per_day.select(
         "as_of",
         F.when(
-            (F.coalesce(F.col("num_n"), F.lit(0)) > 0)
-            & (F.coalesce(F.col("t_gn"), F.lit(0)) > 0)
-            & (F.col("t_g") != 0),
+            (F.col("num_n") > 0) & (F.col("t_gn") > 0) & (F.col("t_g") != 0),
             F.col("num").cast("double") / F.col("t_g").cast("double"),
         ).alias("ratio"),
     )
