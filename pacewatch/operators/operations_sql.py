@@ -191,3 +191,35 @@ HISTORY_APPEND = """
 SELECT id, username, login_time, ip_address, user_agent, CAST(login_time AT TIME ZONE 'UTC' AS DATE) AS date
 FROM user_logins
 """
+
+# Every whole hour from 2024-01-01 00:00 to 2024-03-31 23:00 UTC, for every dataset.
+FRESHNESS_HISTORY = """
+WITH h AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-03-31 23:00:00+00',
+                                INTERVAL 1 HOUR)) AS as_of
+),
+d AS (SELECT DISTINCT dataset FROM load_log),
+r AS (
+  SELECT h.as_of, d.dataset,
+         (SELECT date_trunc('minute', max(l.etl_load_date)) FROM load_log l
+          WHERE l.dataset = d.dataset AND l.etl_load_date <= h.as_of) AS last_refresh
+  FROM h, d
+),
+s AS (
+  SELECT as_of, dataset, last_refresh,
+         CASE WHEN last_refresh IS NULL THEN 'error'
+              WHEN CAST(last_refresh AT TIME ZONE 'UTC' AS DATE) <> CAST(as_of AT TIME ZONE 'UTC' AS DATE) THEN 'warning'
+              ELSE 'success' END AS status,
+         (epoch_us(as_of) - epoch_us(last_refresh)) / 60000000.0 AS age
+  FROM r
+)
+SELECT as_of, dataset, last_refresh, status, status <> 'success' AS is_anomaly,
+       CASE WHEN status <> 'error' THEN CAST(age AS DOUBLE) END AS age_minutes,
+       CASE status
+         WHEN 'error' THEN 'Não encontrei registro de refresh para o ' || dataset
+         WHEN 'warning' THEN 'Refresh atrasado - última atualização foi há '
+                             || CAST(CAST(round_even(age, 0) AS BIGINT) AS VARCHAR) || ' minutos'
+         ELSE 'Refresh dentro do prazo (última atualização há '
+              || CAST(CAST(round_even(age, 0) AS BIGINT) AS VARCHAR) || ' minutos)' END AS message
+FROM s
+"""

@@ -11,7 +11,7 @@ from pacewatch.operators import cooldown as cd
 from pacewatch.operators import freshness as fr
 from pacewatch.operators import history as hi
 from pacewatch.operators import workload as wl
-from pacewatch.session import fresh_path, instants
+from pacewatch.session import fresh_path, hourly_instants, instants
 from pacewatch.settings import DEFAULT, DEFAULT_AS_OF, Settings
 from pacewatch.sources.tables import Warehouse
 
@@ -53,6 +53,18 @@ def run_freshness_summary(spark: SparkSession, root: str, as_of=None) -> DataFra
     return fr.freshness_summary(run_freshness_status(spark, root, as_of))
 
 
+HISTORY_START = dt.datetime(2024, 1, 1, 0, 0)
+HISTORY_END = dt.datetime(2024, 3, 31, 23, 0)
+
+
+def run_freshness_history(
+    spark: SparkSession, root: str, start: dt.datetime = HISTORY_START, end: dt.datetime = HISTORY_END
+) -> DataFrame:
+    """Freshness status of every dataset at every whole UTC hour from ``start`` to ``end``,
+    in one job: the history behind a chart of refresh delays."""
+    return run_freshness_status(spark, root, hourly_instants(spark, start, end))
+
+
 # --- error and sign-in history --------------------------------------------
 
 

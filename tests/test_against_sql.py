@@ -27,6 +27,7 @@ CASES = {
     "last_refresh": (operations.run_last_refresh, operations_sql.LAST_REFRESH),
     "freshness_status": (operations.run_freshness_status, operations_sql.FRESHNESS_STATUS),
     "freshness_summary": (operations.run_freshness_summary, operations_sql.FRESHNESS_SUMMARY),
+    "freshness_history": (operations.run_freshness_history, operations_sql.FRESHNESS_HISTORY),
     "error_counts": (operations.run_error_counts, operations_sql.ERROR_COUNTS),
     "error_counts_csv": (operations.error_counts_csv, operations_sql.ERROR_COUNTS),
     "daily_trend": (operations.run_daily_trend, operations_sql.DAILY_TREND),
