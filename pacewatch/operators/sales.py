@@ -16,6 +16,8 @@ instant is not a whole minute, come from a filtered pass joined to those instant
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -218,13 +220,19 @@ def money_or_zero(c, scale: int = 1) -> Column:
 _TODAY_SUMS = ["wg", "wcm1", "wcm2", "g", "cm1", "cm2", "v_n"]
 
 
+_KEEP_CACHED = 4
+_cached_cubes: deque = deque()
+
+
 class SalesInputs:
     """The minute cube of one job, built once and shared by every measure of the job, and
     the partial-minute lines (only when some instant is not a whole minute).
 
     The cube is persisted: each measure reads a different subset of its columns, so
     without it column pruning would give every branch its own aggregate and the fact
-    table would be scanned once per branch.  It holds at most 2,880 rows per day.
+    table would be scanned once per branch.  It holds at most 2,880 rows per day.  Each
+    job tags its cube with its own run id, so a later job over newly landed data never
+    reuses an earlier job's cache, and only the last few jobs' cubes stay cached.
     """
 
     def __init__(self, items: DataFrame, periods: DataFrame, settings: Settings, whole_minutes: bool, by=()):
@@ -232,7 +240,12 @@ class SalesInputs:
         self.periods = periods
         self.settings = settings
         self.by = tuple(by)
-        self.cube = minute_cube(items, settings, by).persist(StorageLevel.MEMORY_AND_DISK)
+        run = uuid.uuid4().hex
+        cube = minute_cube(items, settings, by).withColumn("_run", F.lit(run))
+        self.cube = cube.persist(StorageLevel.MEMORY_AND_DISK)
+        _cached_cubes.append(self.cube)
+        while len(_cached_cubes) > _KEEP_CACHED:
+            _cached_cubes.popleft().unpersist()
         self.partial = None if whole_minutes else _partial_lines(items, periods, settings, by)
 
 

@@ -237,3 +237,18 @@ def test_snapshot_over_many_instants_matches_a_row_loop(spark):
                 assert getattr(row, k) == v.replace(tzinfo=None), (m, k)
             else:
                 assert getattr(row, k) == v, (m, k)
+
+
+def test_a_later_run_sees_newly_landed_lines(spark, tmp_path):
+    from pacewatch import schemas
+
+    folder = str(tmp_path / "items")
+    order_items(spark, [item(1, "2024-01-24 10:00:00", price="10")]).write.mode("append").parquet(folder)
+
+    def revenue():
+        items = spark.read.schema(schemas.ORDER_ITEMS).parquet(folder)
+        return one(sales.today_kpis(items, instants(spark, ts(AS_OF)), whole_minutes=True)).today_revenue
+
+    assert revenue() == pytest.approx(10.0)
+    order_items(spark, [item(2, "2024-01-24 11:00:00", price="5")]).write.mode("append").parquet(folder)
+    assert revenue() == pytest.approx(15.0)
