@@ -16,6 +16,7 @@ instant is not a whole minute, come from a filtered pass joined to those instant
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections import deque
 from functools import reduce
@@ -68,6 +69,27 @@ def payment_weight(settings: Settings = DEFAULT) -> Column:
     return expr.otherwise(F.lit("1").cast("decimal(3,2)"))
 
 
+def lines_for_instants(items: DataFrame, first: dt.datetime, last: dt.datetime, settings: Settings = DEFAULT) -> DataFrame:
+    """Only the lines any measure of instants between ``first`` and ``last`` can use.
+
+    A measure reads lines up to its instant and back to the earlier of its month start
+    (or cut-over) and its oldest pacing day, so nothing before ``first`` minus that
+    look-back (plus two days for the midnight grace and the zone offset) can count.
+    The bounds are literals, so the scan skips row groups and date partitions outside.
+    """
+    look_back = dt.timedelta(days=7 * settings.pacing_weeks + 2)
+    month_back = dt.timedelta(days=33)
+    lo = _utc(first) - max(look_back, month_back)
+    lo = lo.replace(hour=0, minute=0, second=0, microsecond=0)
+    return items.filter(
+        (F.col("created_at") >= F.lit(lo)) & (F.col("created_at") <= F.lit(_utc(last)))
+    )
+
+
+def _utc(value: dt.datetime) -> dt.datetime:
+    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)
+
+
 def valid_sales(items: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Order lines that count as sales, unchanged; repeated rows stay repeated."""
     return items.filter(is_valid_sale(settings))

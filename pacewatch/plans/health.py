@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewatch.operators import alerts as al
 from pacewatch.operators import health as he
 from pacewatch.operators import sales
-from pacewatch.session import fresh_path, instants, on_whole_minutes
+from pacewatch.session import fresh_path, instant_bounds, instants, on_whole_minutes
 from pacewatch.settings import DEFAULT, Settings
 from pacewatch.sources import api
 from pacewatch.sources.tables import Warehouse
@@ -63,7 +63,11 @@ def run_health_overview(
 ) -> DataFrame:
     wh = Warehouse(spark, root)
     points = instants(spark, as_of)
-    today = sales.today_kpis(wh.order_items, points, settings, on_whole_minutes(as_of)).select(
+    items = wh.order_items
+    bounds = instant_bounds(as_of)
+    if bounds is not None:
+        items = sales.lines_for_instants(items, *bounds, settings)
+    today = sales.today_kpis(items, points, settings, on_whole_minutes(as_of)).select(
         "as_of", "today_revenue"
     )
     plan = sales.day_plan(wh.revenue_plan, points, settings)

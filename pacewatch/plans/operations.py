@@ -11,7 +11,7 @@ from pacewatch.operators import cooldown as cd
 from pacewatch.operators import freshness as fr
 from pacewatch.operators import history as hi
 from pacewatch.operators import workload as wl
-from pacewatch.session import fresh_path, hourly_instants, instants
+from pacewatch.session import fresh_path, hourly_instants, instant_bounds, instants
 from pacewatch.settings import DEFAULT, DEFAULT_AS_OF, Settings
 from pacewatch.sources.tables import Warehouse
 
@@ -39,7 +39,12 @@ def run_long_query_digest(spark: SparkSession, root: str, threshold_min: int = 1
 
 
 def run_last_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return fr.last_refresh(Warehouse(spark, root).load_log, instants(spark, as_of))
+    loads = Warehouse(spark, root).load_log
+    bounds = instant_bounds(as_of)
+    if bounds is not None:
+        # Loads after the latest instant can never count; the literal bound reaches the scan.
+        loads = loads.filter(F.col("etl_load_date").isNull() | (F.col("etl_load_date") <= F.lit(bounds[1])))
+    return fr.last_refresh(loads, instants(spark, as_of))
 
 
 def run_freshness_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:

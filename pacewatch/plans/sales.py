@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewatch.operators import sales
-from pacewatch.session import fresh_path, hourly_instants, instants, on_whole_minutes
+from pacewatch.session import fresh_path, hourly_instants, instant_bounds, instants, on_whole_minutes
 from pacewatch.settings import DEFAULT, Settings
 from pacewatch.sources.tables import Warehouse
 
@@ -20,33 +20,41 @@ def run_weighted_amounts(spark: SparkSession, root: str, settings: Settings = DE
     return sales.weighted_amounts(Warehouse(spark, root).order_items, settings)
 
 
+def _items(spark: SparkSession, root: str, as_of, settings: Settings) -> DataFrame:
+    """The fact table, restricted to the time range the requested instants can use."""
+    items = Warehouse(spark, root).order_items
+    bounds = instant_bounds(as_of)
+    return items if bounds is None else sales.lines_for_instants(items, *bounds, settings)
+
+
 def run_today_kpis(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.today_kpis(
-        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_today_kpis_by_platform(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.today_kpis_by_platform(
-        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_month_to_date(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.month_to_date(
-        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_intraday_share(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.intraday_share(
-        Warehouse(spark, root).order_items, instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_top_seller(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    wh = Warehouse(spark, root)
-    return sales.top_seller(wh.order_items, wh.products, instants(spark, as_of), settings, on_whole_minutes(as_of))
+    items = _items(spark, root, as_of, settings)
+    products = Warehouse(spark, root).products
+    return sales.top_seller(items, products, instants(spark, as_of), settings, on_whole_minutes(as_of))
 
 
 def run_day_plan(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
@@ -59,8 +67,9 @@ def run_month_plan(spark: SparkSession, root: str, as_of=None, settings: Setting
 
 def run_kpi_snapshot(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     wh = Warehouse(spark, root)
+    items = _items(spark, root, as_of, settings)
     return sales.kpi_snapshot(
-        wh.order_items, wh.products, wh.revenue_plan, instants(spark, as_of), settings, on_whole_minutes(as_of)
+        items, wh.products, wh.revenue_plan, instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
@@ -101,8 +110,9 @@ def kpi_history(
     written table is returned, so readers never recompute the backfill.
     """
     wh = Warehouse(spark, root)
+    items = sales.lines_for_instants(wh.order_items, start, end, settings)
     snap = sales.kpi_snapshot(
-        wh.order_items, wh.products, wh.revenue_plan, hourly_instants(spark, start, end), settings,
+        items, wh.products, wh.revenue_plan, hourly_instants(spark, start, end), settings,
         whole_minutes=True,
     )
     path = out_path or fresh_path(spark, "kpi_history")

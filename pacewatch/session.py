@@ -89,3 +89,16 @@ def on_whole_minutes(values=None) -> bool:
     if isinstance(values, dt.datetime):
         values = [values]
     return all(v.second == 0 and v.microsecond == 0 for v in values)
+
+
+def instant_bounds(values=None):
+    """(earliest, latest) of instants given as Python values; None for a frame."""
+    from pacewatch.settings import DEFAULT_AS_OF
+
+    if isinstance(values, DataFrame):
+        return None
+    if values is None:
+        values = [DEFAULT_AS_OF]
+    if isinstance(values, dt.datetime):
+        values = [values]
+    return min(values), max(values)

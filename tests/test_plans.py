@@ -25,3 +25,14 @@ def test_sales_plan_stays_in_the_jvm(spark):
 def test_health_overview_prunes_the_responses(spark):
     plan = _plan(health.run_health_overview(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<response_id:bigint,kind:string,fetched_at:timestamp,status_code:int,body:string>" in plan
+
+
+def test_snapshot_scan_reads_only_the_needed_time_range(spark):
+    plan = _plan(sales.run_kpi_snapshot(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.split("\n") if "order_items.parquet" in line]
+    assert scans
+    for line in scans:
+        pushed = line[line.index("PushedFilters"):]
+        # Six pacing weeks plus two days before 2024-03-20 18:00, up to the instant.
+        assert "GreaterThanOrEqual(created_at,2024-02-05 00:00:00.0)" in pushed
+        assert "LessThanOrEqual(cre" in pushed
