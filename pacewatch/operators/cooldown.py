@@ -3,44 +3,116 @@
 Per key, in time order, an event is accepted if it is the key's first or if its time
 (truncated to seconds) is more than the cooldown after the last *accepted* event;
 suppressed events do not extend the cooldown.  This is a recurrence, so it cannot be a
-plain window function.
-
-How it scales: a gap longer than the cooldown between two consecutive events of a key
-always ends the recurrence's dependence on the past (the later event is accepted, whatever
-came before).  The events are therefore cut into *bursts* at such gaps, and each burst is
-evaluated independently: rows are hash-partitioned by (key, burst), sorted within their
-partition, and one ``mapInPandas`` pass walks them carrying the last accepted time.  The burst
-boundaries themselves are found per (key, day) with a ``lag`` window, and carried across
-days through the small per-(key, day) table, so a key holding a third of all rows is still
-spread over many tasks.
+plain window function, and one key may hold a third of all events.
+
+How it scales: the events of each key are cut into UTC-day blocks, and the recurrence
+is solved in three passes that never hold more than one (key, day) block in a task.
+
+1. Per block, in parallel: for every event ``i`` the next event more than the cooldown
+   later, and the last event accepted if the block's chain starts at ``i``.  Only the
+   events in the block's first cooldown period (plus one) can start its chain, so the
+   block is summarised by those candidates and their exit times.
+2. Per key, over its days in order: the entry state of each block is the previous
+   block's exit, which picks the block's actual first accepted event.  This reads one
+   small summary row per (key, day).
+3. Per block, in parallel: the chain from that first event is the accepted set.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DAY_US = 86_400_000_000
+
+
+def _block_batches(batches, group_cols):
+    """Sorted Arrow batches regrouped so that no (key, day) block is split: yields
+    (frame, block start offsets), where each frame holds whole blocks only."""
+    pending = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        keys, prev = pdf[group_cols], pdf[group_cols].shift()
+        changed = (keys.ne(prev) & ~(keys.isna() & prev.isna())).any(axis=1).to_numpy()
+        changed[0] = True
+        starts = np.flatnonzero(changed)
+        last = int(starts[-1])
+        if last > 0:
+            yield pdf.iloc[:last].reset_index(drop=True), starts[:-1]
+        pending = pdf.iloc[last:].reset_index(drop=True)
+    if pending is not None and not pending.empty:
+        yield pending, np.array([0])
+
+
+def _next_and_exit(t: np.ndarray, cooldown_us: int):
+    """next[i]: first event more than the cooldown after i (n if none);
+    exit[i]: last accepted event of the chain that starts at i."""
+    n = len(t)
+    nxt = np.searchsorted(t, t + cooldown_us, side="right")
+    ext = np.empty(n, dtype=np.int64)
+    for i in range(n - 1, -1, -1):
+        ext[i] = i if nxt[i] >= n else ext[nxt[i]]
+    return nxt, ext
+
+
+def _summarise(group_cols, cooldown_us):
+    def run(batches):
+        for pdf, starts in _block_batches(batches, group_cols):
+            bounds = list(starts) + [len(pdf)]
+            t_all = pdf["_tu"].to_numpy(dtype="int64")
+            cand_t, cand_exit = [], []
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                t = t_all[a:b]
+                _, ext = _next_and_exit(t, cooldown_us)
+                # Possible first accepted events: those within the cooldown after the
+                # block's start, and the first one beyond it.
+                m = min(int(np.searchsorted(t, t[0] + cooldown_us, side="right")) + 1, len(t))
+                cand_t.append(t[:m].tolist())
+                cand_exit.append(t[ext[:m]].tolist())
+            out = pdf.iloc[starts][group_cols].reset_index(drop=True)
+            out["cand_t"] = cand_t
+            out["cand_exit"] = cand_exit
+            yield out
+
+    return run
 
-from pacewatch.functions.time import minutes
 
+def _entries(cooldown_us):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_day")
+        last, starts = None, []
+        for cand_t, cand_exit in zip(pdf["cand_t"], pdf["cand_exit"]):
+            cand_t = np.asarray(cand_t, dtype=np.int64)
+            j = 0 if last is None else int(np.searchsorted(cand_t, last + cooldown_us, side="right"))
+            starts.append(j)
+            last = int(cand_exit[j])
+        out = pdf.drop(columns=["cand_t", "cand_exit"]).copy()
+        out["_start"] = starts
+        return out
+
+    return run
 
-def _sorted_runner(group_cols, cooldown_us: int):
-    """Greedy acceptance over rows sorted by group and time, carried across batches."""
 
+def _accept(group_cols, cooldown_us):
     def run(batches):
-        current, last = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = list(zip(*(pdf[c].tolist() for c in group_cols)))
-            t_us = pdf["_tu"].to_numpy(dtype="int64")
+        for pdf, starts in _block_batches(batches, group_cols):
+            bounds = list(starts) + [len(pdf)]
+            t_all = pdf["_tu"].to_numpy(dtype="int64")
+            first = pdf["_start"].to_numpy(dtype="int64")
             keep = np.zeros(len(pdf), dtype=bool)
-            for i, (g, t) in enumerate(zip(groups, t_us)):
-                if g != current:
-                    current, last = g, None
-                if last is None or t > last + cooldown_us:
-                    keep[i] = True
-                    last = t
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                t = t_all[a:b]
+                nxt = np.searchsorted(t, t + cooldown_us, side="right")
+                i = int(first[a])
+                while i < len(t):
+                    keep[a + i] = True
+                    i = int(nxt[i])
             yield pdf[keep]
 
     return run
@@ -61,45 +133,28 @@ def cooldown(
     """
     keys = list(keys)
     order = list(order)
-    t = F.date_trunc("second", F.col(ts))
-    gap = minutes(cooldown_min)
-    ev = events.withColumn("_t", t).withColumn("_day", F.to_date("_t"))
-
-    # Last event time of each earlier (key, day), for the first event of a day.
-    days = ev.groupBy(*keys, "_day").agg(F.max("_t").alias("_day_max"))
-    prev_day = days.withColumn(
-        "_prev_t", F.lag("_day_max").over(Window.partitionBy(*keys).orderBy("_day"))
-    ).select(*keys, "_day", "_prev_t")
-
-    w_day = Window.partitionBy(*keys, "_day").orderBy("_t", *order)
-    marked = (
-        ev.join(prev_day, [*keys, "_day"], "left")
-        .withColumn("_before", F.coalesce(F.lag("_t").over(w_day), F.col("_prev_t")))
-        .withColumn(
-            "_start", F.when(F.col("_before").isNull() | (F.col("_t") > F.col("_before") + gap), F.col("_t"))
-        )
-        .withColumn(
-            "_burst_in_day",
-            F.max("_start").over(w_day.rowsBetween(Window.unboundedPreceding, 0)),
-        )
+    cooldown_us = cooldown_min * 60_000_000
+    group = [*keys, "_day"]
+    ev = events.withColumn("_tu", F.unix_micros(F.date_trunc("second", F.col(ts)))).withColumn(
+        "_day", F.floor(F.col("_tu") / F.lit(DAY_US)).cast("long")
     )
-    # Latest burst start of every earlier day, for events whose burst began before their day.
-    starts = marked.groupBy(*keys, "_day").agg(F.max("_start").alias("_last_start"))
-    carried = starts.withColumn(
-        "_carry",
-        F.max("_last_start").over(
-            Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select(*keys, "_day", "_carry")
-    bursts = (
-        marked.join(carried, [*keys, "_day"], "left")
-        .withColumn("_burst", F.coalesce("_burst_in_day", "_carry"))
-        .drop("_day", "_prev_t", "_before", "_start", "_burst_in_day", "_carry")
-        .withColumn("_tu", F.unix_micros("_t"))
+
+    key_fields = [f for f in ev.schema.fields if f.name in set(group)]
+    summary_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("cand_t", T.ArrayType(T.LongType())),
+            T.StructField("cand_exit", T.ArrayType(T.LongType())),
+        ]
     )
+    times = ev.select(*group, "_tu").repartition(*group).sortWithinPartitions(*group, "_tu")
+    summaries = times.mapInPandas(_summarise(group, cooldown_us), summary_schema)
+
+    entry_schema = T.StructType(key_fields + [T.StructField("_start", T.LongType())])
+    starts = summaries.groupBy(*keys).applyInPandas(_entries(cooldown_us), entry_schema)
 
-    group = [*keys, "_burst"]
-    run = _sorted_runner(group, cooldown_min * 60_000_000)
-    ordered = bursts.repartition(*group).sortWithinPartitions(*group, "_tu", *order)
-    accepted = ordered.mapInPandas(run, bursts.schema)
+    matched = ev.join(starts, [ev[c].eqNullSafe(starts[c]) for c in group])
+    rows = matched.select(*[ev[c] for c in ev.columns], starts["_start"])
+    ordered = rows.repartition(*group).sortWithinPartitions(*group, "_tu", *order)
+    accepted = ordered.mapInPandas(_accept(group, cooldown_us), rows.schema)
     return accepted.select(*events.columns)

@@ -110,3 +110,10 @@ def test_login_stats_compares_instants(spark):
     ], schemas.USER_LOGINS)
     out = history.login_stats(logins, ts("2024-01-10 10:00:00"), 7)
     assert [(r.rank, r.username, r.logins) for r in out.orderBy("rank").collect()] == [(1, "Ana", 1), (2, "ana", 1)]
+
+
+def test_cooldown_keeps_rows_with_a_missing_key(spark):
+    base = ts("2024-01-01 10:00:00")
+    rows = [(i, None, "long_query", 1, base + dt.timedelta(minutes=m), None) for i, m in enumerate([0, 10, 45])]
+    out = cooldown.cooldown(_events(spark, rows), ["scope", "error_type"])
+    assert sorted(r.id for r in out.collect()) == [0, 2]
