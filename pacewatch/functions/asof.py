@@ -103,12 +103,10 @@ def running_total_at(events: DataFrame, probes: DataFrame, ts: str, at: str, val
             ),
         )
     )
-    span = bounds.select("_lo", "_hi")
+    last_day = bounds.select("_hi").scalar()
     pr_cols = probes.columns
     pr = probes.withColumn("_day", F.to_date(F.col(at))).withColumn("_t", F.col(at))
-    with_span = pr.join(F.broadcast(span), how="inner").withColumn(
-        "_cd", F.least(F.date_sub("_day", 1), F.col("_hi"))
-    )
+    with_span = pr.withColumn("_cd", F.least(F.date_sub("_day", 1), last_day))
     cal = calendar.select(F.col("_day").alias("_cd"), "_cum")
     carried = with_span.join(cal, "_cd", "left").withColumn("_carry", F.coalesce("_cum", F.lit(0)))
 

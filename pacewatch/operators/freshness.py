@@ -10,14 +10,10 @@ from pacewatch.functions.time import floor_minutes_between, minutes_between
 
 
 def _datasets_at(load_log: DataFrame, as_of: DataFrame) -> DataFrame:
-    """Every (as_of, dataset) pair: the instants, a small parameter list, are packed into
-    one array row and exploded against the distinct datasets."""
-    packed = as_of.agg(F.collect_set("as_of").alias("_instants"))
-    return (
-        load_log.select("dataset").distinct()
-        .join(F.broadcast(packed), how="inner")
-        .select("dataset", F.explode("_instants").alias("as_of"))
-    )
+    """Every (as_of, dataset) pair the report needs: the instants, a small parameter list,
+    are packed into one array by a scalar subquery and exploded for each dataset."""
+    instants = as_of.agg(F.collect_set("as_of").alias("_instants")).select("_instants").scalar()
+    return load_log.select("dataset").distinct().select("dataset", F.explode(instants).alias("as_of"))
 
 
 def last_refresh(load_log: DataFrame, as_of: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ def running_over_at(query_log: DataFrame, as_of: DataFrame, threshold_min: int)
     """Sum over clusters of the long-running count at each cluster's latest snapshot by then."""
     snaps = wl.long_running_count(query_log, threshold_min)
     clusters = snaps.select("cluster").distinct()
-    packed = as_of.agg(F.collect_set("as_of").alias("_i"))
-    probes = clusters.join(F.broadcast(packed), how="inner").select("cluster", F.explode("_i").alias("as_of"))
+    instants = as_of.agg(F.collect_set("as_of").alias("_i")).select("_i").scalar()
+    probes = clusters.select("cluster", F.explode(instants).alias("as_of"))
     found = latest_before(snaps, probes, ["cluster"], "captured_at", "as_of", payload=["running_over"], out="_s")
     per_instant = found.groupBy("as_of").agg(F.sum("_s.running_over").alias("running_over"))
     return as_of.join(per_instant, "as_of", "left").select(

@@ -115,8 +115,8 @@ def monitor_board(registry: DataFrame, metrics: DataFrame, settings: Settings =
 
 def stale_monitor_count(board: DataFrame, as_of: DataFrame) -> DataFrame:
     """Per instant: monitors fresh by the same-UTC-day rule, stale, in error or without a time column."""
-    packed = as_of.agg(F.collect_set("as_of").alias("_instants"))
-    b = board.join(F.broadcast(packed), how="inner").select("*", F.explode("_instants").alias("as_of"))
+    instants = as_of.agg(F.collect_set("as_of").alias("_instants")).select("_instants").scalar()
+    b = board.select("*", F.explode(instants).alias("as_of"))
     fresh = (F.col("state") == "ok") & (F.to_date("max_ts") == F.to_date("as_of"))
     agg = b.groupBy("as_of").agg(
         F.count(F.lit(1)).alias("monitors"),
