@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacewatch.settings import DEFAULT, Settings
+from pacewatch.settings import DEFAULT
 
 MICROS_PER_MINUTE = 60_000_000
 SNAPSHOT = ["cluster", "captured_at"]
