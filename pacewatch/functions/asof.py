@@ -104,26 +104,24 @@ def running_total_at(events: DataFrame, probes: DataFrame, ts: str, at: str, val
         )
     )
     last_day = bounds.select("_hi").scalar()
-    pr_cols = probes.columns
-    pr = probes.withColumn("_day", F.to_date(F.col(at))).withColumn("_t", F.col(at))
-    with_span = pr.withColumn("_cd", F.least(F.date_sub("_day", 1), last_day))
     cal = calendar.select(F.col("_day").alias("_cd"), "_cum")
-    carried = with_span.join(cal, "_cd", "left").withColumn("_carry", F.coalesce("_cum", F.lit(0)))
 
-    u = ev.select("_day", "_t", F.lit(0).alias("_p"), "_v", *[F.lit(None).cast(t).alias(c) for c, t in probes.dtypes])
-    p = pr.select("_day", "_t", F.lit(1).alias("_p"), F.lit(None).cast(dict(ev.dtypes)["_v"]).alias("_v"), *pr_cols)
+    # Same day: events and probes in one window per day; a probe sorts after events at
+    # its own instant.  Every probe row survives, with or without events.
+    pr_cols = probes.columns
+    ptypes = dict(probes.dtypes)
+    u = ev.select("_day", "_t", F.lit(0).alias("_p"), "_v", *[F.lit(None).cast(ptypes[c]).alias(c) for c in pr_cols])
+    p = probes.select(
+        F.to_date(F.col(at)).alias("_day"), F.col(at).alias("_t"), F.lit(1).alias("_p"),
+        F.lit(None).cast(dict(ev.dtypes)["_v"]).alias("_v"), *pr_cols,
+    )
     w = Window.partitionBy("_day").orderBy("_t", "_p").rowsBetween(Window.unboundedPreceding, 0)
     same = (
         u.unionByName(p)
-        .select("_p", *pr_cols, F.sum("_v").over(w).alias("_same"))
+        .select("_day", "_p", *pr_cols, F.sum("_v").over(w).alias("_same"))
         .filter("_p = 1")
-        .drop("_p")
-    )
-    cond = [carried[c].eqNullSafe(same[c]) for c in pr_cols]
-    joined = carried.join(same, cond, "inner")
-    total = F.coalesce(carried["_carry"], F.lit(0)) + F.coalesce(same["_same"], F.lit(0))
-    result = joined.select(*[carried[c].alias(c) for c in pr_cols], total.alias(out))
-    # Probes exist even when there are no events at all.
-    return probes.join(result, [probes[c].eqNullSafe(result[c]) for c in pr_cols], "left").select(
-        *[probes[c] for c in pr_cols], F.coalesce(result[out], F.lit(0)).alias(out)
+        .withColumn("_cd", F.least(F.date_sub("_day", 1), last_day))
     )
+    # Earlier days: the calendar's cumulative sum at the day before (or the last day).
+    total = F.coalesce(F.col("_cum"), F.lit(0)) + F.coalesce(F.col("_same"), F.lit(0))
+    return same.join(cal, "_cd", "left").select(*pr_cols, total.alias(out))
