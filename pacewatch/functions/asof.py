@@ -16,28 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _running_max(events: DataFrame, probes: DataFrame, part, order, value: str, probe_cols, probe_first: bool):
-    """Probe rows with the running maximum of ``value`` over event rows ordered before them."""
-    vt = dict(events.dtypes)[value]
-    pt = dict(probes.dtypes)
-    ev = events.select(
-        *part, *[F.col(c) for c in order], F.lit(1 if probe_first else 0).alias("_p"),
-        *[F.lit(None).cast(pt[c]).alias(c) for c in probe_cols], F.col(value),
-    )
-    pr = probes.select(
-        *part, *[F.col(c) for c in order], F.lit(0 if probe_first else 1).alias("_p"),
-        *probe_cols, F.lit(None).cast(vt).alias(value),
-    )
-    w = Window.partitionBy(*part).orderBy(*order, "_p").rowsBetween(Window.unboundedPreceding, 0)
-    probe_flag = 0 if probe_first else 1
-    return (
-        ev.unionByName(pr)
-        .select(*part, "_p", *probe_cols, F.max(value).over(w).alias(value))
-        .filter(F.col("_p") == probe_flag)
-        .drop("_p")
-    )
-
-
 def latest_before(
     events: DataFrame,
     probes: DataFrame,
@@ -50,34 +28,49 @@ def latest_before(
     """Add ``out`` = max struct(ts, *payload) of events with the same keys and ts <= at.
 
     ``probes`` must hold ``keys`` and ``at``; every probe row is kept (``out`` is NULL when
-    the key has no event by then).  Probe rows should be distinct.
+    the key has no event by then).
+
+    Earlier days come from a dense per-key calendar of running daily maxima (one row per
+    key and calendar day between its first and last event, whatever the volume), looked
+    up by an equi-join on the day before the probe; the probe's own day comes from a
+    running maximum over a window partitioned by (key, day).
     """
     keys = list(keys)
     struct = F.struct(F.col(ts).alias("ts"), *[F.col(c) for c in payload])
     ev = events.filter(F.col(ts).isNotNull()).select(
         *keys, F.to_date(F.col(ts)).alias("_day"), F.col(ts).alias("_t"), struct.alias("_v")
     )
-    pr_cols = [c for c in probes.columns if c not in keys]
-    pr = probes.select(*keys, *pr_cols, F.to_date(F.col(at)).alias("_day"), F.col(at).alias("_t"))
-
-    # Days before the probe's day: per-day maxima carried forward per key.
     daily = ev.groupBy(*keys, "_day").agg(F.max("_v").alias("_v"))
-    carry = _running_max(
-        daily, pr.select(*keys, "_day", *pr_cols), keys, ["_day"], "_v", pr_cols, probe_first=True
-    ).withColumnRenamed("_v", "_carry")
-
-    # The probe's own day: events at or before the probe instant.
-    same = _running_max(
-        ev.select(*keys, "_day", "_t", "_v"), pr.select(*keys, "_day", "_t", *pr_cols),
-        [*keys, "_day"], ["_t"], "_v", pr_cols, probe_first=False,
-    ).drop("_day").withColumnRenamed("_v", "_same")
+    spans = daily.groupBy(*keys).agg(F.min("_day").alias("_lo"), F.max("_day").alias("_hi"))
+    calendar = (
+        spans.select(*keys, "_hi", F.explode(F.sequence("_lo", "_hi")).alias("_day"))
+        .join(daily, [*keys, "_day"], "left")
+        .withColumn(
+            "_carry",
+            F.max("_v").over(Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)),
+        )
+        .select(*keys, F.col("_day").alias("_cd"), "_carry")
+    )
 
-    cols = [*keys, *pr_cols]
-    cond = [carry[c].eqNullSafe(same[c]) for c in cols]
-    joined = carry.join(same, cond, "inner")
-    return joined.select(
-        *[carry[c].alias(c) for c in cols], F.greatest(carry["_carry"], same["_same"]).alias(out)
-    ).select(*probes.columns, out)
+    pr_cols = [c for c in probes.columns if c not in keys]
+    ptypes = dict(probes.dtypes)
+    vtype = dict(ev.dtypes)["_v"]
+    u = ev.select(*keys, "_day", "_t", F.lit(0).alias("_p"), "_v",
+                  *[F.lit(None).cast(ptypes[c]).alias(c) for c in pr_cols])
+    p = probes.select(*keys, F.to_date(F.col(at)).alias("_day"), F.col(at).alias("_t"), F.lit(1).alias("_p"),
+                      F.lit(None).cast(vtype).alias("_v"), *pr_cols)
+    w = Window.partitionBy(*keys, "_day").orderBy("_t", "_p").rowsBetween(Window.unboundedPreceding, 0)
+    same = (
+        u.unionByName(p)
+        .select(*keys, "_day", "_p", *pr_cols, F.max("_v").over(w).alias("_same"))
+        .filter("_p = 1")
+    )
+    # The day before the probe, or the key's last day with events when that is earlier.
+    with_span = same.join(spans.select(*keys, "_hi"), keys, "left").withColumn(
+        "_cd", F.least(F.date_sub("_day", 1), F.col("_hi"))
+    )
+    found = with_span.join(calendar, [*keys, "_cd"], "left")
+    return found.select(*keys, *pr_cols, F.greatest("_carry", "_same").alias(out)).select(*probes.columns, out)
 
 
 def running_total_at(events: DataFrame, probes: DataFrame, ts: str, at: str, value: str, out: str = "total") -> DataFrame:
