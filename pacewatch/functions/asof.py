@@ -1,13 +1,15 @@
-"""Latest-row-at-or-before lookups without range joins.
+"""Latest-row-at-or-before and running-total lookups without range joins.
 
 ``latest_before`` answers, for every probe row (a key and an instant), the greatest
 ``(ts, payload...)`` struct among the event rows of the same key with ``ts`` at or
-before the probe's instant.
+before the probe's instant; ``running_total_at`` answers the sum of a value over events
+at or before each probe's instant.
 
-It works in two levels so that a hot key is split by day instead of landing in one
-task: the per-day maxima (a partial aggregate) are carried forward across earlier days
-through a window over the small (key, day) table, and the exact within-day answer comes
-from a window over one (key, day) partition holding that day's events and probes.
+Both work in two parts, so that a hot key is split by day instead of landing in one task:
+earlier days come from a dense calendar of running daily maxima or sums (one row per key
+and calendar day, whatever the volume of events), looked up by an equi-join on the day
+before the probe; the probe's own day comes from one window over the (key, day)
+partition holding that day's events and probes.
 """
 
 from __future__ import annotations
