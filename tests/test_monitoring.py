@@ -79,3 +79,29 @@ def test_preview_orders_by_time_with_nulls_last(spark):
     )
     out = monitors.table_preview(loads, "etl_load_date", 2).collect()
     assert [r.etl_load_date for r in out] == [naive("2024-01-02 10:00:00"), naive("2024-01-01 10:00:00")]
+
+
+def test_ok_monitor_and_stale_count(spark):
+    from pacewatch.session import instants
+
+    loads = spark.createDataFrame(
+        [(1, "d", ts("2024-01-02 10:00:00"), 1), (2, "d", ts("2024-01-01 09:00:00"), 1)], schemas.LOAD_LOG
+    )
+    items = spark.createDataFrame([], schemas.ORDER_ITEMS)
+    tables = {("ops", "load_log"): loads, ("sales", "order_items"): items}
+    saves = _saves(spark, [
+        ("a", "ops", "load_log", "etl_load_date", "Loads", None, ts("2024-01-01 10:00:00")),
+        ("b", "sales", "order_items", None, None, None, ts("2024-01-01 10:00:00")),
+        ("c", "gone", "table", None, None, None, ts("2024-01-01 10:00:00")),
+    ])
+    reg = monitors.monitor_upsert(saves)
+    stats = spark.createDataFrame([], schemas.TABLE_STATS)
+    board = monitors.monitor_board(reg, monitors.table_metrics(spark, reg, stats, tables))
+    rows = {r.table_name: r for r in board.collect()}
+    assert rows["load_log"].state == "ok" and rows["load_log"].row_count == 2
+    assert rows["load_log"].last_update_local == "02/01 07:00"  # São Paulo is UTC-3
+    assert rows["order_items"].state == "no time column" and rows["table"].state == "error"
+    at = instants(spark, [ts("2024-01-02 23:00:00"), ts("2024-01-03 01:00:00")])
+    counts = {r.as_of.day: (r.monitors, r.ok_fresh, r.stale, r.errors, r.no_time_column)
+              for r in monitors.stale_monitor_count(board, at).collect()}
+    assert counts == {2: (3, 1, 0, 1, 1), 3: (3, 0, 1, 1, 1)}
