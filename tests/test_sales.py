@@ -252,3 +252,16 @@ def test_a_later_run_sees_newly_landed_lines(spark, tmp_path):
     assert revenue() == pytest.approx(10.0)
     order_items(spark, [item(2, "2024-01-24 11:00:00", price="5")]).write.mode("append").parquet(folder)
     assert revenue() == pytest.approx(15.0)
+
+
+def test_top_seller_null_names_form_one_group(spark):
+    items = order_items(spark, [
+        item(1, "2024-01-24 17:30:00", sku="n1", qty=3),
+        item(2, "2024-01-24 17:31:00", sku="n2", qty=3),
+        item(3, "2024-01-24 17:32:00", sku="x", qty=5),
+        item(4, "2024-01-24 17:33:00", sku="y", qty=6),
+    ])
+    prods = products(spark, [("n1", None), ("n2", None), ("x", "Branco"), ("y", "Rosé")])
+    row = one(sales.top_seller(items, prods, instants(spark, ts(AS_OF)), whole_minutes=True))
+    # The NULL group ties with 'Rosé' at 6 bottles; ties go to a name before NULL.
+    assert (row.top_seller, row.bottles) == ("Rosé", 6)
