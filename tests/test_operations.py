@@ -117,3 +117,14 @@ def test_cooldown_keeps_rows_with_a_missing_key(spark):
     rows = [(i, None, "long_query", 1, base + dt.timedelta(minutes=m), None) for i, m in enumerate([0, 10, 45])]
     out = cooldown.cooldown(_events(spark, rows), ["scope", "error_type"])
     assert sorted(r.id for r in out.collect()) == [0, 2]
+
+
+def test_ticket_history_uses_the_local_date(spark):
+    ticks = spark.createDataFrame([
+        ("s", ts("2024-01-02 02:30:00"), 10, 0, None, 3, None),  # 23:30 on 1 January in São Paulo
+        ("s", ts("2024-01-02 03:30:00"), 10, 0, None, 5, None),
+        ("s", ts("2024-01-02 04:00:00"), 10, 0, None, 0, None),
+        ("s", ts("2024-01-02 05:00:00"), 10, 0, None, None, None),
+    ], schemas.HEALTH_TICKS)
+    got = {str(r.date): (r.tickets_delta, r.max_open_tickets, r.observations) for r in history.ticket_history(ticks).collect()}
+    assert got == {"2024-01-01": (3, 3, 1), "2024-01-02": (5, 5, 1)}
