@@ -88,3 +88,12 @@ def test_ticket_state_is_the_latest_observation(spark):
         "DW-3": ("x", "—", "03/02 14:22", "https://tickets.example.invalid/browse/DW-3"),
     }
     assert tickets.open_ticket_count(open_rows).collect()[0].open_tickets == 2
+
+
+def test_flow_listing_counts_all_and_lists_the_first_n(spark):
+    flows = spark.createDataFrame(
+        [("ns", "c", "api"), ("ns", "a", "api"), ("ns", "b", "api"), (None, "z", "api")],
+        "namespace string, flow_id string, source string",
+    )
+    got = {r.namespace: (r.total_flows, list(r.flows)) for r in workflows.flow_listing(flows, 2).collect()}
+    assert got == {"ns": (3, ["ns.a", "ns.b"]), None: (1, ["z"])}
