@@ -16,7 +16,11 @@ def _shuffled(df, n):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Rows with doubles rounded: sums of doubles may differ in the last bits with order."""
+    def norm(v):
+        return round(v, 9) if isinstance(v, float) else v
+
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
 
 
 def test_snapshot_ignores_partitioning(spark):
