@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pacewatch.session import ship_package
+
 DAY_US = 86_400_000_000
 
 
@@ -131,6 +133,7 @@ def cooldown(
     first); the accepted event of such a tie is the first in that order.  Rerunning on the
     output returns the output.
     """
+    ship_package(events.sparkSession)
     keys = list(keys)
     order = list(order)
     cooldown_us = cooldown_min * 60_000_000

@@ -102,3 +102,33 @@ def instant_bounds(values=None):
     if isinstance(values, dt.datetime):
         values = [values]
     return min(values), max(values)
+
+
+_shipped: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's executors.
+
+    Jobs that run pandas functions on executors call this once per application: the
+    package's modules are zipped on the driver and added with ``addPyFile``, so workers
+    import the same code whatever their working directory or installed packages.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    handle, path = tempfile.mkstemp(prefix="pacewatch-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(path, "w") as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)

@@ -31,11 +31,13 @@ from pacewatch import schemas
 from pacewatch.operators import alerts as al
 from pacewatch.operators import history as hi
 from pacewatch.operators import sales
+from pacewatch.session import ship_package
 from pacewatch.settings import DEFAULT, Settings
 
 
 def landed(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``source``."""
+    ship_package(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
