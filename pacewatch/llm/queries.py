@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewatch.llm import packing, sharding, token_files
+from pacewatch.llm import license_scan, packing, quality_rules, sharding, token_counts, token_files
 from pacewatch.session import fresh_path
 
 
@@ -19,6 +19,26 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def token_counts_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Count the tokens of all documents and mark those over a context of 4096 tokens."""
+    counts = token_counts.count_tokens(_documents(spark, root), _vocabulary("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge all documents by quality rules learned from the labelled ones."""
+    judged = quality_rules.judge(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+    return judged.select(
+        F.col("row.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept",
+    )
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label all documents with the licences that their notices name."""
+    return license_scan.scan_licenses(_documents(spark, root))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Deal all documents to 24 shards with the corpus's mixture of sources."""
     return sharding.document_shards(_documents(spark, root), shards=24)
