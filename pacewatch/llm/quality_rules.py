@@ -106,10 +106,13 @@ def learn_rules(
     """
     held_out = np.random.default_rng(seed).random(len(bad)) < 1 / 3
     left = np.ones(len(bad), bool)
-    limits = {k: np.unique(np.quantile(v, np.linspace(0, 1, 65))) if len(v) else v for k, v in values.items()}
     rules: list[list[Test]] = []
     while True:
         grow, check = left & ~held_out, left & held_out
+        limits = {
+            k: np.unique([np.quantile(v[part], np.linspace(0, 1, 33)) for part in (grow & bad, grow & ~bad) if part.any()])
+            for k, v in values.items()
+        }
         tests: list[Test] = []
         while len(tests) < longest and (grow & ~bad).any() and (grow & bad).any():
             share = np.log2((grow & bad).sum() / grow.sum())
@@ -154,8 +157,8 @@ def judge(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame
     """Statistics and verdict of every document: ``row``, the statistics, base_failed and kept.
 
     Texts of under 10 words, or with over a fifth of their words in repeated windows, always
-    fail.  The learned rules judge the others; they are fitted on at most ``sample`` labelled
-    documents, drawn by a hash of their ids.  ``labels`` has doc_id and quality (0 is bad; other
+    fail.  The learned rules judge the others; they are fitted on those of at most
+    ``sample`` labelled documents, drawn by a hash of their ids.  ``labels`` has doc_id and quality (0 is bad; other
     rows and missing values don't count).  Without usable labels only the base rules hold.  A
     missing text counts as empty; repeated rows are judged one by one.
     """
@@ -165,8 +168,8 @@ def judge(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rows = text_statistics(texts).select(F.col("row.quality").alias("quality"), *(v.alias(k) for k, v in ratios().items()))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    rows = text_statistics(texts).where(~failed).select(F.col("row.quality").alias("quality"), *(v.alias(k) for k, v in ratios().items()))
     known = rows.toPandas()
     rules = learn_rules({k: known[k].to_numpy(float) for k in RATIOS}, known["quality"].to_numpy() == 0)
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return text_statistics(docs).withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
