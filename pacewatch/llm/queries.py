@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewatch.llm import license_scan, packing, quality_rules, sharding, token_counts, token_files
+from pacewatch.llm import decontamination, license_scan, packing, quality_rules, sharding, token_counts, token_files
 from pacewatch.session import fresh_path
 
 
@@ -34,6 +34,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Find the documents that hold benchmark questions, and which."""
+    return decontamination.contaminated(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label all documents with the licences that their notices name."""
     return license_scan.scan_licenses(_documents(spark, root))
