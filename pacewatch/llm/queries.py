@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewatch.llm import decontamination, license_scan, packing, quality_rules, sharding, token_counts, token_files
+from pacewatch.llm import decontamination, license_scan, near_duplicates, packing, quality_rules, sharding, token_counts, token_files
 from pacewatch.session import fresh_path
 
 
@@ -39,6 +39,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.contaminated(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that share four fifths of their four-word shingles."""
+    return near_duplicates.near_duplicates(_documents(spark, root), width=4, percent=80)
+
+
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label all documents with the licences that their notices name."""
     return license_scan.scan_licenses(_documents(spark, root))
