@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewatch.llm import decontamination, license_scan, near_duplicates, packing, quality_rules, sharding, token_counts, token_files
+from pacewatch.llm import (
+    decontamination, license_scan, near_duplicates, packing, quality_rules, repeated_lines, sharding, token_counts,
+    token_files,
+)
 from pacewatch.session import fresh_path
 
 
@@ -39,6 +42,12 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.contaminated(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
+def texts_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Cut later copies of line runs of 50 words or more out of all documents."""
+    cleaned = repeated_lines.remove_repeated_lines(_documents(spark, root), min_words=50)
+    return cleaned.select("doc_id", "text", "removed_lines")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, root), width=4, percent=80)
