@@ -91,3 +91,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.withColumn("offset", F.sum("length").over(before) - F.col("length")).select(
         *pieces.columns, "sequence_id", "offset"
     )
+
+
+def packed_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
+    """Training sequences with their ids: one row per piece, with its place and packed ids.
+
+    A sequence is the joined ``ids`` of its pieces by ``offset``.  Missing texts, repeated rows
+    and empty tables are treated as in ``token_pieces``.
+    """
+    pieces = token_pieces(docs, vocabulary, end_id, capacity)
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewatch.llm import (
-    decontamination, license_scan, near_duplicates, packing, quality_rules, repeated_lines, sharding, token_counts,
-    token_files,
+    decontamination, license_scan, near_duplicates, packing, personal_data, quality_rules, repeated_lines, sharding,
+    token_counts, token_files,
 )
 from pacewatch.session import fresh_path
 
@@ -58,6 +58,11 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
     return license_scan.scan_licenses(_documents(spark, root))
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data and secrets in all documents."""
+    return personal_data.personal_data(_documents(spark, root))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Deal all documents to 24 shards with the corpus's mixture of sources."""
     return sharding.document_shards(_documents(spark, root), shards=24)
