@@ -19,9 +19,7 @@ from pacewatch.session import ship_package
 #: So all pairs are found that differ in under 2 * CHUNKS components, and a pair of sets with a
 #: similarity of 0.8 is missed with a probability of 0.18 ** CHUNKS, about one in a million.
 CHUNKS, CHUNK = 8, 4
-#: Ranges of the hash space whose smallest shingles are compared before the full sets are.
-RANGES = 512
-#: Documents of one key that are compared in one go; larger groups are split into blocks.
+#: Documents of one group that are compared in one go; larger groups are split into blocks.
 BLOCK = 1000
 
 
@@ -34,84 +32,67 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
     return ((keys ^ (keys >> np.uint64(32))) * MIX).ravel().view(np.int64)
 
 
-def range_minima(shingles: np.ndarray) -> np.ndarray:
-    """A byte of the smallest shingle hash in each of RANGES equal ranges; 0 where there is none."""
-    edges = np.arange(RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES)
-    first = np.searchsorted(shingles, edges)
-    last = np.append(first[1:], len(shingles))
-    low = shingles[np.minimum(first, len(shingles) - 1)] & np.uint64(255)
-    return np.where(first < last, np.maximum(low, 1), 0).astype(np.uint8)
-
-
-SIGNED = "doc_id long, n_shingles long, set_id binary, keys array<long>, minima binary"
+SIGNED = "doc_id long, n_shingles long, set_id binary, keys array<long>"
 
 
 def _signed(batches, width: int):
     signer = Signer(CHUNKS * CHUNK)
     for batch in batches:
-        sizes, ids, keys, minima = [], [], [], []
+        sizes, ids, keys = [], [], []
         for text in batch.column("text"):
             found = shingle_set(text.as_py() or "", width)
             sizes.append(len(found))
             ids.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             keys.append(chunk_keys(signer.sign(found)) if len(found) else None)
-            minima.append(range_minima(found).tobytes() if len(found) else None)
         yield pa.record_batch(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-             pa.array(keys, pa.list_(pa.int64())), pa.array(minima, pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "keys", "minima"],
+             pa.array(keys, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_id", "keys"],
         )
 
 
-def _near(batches, percent: int):
-    """Pairs of rows of the same group whose minima allow the wanted similarity."""
-    share = percent / 100
-    spread = RANGES * (1 - share) + 4.75 * np.sqrt(RANGES * share * (1 - share))
-    held = None
-    for batch in [*batches, None]:
-        rows = batch.to_pandas() if batch is not None and batch.num_rows else None
-        if rows is None and batch is not None:
-            continue
-        if held is not None and rows is not None:
-            rows = held._append(rows, ignore_index=True)
-        if batch is None:
-            rows, held = held, None
-        else:  # the last group may go on in the next batch
-            last = (rows[["key", "low", "high"]] != rows[["key", "low", "high"]].iloc[-1]).any(axis=1)
-            cut = int(np.flatnonzero(last)[-1]) + 1 if last.any() else 0
-            rows, held = rows.iloc[:cut], rows.iloc[cut:]
-        if rows is None or not len(rows):
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links among sets that join them into the same components as all links do.
+
+    Each set is compared with all of those larger ones that are not too large to be similar.
+    """
+    order = np.argsort([len(x) for x in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    known, members = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    group, links = np.arange(len(sets)), []
+    for i in range(len(sets) - 1):
+        last = i + 1 + np.searchsorted(percent * sizes[i + 1 :], 100 * sizes[i], "right")
+        if last == i + 1 or (group[i + 1 : last] == group[i]).all():
             continue
-        groups = np.cumsum((rows[["key", "low", "high"]] != rows[["key", "low", "high"]].shift()).any(axis=1).to_numpy())
-        minima = np.frombuffer(b"".join(rows["minima"]), np.uint8).reshape(-1, RANGES)
-        keys = np.stack(rows["keys"].to_numpy())
-        node, size, block = (rows[c].to_numpy() for c in ("doc_id", "n_shingles", "block"))
-        key, across = rows["key"].to_numpy(), (rows["low"] != rows["high"]).to_numpy()
-        for step in range(1, int(np.bincount(groups).max())):
-            a = np.flatnonzero(groups[step:] == groups[:-step])
-            a = a[~across[a] | (block[a] != block[a + step])]
-            # Sets of this similarity differ in few shingles, and each spoils one range at most.
-            most = np.minimum((size[a] + size[a + step]) * (100 - percent) // (100 + percent), spread)
-            a = a[np.count_nonzero(minima[a] != minima[a + step], axis=1) <= most]
-            # A pair that shares several keys is told under the first of them.
-            shared = keys[a] == keys[a + step]
-            a = a[keys[a, shared.argmax(axis=1)] == key[a]]
-            if len(a):
-                yield pa.record_batch([pa.array(node[a]), pa.array(node[a + step])], ["a", "b"])
-
-
-def _confirmed(batches, width: int, percent: int):
+        inside = np.zeros(len(known), bool)
+        inside[members[ends[i] : ends[i + 1]]] = True
+        both = np.add.reduceat(inside[members[ends[i + 1] : ends[last]]], ends[i + 1 : last] - ends[i + 1], dtype=np.int64)
+        for j in i + 1 + np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[i + 1 : last] - both)):
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                links.append((int(order[i]), int(order[j])))
+    return links
+
+
+def _linked(batches, width: int, percent: int):
+    """Spanning links of each group of rows; a group may run over several batches."""
+    group, nodes, sets = None, [], []
+
+    def links():
+        found = spanning_links(sets, percent) if len(sets) > 1 else []
+        a, b = ([nodes[pair[side]] for pair in found] for side in (0, 1))
+        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
     for batch in batches:
-        kept, sets = [], {}
-        a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-        for i, pair in enumerate(zip(a, b)):
-            for node, text in zip(pair, ("text_a", "text_b")):
-                if node not in sets:
-                    sets[node] = shingle_set(batch.column(text)[i].as_py(), width)
-            x, y = (sets[node] for node in pair)
-            both = len(x) + len(y) - len(np.union1d(x, y))
-            kept.append(100 * both >= percent * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        names = zip(*(batch.column(c).to_pylist() for c in ("leader", "low", "high")))
+        for name, node, text in zip(names, batch.column("doc_id").to_pylist(), batch.column("text")):
+            if name != group:
+                yield links()
+                group, nodes, sets = name, [], []
+            nodes.append(node)
+            sets.append(shingle_set(text.as_py(), width))
+    yield links()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -119,9 +100,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Two documents are linked if their intersection has at least ``percent`` hundredths of their
     union.  Documents with the same set form one class.  Classes that share a chunk of their
-    signatures but for one component are compared; those near enough are confirmed on the full
-    sets of their whole texts.  ``component_id`` is the smallest doc_id reachable over links, and
-    ``kept`` marks that document.
+    signatures but for one component meet in the group of the smallest class with that chunk,
+    where their full sets are compared.  ``component_id`` is the smallest doc_id reachable over
+    links, and ``kept`` marks that document.
 
     A missing or empty text has no shingles and is linked with nothing.  A row without doc_id
     stays by itself (component_id is null, it is kept).  Repeated rows give repeated results.
@@ -131,30 +112,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stored(texts.mapInArrow(partial(_signed, width=width), SIGNED), "signatures")
     classes = stored(
         signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
-            F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "keys", "minima"))
+            F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")
         ),
         "shingle-classes",
     )
     entries = classes.select("doc_id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = entries.join(shared, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    leaders = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(entries.join(leaders, "key").select("leader", "doc_id").distinct(), "near-groups")
+    sizes = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # Each two blocks of a large group meet in a group of their own.
     block = F.expr("cast(pmod(xxhash64(doc_id), blocks) AS int)")
-    members = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # Each two blocks of a key meet in a group of their own.
-    members = members.select(
-        "doc_id", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-    near = (
-        members.join(classes.drop("set_id"), "doc_id")
-        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-        .mapInArrow(partial(_near, percent=percent), "a long, b long")
-    )
-    pairs = stored(near, "near-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = stored(texts.join(ends, "doc_id", "left_semi").groupBy("doc_id").agg(F.any_value("text").alias("text")), "compared-texts")
-    side = lambda name: compared.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
-        partial(_confirmed, width=width, percent=percent), "a long, b long"
+    members = members.join(sizes, "leader").select(
+        "leader", "doc_id", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    ).select("leader", "doc_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    links = (
+        texts.join(members, "doc_id").repartition("leader", "low", "high")
+        .sortWithinPartitions("leader", "low", "high")
+        .mapInArrow(partial(_linked, width=width, percent=percent), "a long, b long")
     )
     tops = components(links)
     named = classes.select("set_id", F.col("doc_id").alias("node")).join(tops, "node", "left").select(
