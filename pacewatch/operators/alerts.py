@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pacewatch.functions.time import floor_minutes_between, local_format, minutes
+from pacewatch.session import if_exists
 from pacewatch.settings import DEFAULT, Settings
 
 DIGEST = ["query_count", "refresh_age_min", "open_tickets_count"]
@@ -138,14 +138,15 @@ def alert_payload(alerts: DataFrame, settings: Settings = DEFAULT, title: str |
 def append_to_outbox(spark, messages: DataFrame, path: str) -> None:
     """Append messages whose (scope, ts) is not yet in the outbox at ``path``.
 
-    The outbox is partitioned by UTC date and the anti-join includes the date, so only
-    the outbox partitions of the new messages' dates are read.  Delivery reads the
-    outbox separately, so a replay of the same observations appends nothing.
+    The outbox is partitioned by UTC date, and only the partitions between the first and the
+    last date of the new messages are read.  Delivery reads the outbox separately, so a
+    replay of the same observations appends nothing.
     """
     keyed = messages.withColumn("date", F.to_date("ts"))
-    try:
-        existing = spark.read.parquet(path).select("scope", "ts", "date")
+    stored = "scope string, ts timestamp, text string, blocks string, date date"
+    existing = if_exists(lambda: spark.read.schema(stored).parquet(path))
+    if existing is not None:
+        first, last = keyed.agg(F.min("date"), F.max("date")).first()
+        existing = existing.where(F.col("date").between(F.lit(first), F.lit(last))).select("scope", "ts", "date")
         keyed = keyed.join(existing, ["scope", "ts", "date"], "left_anti")
-    except AnalysisException:
-        pass
     keyed.write.mode("append").partitionBy("date").parquet(path)

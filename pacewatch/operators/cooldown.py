@@ -5,16 +5,17 @@ Per key, in time order, an event is accepted if it is the key's first or if its
 suppressed events do not extend the cooldown.  This is a recurrence, so it cannot be a
 plain window function, and one key may hold a third of all events.
 
-How it scales: the events of each key are cut into UTC-day blocks, and the recurrence
-is solved in three passes that never hold more than one (key, day) block in a task.
+How it scales: at most one event per key and second can be accepted, so only the first
+row of each second takes part.  The seconds of each key are cut into UTC-day blocks of at
+most 86,400 narrow rows, however hot the key, and the recurrence is solved in three passes:
 
 1. Per block, in parallel: for every event ``i`` the next event more than the cooldown
    later, and the last event accepted if the block's chain starts at ``i``.  Only the
    events in the block's first cooldown period (plus one) can start its chain, so the
    block is summarised by those candidates and their exit times.
 2. Per key, over its days in order: the entry state of each block is the previous
-   block's exit, which picks the block's actual first accepted event.  This reads one
-   small summary row per (key, day).
+   block's exit, which picks the block's actual first accepted event, if it has any.
+   This reads one small summary row per (key, day).
 3. Per block, in parallel: the chain from that first event is the accepted set.
 """
 
@@ -29,6 +30,8 @@ from pyspark.sql import types as T
 from pacewatch.session import ship_package
 
 DAY_US = 86_400_000_000
+#: Start of a block in which nothing is accepted: beyond any place in it.
+SUPPRESSED = 1 << 40
 
 
 def _block_batches(batches, group_cols):
@@ -92,8 +95,11 @@ def _entries(cooldown_us):
         for cand_t, cand_exit in zip(pdf["cand_t"], pdf["cand_exit"]):
             cand_t = np.asarray(cand_t, dtype=np.int64)
             j = 0 if last is None else int(np.searchsorted(cand_t, last + cooldown_us, side="right"))
+            if j < len(cand_t):
+                last = int(cand_exit[j])
+            else:  # the last accepted event suppresses the whole block
+                j = SUPPRESSED
             starts.append(j)
-            last = int(cand_exit[j])
         out = pdf.drop(columns=["cand_t", "cand_exit"]).copy()
         out["_start"] = starts
         return out
@@ -135,14 +141,18 @@ def cooldown(
     """
     ship_package(events.sparkSession)
     keys = list(keys)
-    order = list(order)
     cooldown_us = cooldown_min * 60_000_000
     group = [*keys, "_day"]
-    ev = events.withColumn("_tu", F.unix_micros(F.date_trunc("second", F.col(ts)))).withColumn(
-        "_day", F.floor(F.col("_tu") / F.lit(DAY_US)).cast("long")
+    second = F.unix_micros(F.date_trunc("second", F.col(ts)))
+    firsts = (
+        events.select(
+            *keys, second.alias("_tu"), F.floor(second / F.lit(DAY_US)).cast("long").alias("_day"),
+            F.struct("*").alias("_row"), F.struct(*order).alias("_order"),
+        )
+        .groupBy(*group, "_tu").agg(F.min_by("_row", "_order").alias("_row"))
     )
-
-    key_fields = [f for f in ev.schema.fields if f.name in set(group)]
+    times = firsts.select(*group, "_tu")
+    key_fields = [f for f in times.schema.fields if f.name != "_tu"]
     summary_schema = T.StructType(
         key_fields
         + [
@@ -150,14 +160,14 @@ def cooldown(
             T.StructField("cand_exit", T.ArrayType(T.LongType())),
         ]
     )
-    times = ev.select(*group, "_tu").repartition(*group).sortWithinPartitions(*group, "_tu")
-    summaries = times.mapInPandas(_summarise(group, cooldown_us), summary_schema)
+    blocks = times.repartition(*group).sortWithinPartitions(*group, "_tu")
+    summaries = blocks.mapInPandas(_summarise(group, cooldown_us), summary_schema)
 
     entry_schema = T.StructType(key_fields + [T.StructField("_start", T.LongType())])
     starts = summaries.groupBy(*keys).applyInPandas(_entries(cooldown_us), entry_schema)
 
-    matched = ev.join(starts, [ev[c].eqNullSafe(starts[c]) for c in group])
-    rows = matched.select(*[ev[c] for c in ev.columns], starts["_start"])
-    ordered = rows.repartition(*group).sortWithinPartitions(*group, "_tu", *order)
-    accepted = ordered.mapInPandas(_accept(group, cooldown_us), rows.schema)
-    return accepted.select(*events.columns)
+    same = lambda a, b, names: [a[c].eqNullSafe(b[c]) for c in names]
+    entered = times.join(starts, same(times, starts, group)).select(*[times[c] for c in times.columns], "_start")
+    ordered = entered.repartition(*group).sortWithinPartitions(*group, "_tu")
+    accepted = ordered.mapInPandas(_accept(group, cooldown_us), entered.schema)
+    return firsts.join(accepted, same(firsts, accepted, [*group, "_tu"]), "left_semi").select("_row.*")

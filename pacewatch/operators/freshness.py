@@ -16,10 +16,16 @@ def _datasets_at(load_log: DataFrame, as_of: DataFrame) -> DataFrame:
     return load_log.select("dataset").distinct().select("dataset", F.explode(instants).alias("as_of"))
 
 
-def last_refresh(load_log: DataFrame, as_of: DataFrame) -> DataFrame:
-    """Latest load at or before each instant, to the minute, and its floored age in minutes."""
+def last_refresh(load_log: DataFrame, as_of: DataFrame, until=None) -> DataFrame:
+    """Latest load at or before each instant, to the minute, and its floored age in minutes.
+
+    Every dataset of the log has a row per instant, also if its loads are all later.  ``until``,
+    the latest instant where it is known, keeps later loads out of the scan.
+    """
     probes = _datasets_at(load_log, as_of)
     loads = load_log.select("dataset", "etl_load_date")
+    if until is not None:
+        loads = loads.filter(F.col("etl_load_date") <= F.lit(until))
     found = latest_before(loads, probes, ["dataset"], "etl_load_date", "as_of")
     return found.select(
         "as_of",
@@ -28,12 +34,16 @@ def last_refresh(load_log: DataFrame, as_of: DataFrame) -> DataFrame:
     ).withColumn("age_min", floor_minutes_between(F.col("as_of"), F.col("last_refresh")))
 
 
-def freshness_status(refresh: DataFrame, at: str = "as_of") -> DataFrame:
-    """Same-UTC-day rule: no refresh is an error, a refresh on another UTC date a warning."""
+def freshness_status(refresh: DataFrame, at: str = "as_of", max_age_min: int | None = None) -> DataFrame:
+    """No refresh is an error; a refresh on another UTC date is a warning.
+
+    With ``max_age_min`` the warning depends on the age alone: it is given above that many minutes.
+    """
     age = minutes_between(F.col(at), F.col("last_refresh"))
+    late = F.to_date("last_refresh") != F.to_date(F.col(at)) if max_age_min is None else age > max_age_min
     status = (
         F.when(F.col("last_refresh").isNull(), "error")
-        .when(F.to_date("last_refresh") != F.to_date(F.col(at)), "warning")
+        .when(late, "warning")
         .otherwise("success")
     )
     rounded = F.bround(F.col("age_minutes"), 0).cast("bigint").cast("string")

@@ -135,8 +135,20 @@ def incident_candidates(ticks: DataFrame) -> DataFrame:
     return ticks.select("scope", "ts", F.explode(cands).alias("c")).select("scope", "c.error_type", "ts", "c.value")
 
 
-def incident_history(ticks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Candidates accepted by the cooldown per (scope, error type), in time then value order."""
+def incident_history(ticks: DataFrame, settings: Settings = DEFAULT, stored: DataFrame | None = None) -> DataFrame:
+    """Candidates accepted by the cooldown per (scope, error type), in time then value order.
+
+    With the ``stored`` history, only candidates beyond the cooldown of a key's last stored
+    event are considered.
+    """
+    candidates = incident_candidates(ticks)
+    if stored is not None:
+        last = stored.groupBy(F.col("scope").alias("_scope"), F.col("error_type").alias("_type")).agg(
+            (F.date_trunc("second", F.max("ts")) + F.expr(f"INTERVAL {settings.error_cooldown_min} MINUTES")).alias("_free")
+        )
+        same_key = F.col("scope").eqNullSafe(F.col("_scope")) & F.col("error_type").eqNullSafe(F.col("_type"))
+        decided = same_key & (F.date_trunc("second", "ts") <= F.col("_free"))
+        candidates = candidates.join(last, decided, "left_anti")
     return cd.cooldown(
-        incident_candidates(ticks), ["scope", "error_type"], "ts", ["ts", "value"], settings.error_cooldown_min
+        candidates, ["scope", "error_type"], "ts", ["ts", "value"], settings.error_cooldown_min
     )

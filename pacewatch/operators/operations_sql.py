@@ -195,8 +195,8 @@ FROM user_logins
 # Every whole hour from 2024-01-01 00:00 to 2024-03-31 23:00 UTC, for every dataset.
 FRESHNESS_HISTORY = """
 WITH h AS (
-  SELECT unnest(generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-03-31 23:00:00+00',
-                                INTERVAL 1 HOUR)) AS as_of
+  SELECT unnest(generate_series(date_trunc('hour', min(etl_load_date)), max(etl_load_date), INTERVAL 1 HOUR)) AS as_of
+  FROM load_log
 ),
 d AS (SELECT DISTINCT dataset FROM load_log),
 r AS (

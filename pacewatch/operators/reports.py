@@ -11,7 +11,7 @@ from pacewatch.settings import DEFAULT, Settings
 
 def _grouped(x: Column, decimals: int) -> Column:
     """``x`` rounded half to even on its exact value, with ',' thousands and '.' decimals."""
-    return F.format_number(F.bround(x, decimals), decimals)
+    return F.format_number(x, decimals)
 
 
 def brl(x: Column) -> Column:
@@ -26,7 +26,7 @@ def thousands_k(x: Column) -> Column:
 
 def one_decimal_pct(x: Column) -> Column:
     """'12.3%': one decimal, no grouping."""
-    return F.concat(F.bround(x, 1).cast("decimal(38,1)").cast("string"), F.lit("%"))
+    return F.concat(F.translate(_grouped(x, 1), ",", ""), F.lit("%"))
 
 
 def kpi_report(snapshot: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

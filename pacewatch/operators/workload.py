@@ -75,7 +75,7 @@ def long_running_top(
 
 def _one_decimal(x: Column) -> Column:
     """Text of ``x`` to one decimal, rounding the exact binary value half to even."""
-    return F.bround(x, 1).cast("decimal(38,1)").cast("string")
+    return F.translate(F.format_number(x, 1), ",", "")
 
 
 def long_query_digest(

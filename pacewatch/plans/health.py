@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewatch.operators import alerts as al
 from pacewatch.operators import health as he
 from pacewatch.operators import sales
-from pacewatch.session import fresh_path, instant_bounds, instants, on_whole_minutes
+from pacewatch.session import fresh_path, if_exists, instant_bounds, instants, on_whole_minutes
 from pacewatch.settings import DEFAULT, Settings
 from pacewatch.sources import api
 from pacewatch.sources.tables import Warehouse
@@ -26,21 +26,25 @@ def run_alert_payload(spark: SparkSession, root: str, title: str | None = None,
 
 
 def alert_outbox(spark: SparkSession, root: str, outbox_path: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """Flag, deduplicate and render the health observations, append the messages to the
-    outbox, replay the same run, and return the outbox (each message once)."""
+    """Flag, deduplicate and render the health observations, append the messages that are not
+    yet in the outbox, and return the outbox."""
     path = outbox_path or fresh_path(spark, "alert_outbox")
-    for _ in range(2):
-        al.append_to_outbox(spark, run_alert_payload(spark, root, settings=settings), path)
+    al.append_to_outbox(spark, run_alert_payload(spark, root, settings=settings), path)
     return spark.read.parquet(path).select("scope", "ts", "text", "blocks")
 
 
 def incident_history(spark: SparkSession, root: str, history_path: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Accept error candidates of the health observations with the cooldown and append
-    them to the error history; returns the history."""
+    them to the error history; returns the history.
+
+    Candidates up to a cooldown after the last stored event of their key were decided by an
+    earlier run, so a second run over the same observations appends nothing."""
     path = history_path or fresh_path(spark, "incident_history")
-    accepted = he.incident_history(Warehouse(spark, root).health_ticks, settings)
+    schema = "scope string, error_type string, ts timestamp, value bigint"
+    stored = if_exists(lambda: spark.read.schema(schema).parquet(path))
+    accepted = he.incident_history(Warehouse(spark, root).health_ticks, settings, stored)
     accepted.write.mode("append").parquet(path)
-    return spark.read.schema("scope string, error_type string, ts timestamp, value bigint").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_incident_history(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -11,7 +11,7 @@ from pacewatch.operators import cooldown as cd
 from pacewatch.operators import freshness as fr
 from pacewatch.operators import history as hi
 from pacewatch.operators import workload as wl
-from pacewatch.session import fresh_path, hourly_instants, instant_bounds, instants
+from pacewatch.session import fresh_path, instant_bounds, instants
 from pacewatch.settings import DEFAULT, DEFAULT_AS_OF, Settings
 from pacewatch.sources.tables import Warehouse
 
@@ -39,16 +39,12 @@ def run_long_query_digest(spark: SparkSession, root: str, threshold_min: int = 1
 
 
 def run_last_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    loads = Warehouse(spark, root).load_log
     bounds = instant_bounds(as_of)
-    if bounds is not None:
-        # Loads after the latest instant can never count; the literal bound reaches the scan.
-        loads = loads.filter(F.col("etl_load_date").isNull() | (F.col("etl_load_date") <= F.lit(bounds[1])))
-    return fr.last_refresh(loads, instants(spark, as_of))
+    return fr.last_refresh(Warehouse(spark, root).load_log, instants(spark, as_of), bounds and bounds[1])
 
 
-def run_freshness_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    status = fr.freshness_status(run_last_refresh(spark, root, as_of))
+def run_freshness_status(spark: SparkSession, root: str, as_of=None, max_age_min: int | None = None) -> DataFrame:
+    status = fr.freshness_status(run_last_refresh(spark, root, as_of), max_age_min=max_age_min)
     return status.select(
         "as_of", "dataset", "last_refresh", "status", "is_anomaly", "age_minutes", "message"
     )
@@ -58,16 +54,14 @@ def run_freshness_summary(spark: SparkSession, root: str, as_of=None) -> DataFra
     return fr.freshness_summary(run_freshness_status(spark, root, as_of))
 
 
-HISTORY_START = dt.datetime(2024, 1, 1, 0, 0)
-HISTORY_END = dt.datetime(2024, 3, 31, 23, 0)
-
-
-def run_freshness_history(
-    spark: SparkSession, root: str, start: dt.datetime = HISTORY_START, end: dt.datetime = HISTORY_END
-) -> DataFrame:
-    """Freshness status of every dataset at every whole UTC hour from ``start`` to ``end``,
-    in one job: the history behind a chart of refresh delays."""
-    return run_freshness_status(spark, root, hourly_instants(spark, start, end))
+def run_freshness_history(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness status of every dataset at every whole UTC hour from the log's first load to
+    its last, in one job: the history behind a chart of refresh delays."""
+    span = Warehouse(spark, root).load_log.agg(
+        F.date_trunc("hour", F.min("etl_load_date")).alias("first"), F.max("etl_load_date").alias("last")
+    )
+    hours = F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))
+    return run_freshness_status(spark, root, span.where("first IS NOT NULL").select(F.explode(hours).alias("as_of")))
 
 
 # --- error and sign-in history --------------------------------------------
@@ -84,8 +78,9 @@ def error_counts_csv(
     """Export the per-type counts as CSV with a header, and return the file read back."""
     path = out_path or fresh_path(spark, "error_counts_csv")
     counts = run_error_counts(spark, root, as_of, days)
-    counts.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema("error_type string, count bigint").option("header", True).csv(path)
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    counts.coalesce(1).write.mode("overwrite").options(**exact).csv(path)
+    return spark.read.schema("error_type string, count bigint").options(**exact).csv(path)
 
 
 def run_daily_trend(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 7) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,16 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def if_exists(read) -> DataFrame | None:
+    """What ``read()`` gives, or None when its path does not exist.  Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 AS_OF_SCHEMA = T.StructType([T.StructField("as_of", T.TimestampType(), False)])
 
 
@@ -92,7 +103,7 @@ def on_whole_minutes(values=None) -> bool:
 
 
 def instant_bounds(values=None):
-    """(earliest, latest) of instants given as Python values; None for a frame."""
+    """(earliest, latest) of instants given as Python values, in UTC; None for a frame."""
     from pacewatch.settings import DEFAULT_AS_OF
 
     if isinstance(values, DataFrame):
@@ -101,6 +112,7 @@ def instant_bounds(values=None):
         values = [DEFAULT_AS_OF]
     if isinstance(values, dt.datetime):
         values = [values]
+    values = [v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc) for v in values]
     return min(values), max(values)
 
 

@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ISO-8601 instants with a 'Z' or a numeric offset, with or without fractions.
-_ISO_PATTERNS = (
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XX",
-    "yyyy-MM-dd'T'HH:mm[:ss]XXX",
-)
+# An ISO-8601 instant: minutes, seconds, up to six digits of a fraction (more are cut), and a
+# 'Z' or an offset of hours with or without minutes.
+_ISO = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d)?(?:[.,](\d{1,6})\d*)?(?:(Z)|([+-]\d\d):?(\d\d)?)$"
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 instant with its offset, or NULL when the text does not parse."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in _ISO_PATTERNS])
+    part = lambda k: F.regexp_extract(text, _ISO, k)
+    seconds = F.when(part(2) == "", ":00").otherwise(part(2))
+    offset = F.when(part(5) == "", "+00:00").otherwise(F.concat(part(5), F.lit(":"), F.rpad(part(6), 2, "0")))
+    whole = F.concat(part(1), seconds, F.lit("."), F.rpad(part(3), 6, "0"), offset)
+    return F.when(F.regexp_like(text, F.lit(_ISO)), F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
 
 
 def _get(v: Column, path: str, type_: str = "string") -> Column:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from pacewatch.session import if_exists
 
 ENTRY_DDL = (
     "id string, schema string, table string, ts_col string, name string, notes string, created_at string"
@@ -41,8 +42,5 @@ def write_registry(registry: DataFrame, path: str) -> None:
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The registry entries of the document at ``path``; none when there is no document."""
-    try:
-        doc = spark.read.schema(DOCUMENT_DDL).option("multiLine", True).json(path)
-        return doc.select(F.inline("monitors"))
-    except AnalysisException:
-        return spark.createDataFrame([], ENTRY_DDL)
+    doc = if_exists(lambda: spark.read.schema(DOCUMENT_DDL).option("multiLine", True).json(path))
+    return spark.createDataFrame([], ENTRY_DDL) if doc is None else doc.select(F.inline("monitors"))

@@ -2,13 +2,10 @@ import os
 import tempfile
 
 import pytest
+from compare import data_dir
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="pacewatch-tests-")

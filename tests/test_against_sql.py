@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from compare import data_dir
 from pacewatch.operators import health_sql, integrations_sql, monitoring_sql, operations_sql, sales_sql
 from pacewatch.plans import health, integrations, monitoring, operations, sales
 from pacewatch.sources import api_sql

@@ -1,6 +1,6 @@
 """Plan shape: filters reach the scan, columns are pruned, and Python runs only where needed."""
 
-from conftest import data_dir
+from compare import data_dir
 from pacewatch.plans import health, operations, sales
 
 
