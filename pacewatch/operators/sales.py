@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 from collections import deque
 from functools import reduce
 
@@ -64,22 +65,28 @@ def payment_weight(settings: Settings = DEFAULT) -> Column:
     expr = None
     for method, w in settings.payment_weights:
         cond = F.col("payment_method") == method
-        val = F.lit(w).cast("decimal(3,2)")
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr.otherwise(F.lit("1").cast("decimal(3,2)"))
+        expr = F.when(cond, F.lit(Decimal(w))) if expr is None else expr.when(cond, F.lit(Decimal(w)))
+    return F.lit(Decimal(1)) if expr is None else expr.otherwise(F.lit(Decimal(1)))
+
+
+#: Days before an instant that a measure of its business date can reach: the midnight grace and
+#: the zone offset may put that date one day back.
+DAY_BACK = 2
+#: The same for a measure that starts with the month.
+MONTH_BACK = 33
+
 
+def pacing_back(settings: Settings = DEFAULT) -> int:
+    """Days before an instant that its oldest pacing day can reach."""
+    return 7 * settings.pacing_weeks + DAY_BACK
 
-def lines_for_instants(items: DataFrame, first: dt.datetime, last: dt.datetime, settings: Settings = DEFAULT) -> DataFrame:
-    """Only the lines any measure of instants between ``first`` and ``last`` can use.
 
-    A measure reads lines up to its instant and back to the earlier of its month start
-    (or cut-over) and its oldest pacing day, so nothing before ``first`` minus that
-    look-back (plus two days for the midnight grace and the zone offset) can count.
+def lines_for_instants(items: DataFrame, first: dt.datetime, last: dt.datetime, days: int) -> DataFrame:
+    """Only the lines that instants between ``first`` and ``last`` can use, ``days`` days back.
+
     The bounds are literals, so the scan skips row groups and date partitions outside.
     """
-    look_back = dt.timedelta(days=7 * settings.pacing_weeks + 2)
-    month_back = dt.timedelta(days=33)
-    lo = _utc(first) - max(look_back, month_back)
+    lo = _utc(first) - dt.timedelta(days=days)
     lo = lo.replace(hour=0, minute=0, second=0, microsecond=0)
     return items.filter(
         (F.col("created_at") >= F.lit(lo)) & (F.col("created_at") <= F.lit(_utc(last)))
@@ -114,34 +121,46 @@ def weighted_amounts(items: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
 _SUMS = ["wg", "wcm1", "wcm2", "g", "cm1", "cm2", "s_g", "s_gn", "v_n"]
 
-# Money is summed as exact integers: amounts in 1/10,000 units and weights in percent,
-# so weighted sums are in 1/1,000,000 units.  Long additions stay in generated code,
-# where wide decimals would fall back to arbitrary-precision arithmetic per row.
+# Money is summed as exact integers: amounts in 1/10,000 units, and weights in units of their
+# last decimal.  Long additions stay in generated code, where wide decimals would fall back to
+# arbitrary-precision arithmetic per row.
 AMOUNT_SCALE = 10_000
-WEIGHT_SCALE = 100
-WEIGHTED_SCALE = AMOUNT_SCALE * WEIGHT_SCALE
+
+
+def weight_scale(settings: Settings = DEFAULT) -> int:
+    """Units in a weight of 1: a power of ten that makes every payment weight a whole number."""
+    return 10 ** max([2, *(-Decimal(w).as_tuple().exponent for _, w in settings.payment_weights)])
+
+
+def weighted_scale(settings: Settings = DEFAULT) -> int:
+    """Units of weighted sums in one unit of currency."""
+    return AMOUNT_SCALE * weight_scale(settings)
 
 
 def amount_units(col: str) -> Column:
-    """A DECIMAL(18,4) amount as an exact count of 1/10,000 units (|amount| < 9e11)."""
-    return F.rint(F.col(col).cast("double") * AMOUNT_SCALE).cast("long")
+    """A DECIMAL(18,4) amount as an exact count of 1/10,000 units."""
+    # A double holds amounts below 9e11 exactly enough; only larger ones need slow decimals.
+    quick = F.rint(F.col(col).cast("double") * AMOUNT_SCALE).cast("long")
+    exact = (F.col(col) * F.lit(Decimal(AMOUNT_SCALE))).cast("long")
+    return F.when(F.abs(F.col(col)) < Decimal(800_000_000_000), quick).otherwise(exact)
 
 
-def weight_percent(settings: Settings = DEFAULT) -> Column:
-    """The payment weight in percent, as an integer."""
+def weight_units(settings: Settings = DEFAULT) -> Column:
+    """The payment weight as a whole number of units."""
+    scale = weight_scale(settings)
     expr = None
     for method, w in settings.payment_weights:
         cond = F.col("payment_method") == method
-        val = F.lit(int(round(float(w) * WEIGHT_SCALE)))
+        val = F.lit(int(Decimal(w) * scale))
         expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr.otherwise(F.lit(WEIGHT_SCALE)).cast("long")
+    return (F.lit(scale) if expr is None else expr.otherwise(F.lit(scale))).cast("long")
 
 
 def _line_measures(items: DataFrame, settings: Settings, by=()) -> DataFrame:
     valid = is_valid_sale(settings)
     solid = F.col("is_solid") == 1
     wine = solid & (F.col("is_wine") == 1)
-    w = weight_percent(settings)
+    w = weight_units(settings)
     g = amount_units("price_to_pay") + amount_units("item_shipping_amount")
     cm1 = amount_units("cm1_realized")
     cm2 = amount_units("cm2_realized")
@@ -206,12 +225,9 @@ def seller_cube(items: DataFrame, products: DataFrame, settings: Settings = DEFA
 def _partial_lines(items: DataFrame, periods: DataFrame, settings: Settings, by=()) -> DataFrame:
     """Lines inside the minute of an instant that is not a whole minute, tagged by instant.
 
-    The instants frame is tiny (one row per requested instant), so it is broadcast; when
-    every instant is a whole minute it is empty and adaptive execution drops the branch.
+    When every instant is a whole minute, adaptive execution drops the branch.
     """
-    probes = F.broadcast(
-        periods.filter("partial").select("as_of", "cut_minute", "business_date", "hour_start")
-    )
+    probes = periods.filter("partial").select("as_of", "cut_minute", "business_date", "hour_start")
     lines = _line_measures(items, settings, by)
     return lines.join(
         probes,
@@ -257,8 +273,11 @@ class SalesInputs:
     reuses an earlier job's cache, and only the last few jobs' cubes stay cached.
     """
 
-    def __init__(self, items: DataFrame, periods: DataFrame, settings: Settings, whole_minutes: bool, by=()):
-        self.items = items
+    def __init__(self, items: DataFrame, periods: DataFrame, settings: Settings, whole_minutes: bool, by=(), recent=None):
+        self.items = items if recent is None else recent
+        if whole_minutes:
+            wrong = F.raise_error(F.lit("whole_minutes is set, but an instant lies inside a minute"))
+            periods = periods.filter(F.when(F.col("partial"), wrong.cast("boolean")).otherwise(F.lit(True)))
         self.periods = periods
         self.settings = settings
         self.by = tuple(by)
@@ -268,21 +287,19 @@ class SalesInputs:
         _cached_cubes.append(self.cube)
         while len(_cached_cubes) > _KEEP_CACHED:
             _cached_cubes.popleft().unpersist()
-        self.partial = None if whole_minutes else _partial_lines(items, periods, settings, by)
+        self.partial = None if whole_minutes else _partial_lines(self.items, periods, settings, by)
 
 
 def _today_raw(src: SalesInputs) -> DataFrame:
     """Per instant (and ``by`` value): valid-line sums of the business date up to the
     instant (``c_*``) and up to the hour mark (``h_wg``), plus the last order time.
 
-    The instants (a small, bounded frame) are joined to the minute cube on the business
+    The instants are joined to the minute cube on the business
     date and the cube rows after the cut-off are filtered out, so the work is bounded by
     instants x 2,880 minute slots whatever the volume of lines.
     """
     by, partial = src.by, src.partial
-    probes = F.broadcast(
-        src.periods.select("as_of", F.col("business_date").alias("day"), "cut_minute", "hour_start")
-    )
+    probes = src.periods.select("as_of", F.col("business_date").alias("day"), "cut_minute", "hour_start")
     upto = src.cube.join(probes, "day").filter(F.col("cb") <= F.col("cut_minute"))
     full = upto.groupBy("as_of", *by).agg(
         *[F.sum(c).alias(f"c_{c}") for c in _TODAY_SUMS],
@@ -310,14 +327,15 @@ def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
-def _today_columns(raw: DataFrame, by=()) -> DataFrame:
+def _today_columns(raw: DataFrame, settings: Settings, by=()) -> DataFrame:
+    scale = weighted_scale(settings)
     return raw.select(
         "as_of",
         *by,
-        money_or_zero(F.col("c_wg"), WEIGHTED_SCALE).alias("today_revenue"),
+        money_or_zero(F.col("c_wg"), scale).alias("today_revenue"),
         ratio_or_zero(F.col("c_wcm1"), F.col("c_wg")).alias("cm1"),
         ratio_or_zero(F.col("c_wcm2"), F.col("c_wg")).alias("cm2"),
-        money_or_zero(F.col("c_wg") - F.coalesce(F.col("h_wg"), F.lit(0)), WEIGHTED_SCALE).alias("last_hour_revenue"),
+        money_or_zero(F.col("c_wg") - F.coalesce(F.col("h_wg"), F.lit(0)), scale).alias("last_hour_revenue"),
         "last_order_at",
     )
 
@@ -331,7 +349,7 @@ def today_kpis(
     ``whole_minutes`` declares that no instant lies inside a minute, which saves a pass.
     """
     src = SalesInputs(items, reporting_periods(as_of, settings), settings, whole_minutes)
-    return _today_columns(as_of.join(_today_raw(src), "as_of", "left"))
+    return _today_columns(as_of.join(_today_raw(src), "as_of", "left"), settings)
 
 
 def today_kpis_by_platform(
@@ -339,7 +357,7 @@ def today_kpis_by_platform(
 ) -> DataFrame:
     """The daily sales measures split by platform, as stored; platforms with no line are absent."""
     src = SalesInputs(items, reporting_periods(as_of, settings), settings, whole_minutes, by=("platform",))
-    return _today_columns(_today_raw(src).filter("c_v_n > 0"), by=("platform",))
+    return _today_columns(_today_raw(src).filter("c_v_n > 0"), settings, by=("platform",))
 
 
 # ---------------------------------------------------------------------------
@@ -594,6 +612,15 @@ def with_order_gap(df: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def order_gap(
+    items: DataFrame, as_of: DataFrame, settings: Settings = DEFAULT, whole_minutes: bool = False
+) -> DataFrame:
+    """Minutes since the business date's last valid order, and whether ordering looks stale."""
+    last = today_kpis(items, as_of, settings, whole_minutes).select("as_of", "last_order_at")
+    clock = reporting_periods(as_of, settings).select("as_of", "now_utc")
+    return with_order_gap(clock.join(last, "as_of"), settings).select("as_of", "minutes_since_order", "order_state")
+
+
 SNAPSHOT_COLUMNS = [
     "as_of", "business_date", "today_revenue", "cm1", "cm2", "last_hour_revenue", "last_order_at",
     "month_revenue", "month_cm1", "month_cm2", "top_seller", "bottles", "expected_share",
@@ -610,16 +637,19 @@ def kpi_snapshot(
     as_of: DataFrame,
     settings: Settings = DEFAULT,
     whole_minutes: bool = False,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """The sales pacing record of each instant, as one lazy plan with no intermediate collect.
 
+    ``recent`` may hold just the lines of the instants' business dates; the top seller and the
+    lines inside an instant's own minute are then read from there.
     The day's last order time feeds the top seller and the pacing share inside the plan;
     every part is keyed by ``as_of`` and joined once at the end.
     """
     periods = reporting_periods(as_of, settings)
-    src = SalesInputs(items, periods, settings, whole_minutes)
+    src = SalesInputs(items, periods, settings, whole_minutes, recent=recent)
     raw = _today_raw(src)
-    today = _today_columns(periods.select("as_of").join(raw, "as_of", "left"))
+    today = _today_columns(periods.select("as_of").join(raw, "as_of", "left"), settings)
     last = today.select("as_of", "last_order_at")
     parts = [
         periods.select("as_of", "business_date", "now_utc"),

@@ -70,7 +70,7 @@ def run_health_overview(
     items = wh.order_items
     bounds = instant_bounds(as_of)
     if bounds is not None:
-        items = sales.lines_for_instants(items, *bounds, settings)
+        items = sales.lines_for_instants(items, *bounds, sales.DAY_BACK)
     today = sales.today_kpis(items, points, settings, on_whole_minutes(as_of)).select(
         "as_of", "today_revenue"
     )

@@ -20,39 +20,39 @@ def run_weighted_amounts(spark: SparkSession, root: str, settings: Settings = DE
     return sales.weighted_amounts(Warehouse(spark, root).order_items, settings)
 
 
-def _items(spark: SparkSession, root: str, as_of, settings: Settings) -> DataFrame:
-    """The fact table, restricted to the time range the requested instants can use."""
+def _items(spark: SparkSession, root: str, as_of, days: int) -> DataFrame:
+    """The fact table, from ``days`` days before the first requested instant to the last."""
     items = Warehouse(spark, root).order_items
     bounds = instant_bounds(as_of)
-    return items if bounds is None else sales.lines_for_instants(items, *bounds, settings)
+    return items if bounds is None else sales.lines_for_instants(items, *bounds, days)
 
 
 def run_today_kpis(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.today_kpis(
-        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, sales.DAY_BACK), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_today_kpis_by_platform(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.today_kpis_by_platform(
-        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, sales.DAY_BACK), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_month_to_date(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.month_to_date(
-        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, sales.MONTH_BACK), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_intraday_share(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     return sales.intraday_share(
-        _items(spark, root, as_of, settings), instants(spark, as_of), settings, on_whole_minutes(as_of)
+        _items(spark, root, as_of, sales.pacing_back(settings)), instants(spark, as_of), settings, on_whole_minutes(as_of)
     )
 
 
 def run_top_seller(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    items = _items(spark, root, as_of, settings)
+    items = _items(spark, root, as_of, sales.DAY_BACK)
     products = Warehouse(spark, root).products
     return sales.top_seller(items, products, instants(spark, as_of), settings, on_whole_minutes(as_of))
 
@@ -67,9 +67,10 @@ def run_month_plan(spark: SparkSession, root: str, as_of=None, settings: Setting
 
 def run_kpi_snapshot(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     wh = Warehouse(spark, root)
-    items = _items(spark, root, as_of, settings)
+    items = _items(spark, root, as_of, max(sales.MONTH_BACK, sales.pacing_back(settings)))
     return sales.kpi_snapshot(
-        items, wh.products, wh.revenue_plan, instants(spark, as_of), settings, on_whole_minutes(as_of)
+        items, wh.products, wh.revenue_plan, instants(spark, as_of), settings, on_whole_minutes(as_of),
+        recent=_items(spark, root, as_of, sales.DAY_BACK),
     )
 
 
@@ -86,9 +87,8 @@ def run_progress_bands(spark: SparkSession, root: str, as_of=None, settings: Set
 
 
 def run_order_gap(spark: SparkSession, root: str, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    return run_kpi_snapshot(spark, root, as_of, settings).select(
-        "as_of", "minutes_since_order", "order_state"
-    )
+    items = _items(spark, root, as_of, sales.DAY_BACK)
+    return sales.order_gap(items, instants(spark, as_of), settings, on_whole_minutes(as_of))
 
 
 HISTORY_START = dt.datetime(2024, 1, 1, 0, 0)
@@ -110,7 +110,9 @@ def kpi_history(
     written table is returned, so readers never recompute the backfill.
     """
     wh = Warehouse(spark, root)
-    items = sales.lines_for_instants(wh.order_items, start, end, settings)
+    items = sales.lines_for_instants(
+        wh.order_items, start, end, max(sales.MONTH_BACK, sales.pacing_back(settings))
+    )
     snap = sales.kpi_snapshot(
         items, wh.products, wh.revenue_plan, hourly_instants(spark, start, end), settings,
         whole_minutes=True,

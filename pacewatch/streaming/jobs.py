@@ -25,13 +25,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from pacewatch import schemas
 from pacewatch.operators import alerts as al
 from pacewatch.operators import history as hi
 from pacewatch.operators import sales
-from pacewatch.session import ship_package
+from pacewatch.session import if_exists, ship_package
 from pacewatch.settings import DEFAULT, Settings
 
 
@@ -57,10 +56,8 @@ def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
+    found = if_exists(lambda: spark.read.schema(ddl).parquet(path))
+    return spark.createDataFrame([], ddl) if found is None else found
 
 
 # ---------------------------------------------------------------------------
@@ -81,7 +78,7 @@ def stream_sales_kpis(
     """
     items = landed(spark, source, schemas.ORDER_ITEMS, files_per_batch)
     valid = sales.valid_sales(items, settings)
-    w = sales.weight_percent(settings)
+    w = sales.weight_units(settings)
     g = sales.amount_units("price_to_pay") + sales.amount_units("item_shipping_amount")
     per_line = valid.select(
         "created_at",
@@ -100,7 +97,7 @@ def stream_sales_kpis(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(
-            sales.money_or_zero(F.col("wg"), sales.WEIGHTED_SCALE).alias("revenue"),
+            sales.money_or_zero(F.col("wg"), sales.weighted_scale(settings)).alias("revenue"),
             sales.ratio_or_zero(F.col("wcm1"), F.col("wg")).alias("cm1"),
             sales.ratio_or_zero(F.col("wcm2"), F.col("wg")).alias("cm2"),
             "last_order_at",
@@ -147,26 +144,27 @@ def stream_freshness(spark: SparkSession, source: str, checkpoint: str, table: s
     """Keep each dataset's latest load (to the minute) and load count current.
 
     No instant bound is applied here; freshness status is judged when the table is read,
-    so a dataset that stops loading still turns stale.
+    so a dataset that stops loading still turns stale.  Every micro-batch adds the new totals
+    of its datasets; both only grow, so the greatest are the current ones.
     """
     loads = landed(spark, source, schemas.LOAD_LOG, files_per_batch)
     latest = loads.groupBy("dataset").agg(
         F.max("etl_load_date").alias("last_load"), F.count(F.lit(1)).alias("loads")
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            F.date_trunc("minute", "last_load").alias("last_refresh"),
-            F.col("loads").cast("bigint").alias("loads"),
-            "dataset",
-        )
-        _overwrite_partitions(out, table, "dataset")
-
-    run_available(latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    totals = latest.select(
+        F.date_trunc("minute", "last_load").alias("last_refresh"), F.col("loads").cast("bigint").alias("loads"), "dataset"
+    )
+    run_available(
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(_append_once(table))
+    )
 
 
 def read_freshness(spark: SparkSession, table: str) -> DataFrame:
-    return _read_or_empty(spark, table, FRESHNESS_DDL).select("dataset", "last_refresh", "loads")
+    return _read_or_empty(spark, table, FRESHNESS_DDL).groupBy("dataset").agg(
+        F.max("last_refresh").alias("last_refresh"), F.max("loads").alias("loads")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -193,12 +191,17 @@ def _records(rows: pd.DataFrame) -> list:
             for rec in rows.itertuples(index=False)]
 
 
-def _buffered(step, order_cols, in_ddl: str, out_ddl: str):
+SECOND_US = 1_000_000
+
+
+def _buffered(step, order_cols, in_ddl: str, out_ddl: str, first_of=None):
     """Wrap ``step(rows, carried) -> (accepted_mask, carried)`` into a state function.
 
-    The state holds the carried value and the rows not yet released, as JSON.  Rows
-    whose event time (``_tu``, microseconds) is before the watermark are released in
-    ``order_cols`` order; the rest wait, with an event-time timeout at the earliest.
+    The state holds the carried value and the rows not yet released, as JSON.  Rows of whole
+    seconds (``_tu``, microseconds) before the watermark are released in ``order_cols`` order,
+    so rows of one second are judged together; the rest wait, with an event-time timeout at
+    the end of the earliest second.  With ``first_of``, only the first row of each value of
+    that column can count and the others are dropped, which bounds the state of a hot key.
     """
     in_cols = [n for n, _ in _columns(in_ddl)]
     out_cols = [n for n, _ in _columns(out_ddl)]
@@ -215,7 +218,9 @@ def _buffered(step, order_cols, in_ddl: str, out_ddl: str):
         if not frames:
             return
         rows = _typed(frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True), in_ddl)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if first_of:
+            rows = rows.sort_values(order_cols, na_position="first", kind="mergesort").drop_duplicates(first_of)
+        watermark_us = state.getCurrentWatermarkMs() // 1000 * SECOND_US
         early = (rows["_tu"] < watermark_us).fillna(False).to_numpy(dtype=bool)
         ready, pending = rows[early], rows[~early]
         if not ready.empty:
@@ -227,7 +232,7 @@ def _buffered(step, order_cols, in_ddl: str, out_ddl: str):
         buffer_json = json.dumps(_records(pending)) if not pending.empty else ""
         state.update((json.dumps(carried), buffer_json))
         if not pending.empty:
-            state.setTimeoutTimestamp(int(pending["_tu"].min()) // 1000 + 1)
+            state.setTimeoutTimestamp((int(pending["_tu"].min()) // SECOND_US + 1) * 1000)
 
     return fn
 
@@ -273,7 +278,8 @@ def stream_error_cooldown(
         "_tsec", F.unix_micros(F.date_trunc("second", "ts"))
     )
     fn = _buffered(
-        _cooldown_step(settings.error_cooldown_min * 60_000_000), ["_tsec", "id"], _COOLDOWN_IN, _COOLDOWN_OUT
+        _cooldown_step(settings.error_cooldown_min * 60_000_000), ["_tsec", "id"], _COOLDOWN_IN, _COOLDOWN_OUT,
+        first_of="_tsec",
     )
     accepted = (
         keyed.withWatermark("ts", late)
@@ -322,13 +328,14 @@ def _alert_step(rows: pd.DataFrame, prev):
 
 
 def stream_alert_dedup(
-    spark: SparkSession, source: str, checkpoint: str, outbox: str, late: str = "3 hours",
+    spark: SparkSession, source: str, checkpoint: str, table: str, outbox: str, late: str = "3 hours",
     settings: Settings = DEFAULT, files_per_batch: int | None = 1,
 ):
-    """Alert suppression on a stream of health observations, appended to the outbox.
+    """Alert suppression on a stream of health observations, feeding the outbox.
 
-    Observations may arrive up to ``late`` after their time; each scope's alertable
-    observations are judged in time order once the watermark passes them.
+    Observations may arrive up to ``late`` after their time; the alertable ones of a scope and
+    15-minute bucket are judged in time order once the watermark passes them.  Alerts go to
+    ``table``, and their messages to ``outbox``, from which they are delivered.
     """
     ticks = landed(spark, source, schemas.HEALTH_TICKS, files_per_batch)
     cand = al.alert_candidates(ticks, settings).select(
@@ -340,7 +347,7 @@ def stream_alert_dedup(
     fn = _buffered(_alert_step, order, _ALERT_IN, _ALERT_OUT)
     alerts = (
         cand.withWatermark("ts", late)
-        .groupBy("scope")
+        .groupBy("scope", "_bucket")
         .applyInPandasWithState(fn, _ALERT_OUT, "carried string, buffer string", "append",
                                 GroupStateTimeout.EventTimeTimeout)
         .select(
@@ -349,11 +356,17 @@ def stream_alert_dedup(
             "threshold_min", F.timestamp_micros("_refresh").alias("last_refresh"),
         )
     )
+    store = _append_once(table)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        written = batch.sparkSession.read.schema(ALERT_DDL).parquet(f"{table}/batch={batch_id}")
+        al.append_to_outbox(batch.sparkSession, al.alert_payload(written, settings), outbox)
+
     run_available(
-        alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(_append_once(outbox))
+        alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(deliver)
     )
 
 
-def read_alerts(spark: SparkSession, outbox: str) -> DataFrame:
-    return _read_or_empty(spark, outbox, ALERT_DDL).select(*al.ALERT_COLUMNS)
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    return _read_or_empty(spark, table, ALERT_DDL).select(*al.ALERT_COLUMNS)

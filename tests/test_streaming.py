@@ -62,7 +62,7 @@ def test_stream_alerts_equal_batch(spark):
     chunks.append([("~end~", ts("2100-01-01 00:00:00"), 10, 1, None, 0, None)])  # made-up marker row
     for i, chunk in enumerate(chunks):
         _land(spark.createDataFrame(chunk, schemas.HEALTH_TICKS), landing, i)
-        jobs.stream_alert_dedup(spark, landing, checkpoint, outbox, files_per_batch=None)
+        jobs.stream_alert_dedup(spark, landing, checkpoint, outbox, f"{outbox}-messages", files_per_batch=None)
     streamed = sorted((r.scope, r.ts) for r in jobs.read_alerts(spark, outbox).collect())
     batch = alerts.alert_dedup(spark.createDataFrame(ticks, schemas.HEALTH_TICKS))
     assert streamed == sorted((r.scope, r.ts) for r in batch.collect())
