@@ -12,10 +12,11 @@ UNITS = (
     "mm|cm|km|m|inch|inches|feet|ft|yards|miles|mg|kg|g|pounds|lbs|ounces|oz|tons|ml|l|liters|litres|gallons|"
     "seconds|minutes|hours|days|weeks|months|years|percent|dollars|cents|euros|degrees|kmh|mph|watts|volts"
 )
-#: A capitalised word inside a sentence, a number with its unit, a number.
+#: A capitalised word inside a sentence, a unit after a number, a mark inside a number, a number.
 NAME = "\\p{Lu}(?<=[\\p{Ll},;] .)\\p{Ll}+"
-MEASURE = f"([0-9][0-9.,]*) ?({UNITS})\\b"
-NUMBER = "[0-9](?:[0-9.,]*[0-9])?"
+MEASURE = f"([0-9]) ?({UNITS})\\b"
+MARK = "[.,](?<=[0-9].)(?=[0-9])"
+NUMBER = "\\b[0-9]+\\b"
 #: Stand for them in a template; letters that no lower-cased word starts with.
 SLOTS = {"name": "N", "unit": "U", "number": "0"}
 
@@ -26,14 +27,14 @@ def _words(text: Column) -> Column:
 
 def template() -> Column:
     """The words of ``text`` in lower case, with names, units and numbers as placeholders."""
-    text = F.regexp_replace(F.regexp_replace("text", NAME, "\u0001"), MEASURE, "0 \u0002")
-    text = F.translate(F.lower(F.regexp_replace(text, NUMBER, "0")), "\u0001\u0002", "NU")
-    return _words(text)
+    text = F.regexp_replace(F.regexp_replace("text", NAME, "\u0001"), MARK, "")
+    text = F.lower(F.regexp_replace(F.regexp_replace(text, MEASURE, "$1 \u0002"), NUMBER, "0"))
+    return _words(F.translate(text, "\u0001\u0002", "NU"))
 
 
 def originals() -> Column:
     """The words of ``text`` one for one with its template, but with the slots' own words."""
-    text = F.regexp_replace(F.regexp_replace("text", MEASURE, "$1 $2"), "(?<=[0-9])[.,](?=[0-9])", "")
+    text = F.regexp_replace(F.regexp_replace("text", MARK, ""), MEASURE, "$1 $2")
     return _words(F.lower(text))
 
 
