@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewatch.llm.components import components
+from pacewatch.llm.prefilter import with_likely_partner
 from pacewatch.llm.shingles import MIX, Signer, shingle_set
 from pacewatch.llm.storage import stored
 from pacewatch.session import ship_package
@@ -126,7 +127,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "leader", "doc_id", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select("leader", "doc_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     links = (
-        texts.join(members, "doc_id").repartition("leader", "low", "high")
+        with_likely_partner(texts, members, "doc_id").join(members, "doc_id").repartition("leader", "low", "high")
         .sortWithinPartitions("leader", "low", "high")
         .mapInArrow(partial(_linked, width=width, percent=percent), "a long, b long")
     )

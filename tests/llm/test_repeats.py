@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 from frames import documents, words
-from pacewatch.llm import components, decontamination, near_duplicates, repeated_lines
+from pacewatch.llm import components, decontamination, near_duplicates, prefilter, repeated_lines
 from pacewatch.llm.shingles import shingle_set
 
 
@@ -129,3 +129,11 @@ def test_slots_must_be_filled_consistently(spark):
     items = spark.createDataFrame([(1, "if 7 is added to 7 and then 7 again what will be the sum")], "item_id long, text string")
     docs = documents(spark, ["if 4 is added to 4 and then 4 again what will be the sum", "if 4 is added to 5 and then 6 again what will be the sum"])
     assert [row.doc_id for row in decontamination.contaminated(docs, items).collect()] == [0]
+
+
+def test_prefilter_keeps_every_partner(spark):
+    rows = spark.range(200_000).withColumnRenamed("id", "doc_id")
+    partners = rows.where("doc_id % 97 = 5")
+    kept = prefilter.with_likely_partner(rows, partners, "doc_id")
+    assert kept.join(partners, "doc_id").count() == partners.count()
+    assert kept.count() < 1.05 * partners.count()
