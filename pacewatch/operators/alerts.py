@@ -16,7 +16,6 @@ from pacewatch.functions.time import floor_minutes_between, local_format, minute
 from pacewatch.session import if_exists
 from pacewatch.settings import DEFAULT, Settings
 
-DIGEST = ["query_count", "refresh_age_min", "open_tickets_count"]
 TIE_ORDER = ["running_over", "last_refresh", "open_tickets"]
 
 
@@ -72,12 +71,11 @@ ALERT_COLUMNS = [
 ]
 
 
-def digest_changed(prefix: str = "_prev_") -> Column:
+def digest_changed(digest, prefix: str = "_prev_") -> Column:
     """True unless every digest field equals the previous one's (NULL equals NULL)."""
-    same = None
-    for c in DIGEST:
-        eq = F.col(c).eqNullSafe(F.col(prefix + c))
-        same = eq if same is None else same & eq
+    same = F.lit(True)
+    for c in digest:
+        same = same & F.col(c).eqNullSafe(F.col(prefix + c))
     return ~same
 
 
@@ -86,9 +84,9 @@ def alert_dedup(ticks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     cand = alert_candidates(ticks, settings)
     w = Window.partitionBy("scope", "bucket_start").orderBy("ts", *TIE_ORDER)
     prev = cand.select(
-        "*", F.row_number().over(w).alias("_n"), *[F.lag(c).over(w).alias("_prev_" + c) for c in DIGEST]
+        "*", F.row_number().over(w).alias("_n"), *[F.lag(c).over(w).alias("_prev_" + c) for c in settings.alert_digest]
     )
-    return prev.filter((F.col("_n") == 1) | digest_changed()).select(*ALERT_COLUMNS)
+    return prev.filter((F.col("_n") == 1) | digest_changed(settings.alert_digest)).select(*ALERT_COLUMNS)
 
 
 def alert_payload(alerts: DataFrame, settings: Settings = DEFAULT, title: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.functions.asof import latest_before
@@ -76,3 +76,47 @@ def freshness_summary(status: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "warning").alias("warning"),
         F.count_if(F.col("status") == "error").alias("error"),
     )
+
+
+def _months(first: Column, last: Column) -> Column:
+    """First days of the UTC months that minutes ``first`` to ``last`` (exclusive) touch."""
+    month = lambda minute: F.trunc(F.to_date(F.timestamp_seconds(minute * 60)), "month")
+    return F.explode(F.sequence(month(first), month(last - 1), F.expr("INTERVAL 1 MONTH")))
+
+
+def _minutes_in(month: str, first: str, last: str) -> Column:
+    """Minutes of a month that lie between ``first`` and ``last``."""
+    start = lambda day: F.floor(F.unix_seconds(F.to_timestamp(day)) / 60)
+    return F.least(last, start(F.add_months(month, 1))) - F.greatest(first, start(F.col(month)))
+
+
+def freshness_sla(load_log: DataFrame, max_age_min: int = 180) -> DataFrame:
+    """Time that each dataset was older than ``max_age_min`` minutes, per UTC month.
+
+    The log's own span of load times is observed.  A dataset is late before its first load and
+    from ``max_age_min`` minutes after a load until the next one; late stretches are cut at
+    month ends.
+    """
+    loads = load_log.select("dataset", F.floor(F.unix_seconds("etl_load_date") / 60).alias("at")).distinct()
+    span = loads.agg(F.struct(F.min("at").alias("first"), F.max("at").alias("last")).alias("span")).select("span").scalar()
+    datasets = loads.select("dataset").distinct().withColumn("span", span).select("dataset", "span.*").filter("first < last")
+    observed = datasets.select("dataset", "first", "last", _months(F.col("first"), F.col("last")).alias("month")).select(
+        "dataset", "month", _minutes_in("month", "first", "last").alias("observed_min")
+    )
+    # The start of the span and every load open a stretch that ends with the next load.
+    opened = datasets.select("dataset", F.lit(None).cast("bigint").alias("at"), "first", "last").unionByName(
+        loads.filter("at IS NOT NULL").join(datasets, "dataset")
+    )
+    following = F.lead("at").over(Window.partitionBy("dataset").orderBy(F.col("at").asc_nulls_first()))
+    late = opened.select(
+        "dataset", F.coalesce(F.col("at") + max_age_min, "first").alias("late"), F.coalesce(following, "last").alias("until")
+    ).filter("late < until")
+    late = late.select("dataset", "late", "until", _months(F.col("late"), F.col("until")).alias("month")).groupBy(
+        "dataset", "month"
+    ).agg(F.sum(_minutes_in("month", "late", "until")).alias("late_min"), F.count(F.lit(1)).alias("late_periods"))
+    late_min = F.coalesce("late_min", F.lit(0)).cast("bigint")
+    return observed.join(late, ["dataset", "month"], "left").select(
+        "dataset", "month", "observed_min", late_min.alias("late_min"),
+        (1 - late_min / F.col("observed_min")).alias("on_time_share"),
+        F.coalesce("late_periods", F.lit(0)).cast("bigint").alias("late_periods"),
+    )

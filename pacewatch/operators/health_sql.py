@@ -159,3 +159,23 @@ SELECT as_of, running_over, last_refresh,
          OR CAST(last_refresh AT TIME ZONE 'UTC' AS DATE) <> DATE '2024-03-20' OR open_tickets > 0 AS any_bad
 FROM rec
 """
+
+_AGELESS_DEDUP = ALERT_DEDUP.replace("OR refresh_age_min IS DISTINCT FROM p_r", "")
+
+MONITORING_BACKFILL = f"""
+WITH health_ticks AS MATERIALIZED ({HEALTH_TICK_REPLAY}),
+events AS (
+  SELECT scope, ts, 'observations' AS what FROM health_ticks
+  UNION ALL SELECT scope, ts, 'unhealthy' FROM (SELECT *, {_FLAGS} FROM health_ticks) WHERE query_bad OR refresh_bad OR tickets_bad
+  UNION ALL SELECT scope, ts, 'alerts' FROM ({ALERT_DEDUP})
+  UNION ALL SELECT scope, ts, 'ageless' FROM ({_AGELESS_DEDUP})
+  UNION ALL SELECT scope, ts, error_type FROM ({INCIDENT_HISTORY})
+)
+SELECT scope, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, count(*) FILTER (WHERE what = 'observations') AS observations,
+       count(*) FILTER (WHERE what = 'unhealthy') AS unhealthy, count(*) FILTER (WHERE what = 'alerts') AS alerts,
+       count(*) FILTER (WHERE what = 'ageless') AS alerts_without_age,
+       count(*) FILTER (WHERE what = 'long_query') AS long_queries,
+       count(*) FILTER (WHERE what = 'refresh_delay') AS refresh_delays,
+       count(*) FILTER (WHERE what = 'tickets_opened') AS tickets_opened
+FROM events GROUP BY ALL
+"""

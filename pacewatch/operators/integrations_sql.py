@@ -100,3 +100,17 @@ SELECT namespace, CAST(count(*) AS BIGINT) AS total_flows,
        list(concat_ws('.', namespace, flow_id) ORDER BY flow_id NULLS FIRST)[1:10] AS flows
 FROM f GROUP BY namespace
 """
+
+FLOW_RELIABILITY = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY namespace, flow_id ORDER BY start_at NULLS FIRST, id) AS n
+           FROM ({EXECUTION_STATUS})),
+m AS (SELECT *, coalesce(max(CASE WHEN status = 'SUCCESS' THEN n END) OVER (PARTITION BY namespace, flow_id), 0) AS ok FROM s)
+SELECT namespace, flow_id, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS successful,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'SUCCESS') / nullif(count(*) FILTER (WHERE status IN ('SUCCESS', 'FAILED')), 0)
+         AS success_rate,
+       median(duration_s) FILTER (WHERE status = 'SUCCESS') AS median_duration_s,
+       count(*) FILTER (WHERE status = 'FAILED' AND n > ok) AS failure_streak,
+       min(start_at) FILTER (WHERE status = 'FAILED' AND n > ok) AS failing_since
+FROM m GROUP BY namespace, flow_id
+"""

@@ -124,3 +124,17 @@ SELECT TIMESTAMPTZ '2024-03-20 18:00:00+00' AS as_of,
        CAST(count(*) FILTER (WHERE state = 'no time column') AS BIGINT) AS no_time_column
 FROM f
 """
+
+MONITOR_COVERAGE = f"""
+WITH c AS (SELECT DISTINCT schema_name, table_name, true AS listed FROM catalog_snapshot),
+m AS (SELECT schema_name, table_name, ts_col, true AS saved FROM ({MONITOR_UPSERT})),
+t AS (SELECT schema_name, table_name, list_sort(list_distinct(list(column_name))) AS names FROM ({TIMESTAMP_CANDIDATES})
+      WHERE column_name IS NOT NULL GROUP BY ALL),
+e AS (SELECT schema_name, table_name, CAST(sum(est_rows) AS BIGINT) AS est_rows FROM table_stats GROUP BY ALL)
+SELECT schema_name, table_name,
+       CASE WHEN saved IS NULL THEN 'unmonitored' WHEN listed IS NULL THEN 'gone' ELSE 'monitored' END AS status,
+       ts_col, coalesce(names, []) AS ts_candidates, est_rows
+FROM c FULL JOIN m USING (schema_name, table_name) LEFT JOIN t USING (schema_name, table_name)
+     LEFT JOIN e USING (schema_name, table_name)
+WHERE schema_name NOT IN ('information_schema', 'pg_catalog', 'pg_internal')
+"""

@@ -136,3 +136,25 @@ def table_preview(df: DataFrame, ts_col: str | None, n: int = 20) -> DataFrame:
     if ts_col and ts_col in df.columns:
         return df.orderBy(F.col(ts_col).desc_nulls_last()).limit(n)
     return df.limit(n)
+
+
+def monitor_coverage(
+    catalog: DataFrame, registry: DataFrame, candidates: DataFrame, table_stats: DataFrame, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Catalogued tables that nobody monitors, and monitors whose table is gone.
+
+    ``candidates`` lists columns that look like time columns; system schemas are left out.
+    """
+    user = ~F.col("schema_name").isin(*settings.system_schemas)
+    listed = catalog.filter(user).select(*KEY).distinct().withColumn("listed", F.lit(True))
+    saved = registry.filter(user).select(*KEY, "ts_col").withColumn("saved", F.lit(True))
+    names = candidates.filter(F.col("column_name").isNotNull()).groupBy(*KEY).agg(
+        F.sort_array(F.collect_set("column_name")).alias("ts_candidates")
+    )
+    sizes = table_stats.groupBy(*KEY).agg(F.sum("est_rows").cast("bigint").alias("est_rows"))
+    both = listed.join(saved, KEY, "full_outer").join(names, KEY, "left").join(sizes, KEY, "left")
+    status = F.when(F.col("saved").isNull(), "unmonitored").when(F.col("listed").isNull(), "gone").otherwise("monitored")
+    return both.select(
+        *KEY, status.alias("status"), "ts_col",
+        F.coalesce("ts_candidates", F.array().cast("array<string>")).alias("ts_candidates"), "est_rows",
+    )

@@ -223,3 +223,30 @@ SELECT as_of, dataset, last_refresh, status, status <> 'success' AS is_anomaly,
               || CAST(CAST(round_even(age, 0) AS BIGINT) AS VARCHAR) || ' minutos)' END AS message
 FROM s
 """
+
+FRESHNESS_SLA = """
+WITH l AS (SELECT DISTINCT dataset, date_trunc('minute', etl_load_date) AT TIME ZONE 'UTC' AS t FROM load_log),
+span AS (SELECT min(t) AS a, max(t) AS b FROM l),
+months AS (
+  SELECT CAST(m AS DATE) AS month, greatest(a, m) AS f, least(b, m + INTERVAL 1 MONTH) AS u
+  FROM (SELECT a, b, unnest(generate_series(date_trunc('month', a), b, INTERVAL 1 MONTH)) AS m FROM span)
+  WHERE greatest(a, m) < least(b, m + INTERVAL 1 MONTH)
+),
+open AS (
+  SELECT dataset, t + INTERVAL 180 MINUTE AS late,
+         coalesce(lead(t) OVER (PARTITION BY dataset ORDER BY t), b) AS until
+  FROM l, span WHERE t IS NOT NULL
+  UNION ALL
+  SELECT dataset, any_value(a), coalesce(min(t), any_value(b)) FROM l, span GROUP BY dataset
+),
+parts AS (
+  SELECT dataset, month, (epoch(least(u, until)) - epoch(greatest(f, late))) / 60 AS n
+  FROM open JOIN months ON greatest(f, late) < least(u, until)
+)
+SELECT d.dataset, m.month, CAST((epoch(any_value(u)) - epoch(any_value(f))) / 60 AS BIGINT) AS observed_min,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS late_min,
+       1 - coalesce(sum(n), 0) / ((epoch(any_value(u)) - epoch(any_value(f))) / 60) AS on_time_share,
+       count(n) AS late_periods
+FROM (SELECT DISTINCT dataset FROM l) d CROSS JOIN months m LEFT JOIN parts p ON p.dataset = d.dataset AND p.month = m.month
+GROUP BY d.dataset, m.month
+"""

@@ -662,3 +662,47 @@ def kpi_snapshot(
     snap = reduce(lambda a, b: a.join(b, "as_of", "left"), parts)
     snap = with_order_gap(with_progress_bands(with_expected_revenue(snap), settings), settings)
     return snap.select(*SNAPSHOT_COLUMNS)
+
+
+def sales_day_close(items: DataFrame, plan: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Closing report of each local business day, with its month so far.
+
+    Every day from the first to the last one with a valid line has a row.
+    """
+    w, scale = weight_units(settings), weighted_scale(settings)
+    g = amount_units("price_to_pay") + amount_units("item_shipping_amount")
+    local_day = F.to_date(F.from_utc_timestamp("created_at", settings.business_zone))
+    daily = valid_sales(items, settings).select(
+        local_day.alias("day"), g.alias("g"), (w * g).alias("wg"), (w * amount_units("cm1_realized")).alias("wcm1"),
+        (w * amount_units("cm2_realized")).alias("wcm2"),
+    ).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("g", "wg", "wcm1", "wcm2")])
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first IS NOT NULL")
+    # Months are summed from their first day on, also if sales start later.
+    days = span.select("first", F.explode(date_range(F.trunc("first", "month"), F.col("last"))).alias("day"))
+    planned = plan_by_date(plan).withColumnRenamed("date", "day")
+    so_far = Window.partitionBy(F.trunc("day", "month")).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    full = days.join(daily, "day", "left").join(planned, "day", "left").select(
+        "*", F.sum("g").over(so_far).alias("month_g"), F.sum("planned").over(so_far).alias("month_p")
+    )
+    return full.filter("day >= first").select(
+        "day", money_or_zero(F.col("wg"), scale).alias("revenue"),
+        ratio_or_zero(F.col("wcm1"), F.col("wg")).alias("cm1"), ratio_or_zero(F.col("wcm2"), F.col("wg")).alias("cm2"),
+        money_or_zero(F.col("planned")).alias("planned_revenue"),
+        money_or_zero(F.col("month_g"), AMOUNT_SCALE).alias("month_revenue"),
+        money_or_zero(F.col("month_p")).alias("month_planned"),
+    ).select(
+        "day", "revenue", "cm1", "cm2", "planned_revenue", _pct(F.col("revenue"), F.col("planned_revenue")).alias("attainment_pct"),
+        "month_revenue", "month_planned", _pct(F.col("month_revenue"), F.col("month_planned")).alias("month_attainment_pct"),
+    )
+
+
+def forecast_accuracy(history: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Error of the pacing forecast at each local hour, in percentage points of the day's plan."""
+    error = 100.0 * (F.col("today_revenue") - F.col("expected_revenue")) / F.col("today_plan")
+    rows = history.filter("today_plan > 0 AND expected_share > 0").select(
+        F.hour(F.from_utc_timestamp("as_of", settings.business_zone)).alias("local_hour"), "business_date", error.alias("error")
+    )
+    return rows.groupBy("local_hour").agg(
+        F.count(F.lit(1)).alias("instants"), F.avg("error").alias("bias_pct"), F.avg(F.abs("error")).alias("mean_abs_error_pct"),
+        F.min(F.struct((-F.abs("error")).alias("size"), "business_date"))["business_date"].alias("worst_date"),
+    )

@@ -206,3 +206,30 @@ SELECT as_of,
          AS last_order_local
 FROM k
 """
+
+SALES_DAY_CLOSE = f"""
+WITH v AS (
+  SELECT CAST(created_at AT TIME ZONE 'America/Sao_Paulo' AS DATE) AS day, price_to_pay + item_shipping_amount AS g,
+         CASE WHEN payment_method = 'boleto' THEN 0.65 WHEN payment_method = 'pix' THEN 0.75 ELSE 1 END AS w,
+         cm1_realized, cm2_realized
+  FROM ({VALID_SALES})
+),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM v),
+r AS (
+  SELECT d.day,
+         (SELECT CAST(coalesce(sum(w * g), 0) AS DOUBLE) FROM v WHERE v.day = d.day) AS revenue,
+         (SELECT CAST(sum(w * cm1_realized) AS DOUBLE) FROM v WHERE v.day = d.day) AS c1,
+         (SELECT CAST(sum(w * cm2_realized) AS DOUBLE) FROM v WHERE v.day = d.day) AS c2,
+         (SELECT CAST(coalesce(sum(planned_revenue), 0) AS DOUBLE) FROM revenue_plan p WHERE p.date = d.day) AS planned,
+         (SELECT CAST(coalesce(sum(g), 0) AS DOUBLE) FROM v
+          WHERE v.day BETWEEN date_trunc('month', d.day) AND d.day) AS month_revenue,
+         (SELECT CAST(coalesce(sum(planned_revenue), 0) AS DOUBLE) FROM revenue_plan p
+          WHERE p.date BETWEEN date_trunc('month', d.day) AND d.day) AS month_planned
+  FROM d
+)
+SELECT day, revenue, coalesce(c1 / nullif(revenue, 0), 0) AS cm1, coalesce(c2 / nullif(revenue, 0), 0) AS cm2,
+       planned AS planned_revenue, CASE WHEN planned > 0 THEN 100 * revenue / planned ELSE 0 END AS attainment_pct,
+       month_revenue, month_planned,
+       CASE WHEN month_planned > 0 THEN 100 * month_revenue / month_planned ELSE 0 END AS month_attainment_pct
+FROM r
+"""

@@ -134,3 +134,33 @@ def flow_listing(flows: DataFrame, n: int = 10) -> DataFrame:
             lambda s: s["q"],
         ).alias("flows"),
     )
+
+
+def flow_reliability(status: DataFrame) -> DataFrame:
+    """Success rate, typical duration and current run of failures of every flow.
+
+    A failure belongs to the current run if it is later (by start, NULL oldest, then id) than
+    the flow's last success.
+    """
+    flow = ["namespace", "flow_id"]
+    ok, failed = F.col("status") == "SUCCESS", F.col("status") == "FAILED"
+    runs = status.withColumn("place", F.struct(F.col("start_at").isNotNull().alias("dated"), "start_at", "id"))
+    totals = runs.groupBy(*flow).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(ok).alias("successful"), F.count_if(failed).alias("failed"),
+        F.median(F.when(ok, F.col("duration_s"))).alias("median_duration_s"),
+        F.max(F.when(ok, F.col("place"))).alias("last_success"),
+    )
+    same = lambda a, b: [a[c].eqNullSafe(b[c]) for c in flow]
+    failures = runs.filter(failed).select(*flow, "place")
+    later = failures.join(totals, same(failures, totals)).filter(
+        F.col("last_success").isNull() | (F.col("place") > F.col("last_success"))
+    )
+    streaks = later.groupBy(*[failures[c] for c in flow]).agg(
+        F.count(F.lit(1)).alias("failure_streak"), F.min("place.start_at").alias("failing_since")
+    )
+    return totals.join(streaks, same(totals, streaks), "left").select(
+        *[totals[c] for c in flow], "runs", "successful", "failed",
+        F.try_divide(F.col("successful").cast("double"), F.col("successful") + F.col("failed")).alias("success_rate"),
+        "median_duration_s", F.coalesce("failure_streak", F.lit(0)).cast("bigint").alias("failure_streak"),
+        "failing_since",
+    )

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pacewatch import schemas
 from pacewatch.operators import alerts as al
 from pacewatch.operators import health as he
 from pacewatch.operators import sales
@@ -40,9 +45,14 @@ def incident_history(spark: SparkSession, root: str, history_path: str | None =
     Candidates up to a cooldown after the last stored event of their key were decided by an
     earlier run, so a second run over the same observations appends nothing."""
     path = history_path or fresh_path(spark, "incident_history")
+    return append_incidents(spark, Warehouse(spark, root).health_ticks, path, settings)
+
+
+def append_incidents(spark: SparkSession, ticks: DataFrame, path: str, settings: Settings) -> DataFrame:
+    """Append the observations' new incidents to the history at ``path`` and return it."""
     schema = "scope string, error_type string, ts timestamp, value bigint"
     stored = if_exists(lambda: spark.read.schema(schema).parquet(path))
-    accepted = he.incident_history(Warehouse(spark, root).health_ticks, settings, stored)
+    accepted = he.incident_history(ticks, settings, stored)
     accepted.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -81,3 +91,31 @@ def run_health_overview(
         points, wh.query_log, wh.load_log, issues, wh.monitor_saves, sales_today,
         threshold_min, dataset, project, user, settings,
     )
+
+
+def monitoring_backfill(spark: SparkSession, root: str, out_path: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Replay the whole refresh cycle over the raw history and sum it up per day and cluster.
+
+    Under ``out_path``, the observations are written as a table, messages of the alerts go to an
+    outbox and accepted incidents to the error history; a second run appends nothing.
+    """
+    path = out_path or fresh_path(spark, "monitoring_backfill")
+    run_health_tick_replay(spark, root).write.mode("overwrite").parquet(f"{path}/observations")
+    ticks = spark.read.schema(schemas.HEALTH_TICKS).parquet(f"{path}/observations")
+    alerts = al.alert_dedup(ticks, settings)
+    al.append_to_outbox(spark, al.alert_payload(alerts, settings), f"{path}/outbox")
+    incidents = append_incidents(spark, ticks, f"{path}/incidents", settings)
+    ageless = replace(settings, alert_digest=tuple(c for c in settings.alert_digest if c != "refresh_age_min"))
+    counted = [
+        al.anomaly_flags(ticks, settings).select("scope", "ts", F.lit("observations").alias("what")),
+        al.anomaly_flags(ticks, settings).filter("alertable").select("scope", "ts", F.lit("unhealthy")),
+        alerts.select("scope", "ts", F.lit("alerts")),
+        al.alert_dedup(ticks, ageless).select("scope", "ts", F.lit("alerts_without_age")),
+        incidents.select("scope", "ts", F.col("error_type")),
+    ]
+    events = reduce(DataFrame.union, counted)
+    names = {"refresh_delay": "refresh_delays", "long_query": "long_queries"}
+    columns = ["observations", "unhealthy", "alerts", "alerts_without_age", "long_query", "refresh_delay", "tickets_opened"]
+    return events.groupBy("scope", F.to_date("ts").alias("date")).agg(
+        *[F.count_if(F.col("what") == c).alias(names.get(c, c)) for c in columns]
+    )

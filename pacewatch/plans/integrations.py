@@ -82,3 +82,7 @@ def run_execution_search(
 
 def run_flow_listing(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return wf.flow_listing(run_flow_source_fallback(spark, root), n)
+
+
+def run_flow_reliability(spark: SparkSession, root: str) -> DataFrame:
+    return wf.flow_reliability(run_execution_status(spark, root))

@@ -72,3 +72,9 @@ def run_table_preview(
 ) -> DataFrame:
     table = readable_tables(spark, root)[(schema_name, table_name)]
     return mon.table_preview(table, ts_col, n)
+
+
+def run_monitor_coverage(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    wh = Warehouse(spark, root)
+    registry, candidates = run_monitor_upsert(spark, root), run_timestamp_candidates(spark, root)
+    return mon.monitor_coverage(wh.catalog_snapshot, registry, candidates, wh.table_stats, settings)

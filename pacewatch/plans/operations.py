@@ -64,6 +64,10 @@ def run_freshness_history(spark: SparkSession, root: str) -> DataFrame:
     return run_freshness_status(spark, root, span.where("first IS NOT NULL").select(F.explode(hours).alias("as_of")))
 
 
+def run_freshness_sla(spark: SparkSession, root: str, max_age_min: int = 180) -> DataFrame:
+    return fr.freshness_sla(Warehouse(spark, root).load_log, max_age_min)
+
+
 # --- error and sign-in history --------------------------------------------
 
 

@@ -127,3 +127,13 @@ def run_kpi_report(spark: SparkSession, root: str, as_of=None, settings: Setting
     from pacewatch.operators.reports import kpi_report
 
     return kpi_report(run_kpi_snapshot(spark, root, as_of, settings), settings)
+
+
+def run_sales_day_close(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return sales.sales_day_close(wh.order_items, wh.revenue_plan, settings)
+
+
+def run_forecast_accuracy(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Compare the pacing record at every whole hour of the history with what was forecast."""
+    return sales.forecast_accuracy(kpi_history(spark, root, settings=settings), settings)

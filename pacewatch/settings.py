@@ -42,6 +42,9 @@ class Settings:
     error_cooldown_min: int = 30
     # Width of the alert suppression bucket.
     alert_bucket_min: int = 15
+    # What must change within a bucket for another alert; without refresh_age_min, a refresh
+    # that merely ages raises no new one.
+    alert_digest: tuple = ("query_count", "refresh_age_min", "open_tickets_count")
     # Ticket search defaults.
     ticket_project: str = "DW"
     ticket_user: str = "Plantão DW"

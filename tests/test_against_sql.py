@@ -2,13 +2,17 @@
 
 import pytest
 
-from compare import assert_same
-from compare import data_dir
+from compare import assert_same, data_dir
 from pacewatch.operators import health_sql, integrations_sql, monitoring_sql, operations_sql, sales_sql
 from pacewatch.plans import health, integrations, monitoring, operations, sales
 from pacewatch.sources import api_sql
 
 CASES = {
+    "sales_day_close": (sales.run_sales_day_close, sales_sql.SALES_DAY_CLOSE),
+    "freshness_sla": (operations.run_freshness_sla, operations_sql.FRESHNESS_SLA),
+    "flow_reliability": (integrations.run_flow_reliability, integrations_sql.FLOW_RELIABILITY),
+    "monitor_coverage": (monitoring.run_monitor_coverage, monitoring_sql.MONITOR_COVERAGE),
+    "monitoring_backfill": (health.monitoring_backfill, health_sql.MONITORING_BACKFILL),
     "valid_sales": (sales.run_valid_sales, sales_sql.VALID_SALES),
     "weighted_amounts": (sales.run_weighted_amounts, sales_sql.WEIGHTED_AMOUNTS),
     "today_kpis": (sales.run_today_kpis, sales_sql.TODAY_KPIS),
