@@ -86,9 +86,12 @@ def run_health_overview(
     )
     plan = sales.day_plan(wh.revenue_plan, points, settings)
     sales_today = today.join(plan, "as_of")
-    issues = api.ticket_json_ingest(wh.api_responses)
+    # Nothing after the latest instant counts; the literal bounds reach the scans.
+    until = lambda table, column: table if bounds is None else table.filter(F.col(column) <= F.lit(bounds[1]))
+    issues = api.ticket_json_ingest(until(wh.api_responses, "fetched_at"))
     return he.health_overview(
-        points, wh.query_log, wh.load_log, issues, wh.monitor_saves, sales_today,
+        points, until(wh.query_log, "captured_at"), until(wh.load_log, "etl_load_date"), issues,
+        until(wh.monitor_saves, "created_at"), sales_today,
         threshold_min, dataset, project, user, settings,
     )
 

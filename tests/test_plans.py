@@ -1,5 +1,7 @@
 """Plan shape: filters reach the scan, columns are pruned, and Python runs only where needed."""
 
+import re
+
 from compare import data_dir
 from pacewatch.plans import health, operations, sales
 
@@ -33,6 +35,14 @@ def test_snapshot_scan_reads_only_the_needed_time_range(spark):
     assert scans
     for line in scans:
         pushed = line[line.index("PushedFilters"):]
-        # Six pacing weeks plus two days before 2024-03-20 18:00, up to the instant.
-        assert "GreaterThanOrEqual(created_at,2024-02-05 00:00:00.0)" in pushed
+        # Six pacing weeks plus two days before 2024-03-20 18:00, up to the instant; the top
+        # seller, which alone needs the sku, reads two days.
+        first_day = "2024-03-18" if "sku:" in pushed else "2024-02-05"
+        assert f"GreaterThanOrEqual(created_at,{first_day} 00:00:00.0)" in pushed
         assert "LessThanOrEqual(cre" in pushed
+
+
+def test_health_overview_scans_stop_at_the_instant(spark):
+    plan = health.run_health_overview(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    for column in ("captured_at", "etl_load_date", "fetched_at", "created_at"):
+        assert re.search(rf"{column}#\d+ <= 2024-03-20 18:00:00", plan)
