@@ -54,7 +54,18 @@ class TextEncoder:
         hidden = [b for b in range(256) if b not in shown]
         self.spelling = {b: chr(256 + i) for i, b in enumerate(hidden)}
 
+    def _letters(self, letters: str, before: str) -> bytes:
+        """Ids of Latin letters, with ``before`` as spelled in front; one unit for the merges."""
+        letters = letters.lower() if self.lower else letters
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.spelling)
+        return packed([t.id for t in self.model.tokenize(before + letters)])
+
     def _run(self, piece: str) -> bytes:
+        """Ids of any piece that begins where a run of white space or the text does."""
+        if plain := PLAIN(piece):
+            letters, marks = plain.groups()
+            return self.runs[letters] + self.runs[marks] if marks else self._letters(letters, "")
         return packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes | None:
@@ -63,12 +74,12 @@ class TextEncoder:
             letters, marks = plain.groups()
             if marks:
                 return self.words[letters] + self.runs[marks]
-            # Letters alone are one unit for the vocabulary's merges.
-            letters = letters.lower() if self.lower else " " + letters
-            spelled = letters.encode().decode("latin-1").translate(self.spelling)
-            return packed([t.id for t in self.model.tokenize(spelled)])
+            return self._letters(letters, "" if self.lower else self.spelling[32])
         if EDGES(word) or EDGES(word[-1]):
             return None
+        last, line, first = word.partition("\n")
+        if line and not EDGES(last[-1]) and not EDGES(first):
+            return self.words[last] + self.runs[line] + self.runs[first]
         return self._run(" " + word)
 
     def encode(self, text: str) -> bytes:
