@@ -126,11 +126,10 @@ def detections(words: bytes) -> list[tuple[int, int, Rule]]:
 
 def scan(text: str) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
-    spaced = text.encode("utf-8", "replace").translate(WORDS)
-    split = spaced.split()
-    if not any(stem in spaced for stem in STEMS):
-        return len(split), 0, None, None, "", "", 0.0
+    split = text.encode("utf-8", "replace").translate(WORDS).split()
     words = b" " + b" ".join(split) + b" "
+    if not any(stem in words for stem in STEMS):
+        return len(split), 0, None, None, "", "", 0.0
     places, base = [], set()
     for phrase, label in PHRASES.items():
         at = passed = 0

@@ -56,6 +56,10 @@ def test_license_phrases_and_rules():
     assert license_scan.scan("") == (0, 0, None, None, "", "", 0.0)
 
 
+def test_phrase_at_the_start_of_a_text():
+    assert license_scan.scan("CC BY 4.0, Jane Doe")[:5] == (6, 1, 0, 0, "cc-by")
+
+
 def test_longer_notices_take_in_the_ones_inside_them():
     found = license_scan.detections(b" gnu lesser general public license version 3 ")
     assert [rule.label for _, _, rule in found] == ["lgpl-3.0"]
