@@ -17,10 +17,8 @@ WORDS = bytes(
 )
 #: Phrases that always give their label, wherever their words follow each other.
 PHRASES = {b"gnu general public license": "gpl", b"apache license": "apache", b"cc by": "cc-by", b"mit license": "mit"}
-#: A text without any of these stems holds no notice and no phrase.
-STEMS = (b"licen", b" cc", b"cc0", b"domain", b"commons", b"wtfpl", b"0bsd", b"ofl", b"odbl", b"pddl", b"perl")
 
-#: Licences: label, a word that must occur, and how the licence is called (as a pattern of words).
+#: Licences: label, words of which one must occur, and how the licence is called (as a pattern of words).
 LICENSES = [
     ("gpl-1.0", "gpl|gnu", "(?:gnu )?(?:gpl|general public license)(?: version)? v?1(?: 0)?"),
     ("gpl-2.0", "gpl|gnu", "(?:gnu )?(?:gpl|general public license)(?: version)? v?2(?: 0)?"),
@@ -88,18 +86,20 @@ NOTICES = [
     (2, 0.7, "(?:license|licence|licenses)(?: is| are| type| name)? (?:the )?{}"),
     (1, 0.5, "{}"),
 ]
+#: Names that often mean something else ("mit 0,5 Prozent", "Apache 2.4").  Alone, they count only beside a word for licence.
+UNSURE = {b" apache 2", b" freebsd", b" mit 0"}
 
 
 class Rule(NamedTuple):
     label: str
-    keywords: tuple[bytes, ...]
+    keywords: frozenset[bytes]
     priority: int
     certainty: float
     pattern: re.Pattern
 
 
 RULES = [
-    Rule(label, tuple(b" %s" % k.encode() for k in keys.split("|")), priority, certainty,
+    Rule(label, frozenset(keys.encode().split(b"|")), priority, certainty,
          re.compile(b" (?:%s)(?= )" % notice.format(f"(?:{name})").encode()))
     for priority, certainty, notice in NOTICES for label, keys, name in LICENSES
 ]
@@ -111,9 +111,12 @@ def detections(words: bytes) -> list[tuple[int, int, Rule]]:
     Only rules whose keyword occurs are tried.  A detection that lies within one of a higher
     or the same priority is part of it and dropped.
     """
+    present = set(words.split())
+    sure = b"licen" in words or b"lizenz" in words
     found = [
         (m.start(), m.end(), rule)
-        for rule in RULES if any(k in words for k in rule.keywords) for m in rule.pattern.finditer(words)
+        for rule in RULES if not present.isdisjoint(rule.keywords) for m in rule.pattern.finditer(words)
+        if sure or m.group() not in UNSURE
     ]
     found.sort(key=lambda d: (d[0], -d[1], -d[2].priority))
     kept, reached = [], [0] * (1 + max(priority for priority, _, _ in NOTICES))
@@ -128,8 +131,6 @@ def scan(text: str) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     split = text.encode("utf-8", "replace").translate(WORDS).split()
     words = b" " + b" ".join(split) + b" "
-    if not any(stem in words for stem in STEMS):
-        return len(split), 0, None, None, "", "", 0.0
     places, base = [], set()
     for phrase, label in PHRASES.items():
         at = passed = 0

@@ -60,6 +60,16 @@ def test_phrase_at_the_start_of_a_text():
     assert license_scan.scan("CC BY 4.0, Jane Doe")[:5] == (6, 1, 0, 0, "cc-by")
 
 
+def test_notices_without_the_word_license():
+    labels = lambda text: license_scan.scan(text)[5:]
+    assert labels("Released under the GNU GPL v3") == ("gpl-3.0", 0.9)
+    assert labels("Distributed under BSD 3-Clause") == ("bsd-3-clause", 0.9)
+    assert labels("Available under Apache 2.0") == ("apache-2.0", 0.9)
+    assert labels("Jane Doe, MPL 2.0") == ("mpl-2.0", 0.5)
+    assert labels("mit 0,5 Prozent auf Apache 2.4") == ("", 0.0)
+    assert labels("Lizenz von Jane Doe, MIT-0") == ("mit-0", 0.5)
+
+
 def test_longer_notices_take_in_the_ones_inside_them():
     found = license_scan.detections(b" gnu lesser general public license version 3 ")
     assert [rule.label for _, _, rule in found] == ["lgpl-3.0"]
