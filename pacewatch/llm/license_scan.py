@@ -20,9 +20,9 @@ PHRASES = {b"gnu general public license": "gpl", b"apache license": "apache", b"
 
 #: Licences: label, words of which one must occur, and how the licence is called (as a pattern of words).
 LICENSES = [
-    ("gpl-1.0", "gpl|gnu", "(?:gnu )?(?:gpl|general public license)(?: version)? v?1(?: 0)?"),
-    ("gpl-2.0", "gpl|gnu", "(?:gnu )?(?:gpl|general public license)(?: version)? v?2(?: 0)?"),
-    ("gpl-3.0", "gpl|gnu", "(?:gnu )?(?:gpl|general public license)(?: version)? v?3(?: 0)?"),
+    ("gpl-1.0", "gpl|general", "(?:gnu )?(?:gpl|general public license)(?: version)? v?1(?: 0)?"),
+    ("gpl-2.0", "gpl|general", "(?:gnu )?(?:gpl|general public license)(?: version)? v?2(?: 0)?"),
+    ("gpl-3.0", "gpl|general", "(?:gnu )?(?:gpl|general public license)(?: version)? v?3(?: 0)?"),
     ("lgpl-2.1", "lgpl|lesser", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?2 1"),
     ("lgpl-3.0", "lgpl|lesser", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?3(?: 0)?"),
     ("lgpl", "lgpl|lesser", "(?:gnu )?(?:lgpl|lesser general public license)"),
@@ -34,7 +34,7 @@ LICENSES = [
     ("mit-0", "mit", "mit (?:0|no attribution license)"),
     ("expat", "expat", "expat license"),
     ("bsd-0-clause", "bsd|0bsd", "(?:0bsd|(?:bsd )?zero clause bsd(?: license)?)"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: license)?"),
+    ("bsd-2-clause", "bsd|freebsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: license)?"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: license)?"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)(?: license)?"),
     ("bsd", "bsd", "bsd license"),
@@ -64,15 +64,15 @@ LICENSES = [
     ("ms-rl", "microsoft|ms", "(?:ms rl|microsoft reciprocal license)"),
     ("ofl-1.1", "ofl|font", "(?:sil )?(?:ofl|open font license)(?:(?: version)? 1 1)?"),
     ("odbl-1.0", "odbl|database", "(?:odbl|open database license)(?:(?: version)?(?: v)? 1(?: 0)?)?"),
-    ("odc-by-1.0", "odc", "(?:odc by|open data commons attribution license)(?:(?: version)?(?: v)? 1(?: 0)?)?"),
+    ("odc-by-1.0", "odc|open", "(?:odc by|open data commons attribution license)(?:(?: version)?(?: v)? 1(?: 0)?)?"),
     ("pddl-1.0", "pddl|odc", "(?:pddl|odc public domain dedication and licen[cs]e)(?: 1 0)?"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("cc0-1.0", "cc0|zero", "(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?"),
-    ("cc-by-nc-nd", "nd|noderivatives", "(?:cc by nc nd|creative commons attribution noncommercial noderiv(?:ative)?s)(?: [1234] 0)?"),
+    ("cc-by-nc-nd", "nd|noderivatives|noderivs", "(?:cc by nc nd|creative commons attribution noncommercial noderiv(?:ative)?s)(?: [1234] 0)?"),
     ("cc-by-nc-sa", "sa|sharealike", "(?:cc by nc sa|creative commons attribution noncommercial sharealike)(?: [1234] 0)?"),
     ("cc-by-nc", "nc|noncommercial", "(?:cc by nc|creative commons attribution noncommercial)(?: [1234] 0)?"),
-    ("cc-by-nd", "nd|noderivatives", "(?:cc by nd|creative commons attribution noderiv(?:ative)?s)(?: [1234] 0)?"),
+    ("cc-by-nd", "nd|noderivatives|noderivs", "(?:cc by nd|creative commons attribution noderiv(?:ative)?s)(?: [1234] 0)?"),
     ("cc-by-sa", "sa|sharealike", "(?:cc by sa|creative commons attribution sharealike)(?: [1234] 0)?"),
     ("cc-by-4.0", "by|attribution", "(?:cc by|creative commons attribution) 4 0"),
     ("cc-by-3.0", "by|attribution", "(?:cc by|creative commons attribution) 3 0"),

@@ -1,7 +1,9 @@
 """Quality rules, licence notices and personal data."""
 
+import itertools
 import random
 import re
+from re import _parser
 
 import numpy as np
 from frames import documents, words
@@ -70,6 +72,42 @@ def test_notices_without_the_word_license():
     assert labels("Lizenz von Jane Doe, MIT-0") == ("mit-0", 0.5)
 
 
+def written_out(parsed) -> list[str]:
+    """Every text that a parsed pattern without endless repeats accepts."""
+    parts = []
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                parts.append([chr(value)])
+            case "IN":
+                parts.append([chr(c) for _, c in value])
+            case "SUBPATTERN":
+                parts.append(written_out(value[-1]))
+            case "BRANCH":
+                parts.append([text for branch in value[1] for text in written_out(branch)])
+            case "MAX_REPEAT":
+                assert value[:2] == (0, 1)
+                parts.append(["", *written_out(value[2])])
+            case other:
+                raise ValueError(other)
+    return ["".join(text) for text in itertools.product(*parts)]
+
+
+def test_every_name_of_a_license_holds_a_keyword():
+    for label, keywords, name in license_scan.LICENSES:
+        for text in written_out(_parser.parse(name)):
+            assert set(keywords.split("|")) & set(text.split()), (label, text)
+
+
+def test_names_in_full():
+    labels = lambda text: license_scan.scan(text)[5]
+    assert labels("Creative Commons Attribution-NonCommercial-NoDerivs 3.0") == "cc-by-nc-nd"
+    assert labels("Creative Commons Attribution-NoDerivs 3.0") == "cc-by-nd"
+    assert labels("Open Data Commons Attribution License") == "odc-by-1.0"
+    assert labels("General Public License, version 2") == "gpl-2.0"
+    assert labels("the FreeBSD License") == "bsd-2-clause"
+
+
 def test_longer_notices_take_in_the_ones_inside_them():
     found = license_scan.detections(b" gnu lesser general public license version 3 ")
     assert [rule.label for _, _, rule in found] == ["lgpl-3.0"]
