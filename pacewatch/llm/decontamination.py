@@ -49,9 +49,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
 
     Numbers, names and units become typed placeholders, and windows of ``width`` words of the
     resulting templates are joined by hash.  For documents with enough matches the slots are
-    compared: in matches of an item at one distance, a word of the item's slots must always have
-    become the same word.  A pair counts if such matches cover at least ``share`` of the item's
-    words.  Case and punctuation don't count, nor do windows of placeholders alone.
+    compared: if a word of the item's slots became different words in matches at one distance, only
+    windows with its most frequent change count, and unchanged ones.  A pair counts if such windows
+    cover at least ``share`` of the item's words.  Case and punctuation don't count, nor do windows of placeholders alone.
 
     Returns doc_id, item_id, covered and item_words (long).  Texts of under ``width`` words,
     missing texts and rows without an id match nothing; repeated rows give each pair once.
@@ -86,18 +86,34 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
         .select("doc_id", F.explode(_windows("words", width, near)).alias("w")).select("doc_id", "w.*")
         .join(items, "window")
     )
-    filled = F.filter(
-        F.arrays_zip(F.col("pattern").alias("slot"), F.col("item_own").alias("a"), F.col("own").alias("b")),
+    slots = F.filter(
+        F.arrays_zip(
+            F.sequence("item_place", F.col("item_place") + (width - 1)).alias("at"),
+            F.col("pattern").alias("slot"), F.col("item_own").alias("a"), F.col("own").alias("b"),
+        ),
         lambda word: word["slot"].isin(*SLOTS.values()),
     )
+    change = lambda word: F.struct(word["a"].alias("a"), word["b"].alias("b"))
     aligned = matches.groupBy(
         "doc_id", "item_id", "item_words", (F.col("place") - F.col("item_place")).alias("distance")
-    ).agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"))
-    consistent = F.size(F.array_distinct(F.transform("filled", lambda word: word["a"]))) == F.size("filled")
-    covered = F.flatten(F.transform(F.flatten(F.collect_set("places")), lambda p: F.sequence(p, p + (width - 1))))
+    ).agg(
+        F.collect_set(F.struct(
+            "item_place", (F.col("own") == F.col("item_own")).alias("verbatim"), F.transform(slots, change).alias("changes")
+        )).alias("windows"),
+        F.transform(F.array_distinct(F.flatten(F.collect_set(slots))), change).alias("changes"),
+    )
+    # Sorted by word and frequency, only the last change of each word is its usual one.
+    counted = F.array_sort(F.transform(F.array_distinct("changes"), lambda c: F.struct(
+        c["a"].alias("a"), F.size(F.filter("changes", lambda other: other == c)).alias("n"), c["b"].alias("b")
+    )))
+    aligned = aligned.withColumn("counted", counted)
+    odd = F.transform(F.filter("counted", lambda c, i: F.get("counted", i + 1)["a"] == c["a"]), change)
+    held = F.filter("windows", lambda w: w["verbatim"] | ~F.arrays_overlap(w["changes"], "odd"))
+    covered = F.flatten(F.transform(held, lambda w: F.sequence(w["item_place"], w["item_place"] + (width - 1))))
     return (
-        aligned.where(consistent).groupBy("doc_id", "item_id", "item_words")
-        .agg(F.size(F.array_distinct(covered)).alias("covered"))
+        aligned.withColumn("odd", odd).select("doc_id", "item_id", "item_words", F.array_distinct(covered).alias("places"))
+        .groupBy("doc_id", "item_id", "item_words")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered"))
         .where(F.col("covered") >= share * F.col("item_words"))
         .select("doc_id", "item_id", F.col("covered").cast("long"), F.col("item_words").cast("long"))
     )

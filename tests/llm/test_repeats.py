@@ -137,3 +137,16 @@ def test_prefilter_keeps_every_partner(spark):
     kept = prefilter.with_likely_partner(rows, partners, "doc_id")
     assert kept.join(partners, "doc_id").count() == partners.count()
     assert kept.count() < 1.05 * partners.count()
+
+
+def test_one_conflicting_slot_leaves_the_other_matches(spark):
+    # The question is invented.
+    question = (
+        "on the first day of the fair a farmer sells 2 apples from the old garden by the river for 2 dollars and then"
+        " walks home where the miller asks how much money the farmer would have made with all the fruit"
+    )
+    texts = [question.replace("2 apples", "3 apples").replace("2 dollars", "5 dollars"), question.replace("2 apples", "3 apples")]
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), items).collect()
+    length = len(question.split())
+    assert all(row.covered >= length - 1 for row in found) and sorted(row.doc_id for row in found) == [0, 1]
