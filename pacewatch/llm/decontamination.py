@@ -14,7 +14,7 @@ UNITS = (
 )
 #: A capitalised word inside a sentence, a unit after a number, a mark inside a number, a number.
 NAME = "\\p{Lu}(?<=[\\p{Ll},;] .)\\p{Ll}+"
-MEASURE = f"([0-9]) ?({UNITS})\\b"
+MEASURE = f"([0-9]) ?((?i:{UNITS}))\\b"
 MARK = "[.,](?<=[0-9].)(?=[0-9])"
 NUMBER = "\\b[0-9]+\\b"
 #: Stand for them in a template; letters that no lower-cased word starts with.
@@ -48,7 +48,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
     """Pairs of a document and a benchmark item whose question it holds.
 
     Numbers, names and units become typed placeholders, and windows of ``width`` words of the
-    resulting templates are joined by hash.  For documents with enough matches the slots are
+    resulting templates are joined by hash, and so are windows of the plain words, since letter case
+    and marks decide what is taken for a name.  For documents with enough matches the slots are
     compared: if a word of the item's slots became different words in matches at one distance, only
     windows with its most frequent change count, and unchanged ones.  A pair counts if such windows
     cover at least ``share`` of the item's words.  Case and punctuation don't count, nor do windows of placeholders alone.
@@ -58,32 +59,35 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: f
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", template().alias("words"), originals().alias("own"))
     at = lambda i: F.struct(
-        i.alias("item_place"), F.xxhash64(F.slice("words", i, width)).alias("window"),
-        F.slice("words", i, width).alias("pattern"), F.slice("own", i, width).alias("item_own"),
+        i.alias("item_place"), F.slice("words", i, width).alias("pattern"), F.slice("own", i, width).alias("item_own")
     )
     items = stored(
         items.select("item_id", F.size("words").alias("item_words"), F.explode(_windows("words", width, at)).alias("w"))
-        .select("item_id", "item_words", "w.*")
-        .where(F.size(F.array_except("pattern", F.array(*map(F.lit, SLOTS.values())))) > 0).distinct(),
+        .select("item_id", "item_words", "w.*").select("*", F.explode(F.array("pattern", "item_own")).alias("key"))
+        .where(F.size(F.array_except("key", F.array(*map(F.lit, SLOTS.values())))) > 0)
+        .withColumn("window", F.xxhash64("key")).drop("key").distinct(),
         "benchmark-windows",
     )
     # Spark broadcasts the benchmark's windows if their stored table is small enough, else it shuffles.
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text"))
-    hashes = _windows("words", width, lambda i: F.xxhash64(F.slice("words", i, width)))
+    hashes = lambda words: _windows(words, width, lambda i: F.xxhash64(F.slice(words, i, width)))
     suspects = (
-        texts.select("doc_id", template().alias("words")).select("doc_id", F.explode(hashes).alias("window"))
+        texts.select("doc_id", template().alias("words"), originals().alias("own"))
+        .select("doc_id", F.explode(F.array_union(hashes("words"), hashes("own"))).alias("window"))
         .join(items.select("window", "item_id", "item_words"), "window")
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.any_value("item_words").alias("item_words"))
         .where(F.col("n") * width >= share * F.col("item_words")).select("doc_id").distinct()
     )
     suspects = stored(suspects, "benchmark-suspects")
     near = lambda i: F.struct(
-        i.alias("place"), F.xxhash64(F.slice("words", i, width)).alias("window"), F.slice("own", i, width).alias("own")
+        i.alias("place"), F.slice("own", i, width).alias("own"),
+        F.array_distinct(F.array(F.xxhash64(F.slice("words", i, width)), F.xxhash64(F.slice("own", i, width)))).alias("keys"),
     )
     matches = (
         texts.join(suspects, "doc_id", "left_semi")
         .select("doc_id", template().alias("words"), originals().alias("own"))
-        .select("doc_id", F.explode(_windows("words", width, near)).alias("w")).select("doc_id", "w.*")
+        .select("doc_id", F.explode(_windows("words", width, near)).alias("w"))
+        .select("doc_id", "w.place", "w.own", F.explode("w.keys").alias("window"))
         .join(items, "window")
     )
     slots = F.filter(

@@ -150,3 +150,16 @@ def test_one_conflicting_slot_leaves_the_other_matches(spark):
     found = decontamination.contaminated(documents(spark, texts), items).collect()
     length = len(question.split())
     assert all(row.covered >= length - 1 for row in found) and sorted(row.doc_id for row in found) == [0, 1]
+
+
+def test_questions_in_other_case_or_without_marks(spark):
+    # The question is invented.
+    question = (
+        "Today Alice meets Bob, Carol and Dan at the fair, where Erin sells 3 KM of rope to Frank, and Grace gives Heidi 5 coins;"
+        " how many coins does Ivan get from Judy, Karl and Laura?"
+    )
+    texts = [question.lower(), question.upper(), question.translate(str.maketrans("", "", ",;?")), words(1, 40)]
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), items).collect()
+    length = len(question.split())
+    assert sorted((row.doc_id, row.covered, row.item_words) for row in found) == [(k, length, length) for k in range(3)]
