@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewatch.llm.span_model import SpanModel, luhn
+from pacewatch.llm.span_model import LONGEST, TOKENS, SpanModel, luhn
 from pacewatch.session import ship_package
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -53,7 +53,11 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def stretches(text: str):
-    """Start and text of the parts that the model reads: signal words and two words before."""
+    """Start and text of the parts that the model reads: signal words and two words before.
+
+    Long parts are cut.  The next one then starts, at the third value, a longest span before the cut:
+    spans that start earlier are whole in this part, and later ones belong to the next.
+    """
     at = 0
     while signal := SIGNAL.search(text, at):
         start = signal.start()
@@ -64,11 +68,15 @@ def stretches(text: str):
             stop = SPACE.search(text, far)
             end = stop.start() if stop else len(text)
             following = SIGNAL.search(text, end, end + 12)
-            if not following or end - start > 400:
+            if not following:
+                at = max(end, signal.end())
+                break
+            if end - start > 400 and len(tokens := [m.start() for m in TOKENS.finditer(text, start, end)]) > 2 * LONGEST:
+                at = tokens[-LONGEST]
+                at = max((m.end() for m in SPACE.finditer(text, start + 1, at)), default=at)
                 break
             far = following.end()
-        yield start, text[start:end]
-        at = max(end, signal.end())
+        yield start, text[start:end], at
 
 
 def examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]]]]:
@@ -133,10 +141,14 @@ def find_personal_data(text: str, model: SpanModel) -> tuple[list, list]:
     if SIGNAL.search(text):
         rank = {kind: k for k, kind in enumerate([*KINDS, "secret"])}
         base = sorted(pattern_spans(text), key=lambda s: (s[1], rank[s[0]]))
-        known, k, reached = [(a, b) for _, a, b in base], 0, 0
-        for start, part in stretches(text):
-            for kind, a, b in model.find(part):
-                a, b = a + start, b + start
+        known, k, reached, done = [(a, b) for _, a, b in base], 0, 0, 0
+        for start, part, following in stretches(text):
+            read = max(done - start, 0)
+            for kind, a, b in model.find(part[read:]):
+                a, b = a + start + read, b + start + read
+                if a >= following:
+                    break
+                done = b
                 while k < len(known) and known[k][0] < b:
                     reached = max(reached, known[k][1])
                     k += 1

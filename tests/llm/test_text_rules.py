@@ -132,6 +132,14 @@ def test_model_finds_unseen_spans_and_spares_plain_text():
     assert base == every == []
 
 
+def test_long_lists_lose_no_number():
+    # The numbers are invented.
+    numbers = [f"({200 + k}) 555-{1000 + 7 * k}" for k in range(300)]
+    text = ", ".join(numbers)
+    _, every = personal_data.find_personal_data(text, personal_data.trained_model())
+    assert [text[a:b] for _, a, b in every] == numbers
+
+
 def test_personal_data_rows(spark):
     rows = personal_data.personal_data(documents(spark, [None, "", "write to a@b.de"])).collect()
     assert [(r.n_email, r.spans) for r in sorted(rows, key=lambda r: r.doc_id)] == [(0, ""), (0, ""), (1, "email:9:15")]
