@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewatch.llm import (
-    decontamination, license_scan, near_duplicates, packing, personal_data, quality_rules, repeated_lines, sharding,
-    token_counts, token_files,
+    decontamination, license_scan, near_duplicates, packing, personal_data, piece_encoding, quality_rules,
+    repeated_lines, sharding, token_counts, token_files,
 )
 from pacewatch.session import fresh_path
 
@@ -82,3 +82,14 @@ def token_offsets(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_path(spark, "token-files")
     token_files.write_token_files(_documents(spark, root), path, _vocabulary("byte_bpe_50k.json"), end_id=2)
     return token_files.token_offsets(spark, path)
+
+
+def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents to pieces, decode them again and give digests of ids and texts."""
+    model = _vocabulary("piece_bpe_32k.model")
+    decoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(_documents(spark, root), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
