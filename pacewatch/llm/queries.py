@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewatch.llm import (
-    decontamination, license_scan, near_duplicates, packing, personal_data, piece_encoding, quality_rules,
+    alignment, decontamination, license_scan, near_duplicates, packing, personal_data, piece_encoding, quality_rules,
     repeated_lines, sharding, token_counts, token_files,
 )
 from pacewatch.session import fresh_path
@@ -93,3 +93,14 @@ def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def vocabulary_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of all documents in two vocabularies and measure how usual their links are."""
+    docs, model = _documents(spark, root), _vocabulary("piece_bpe_32k.model")
+    aligned = alignment.align_texts(docs, _vocabulary("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return alignment.measure_documents(docs, aligned, pieces=32_000).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
