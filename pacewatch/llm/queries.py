@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewatch.llm import (
-    alignment, decontamination, license_scan, near_duplicates, packing, personal_data, piece_encoding, quality_rules,
-    repeated_lines, sharding, token_counts, token_files,
+    alignment, decontamination, divergence, license_scan, near_duplicates, packing, personal_data, piece_encoding,
+    quality_rules, repeated_lines, sharding, token_counts, token_files,
 )
 from pacewatch.session import fresh_path
 
@@ -104,3 +104,8 @@ def vocabulary_alignment(spark: SparkSession, root: str) -> DataFrame:
     return alignment.measure_documents(docs, aligned, pieces=32_000).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the sources of each language over all documents by the terms they use."""
+    return divergence.source_divergence(_documents(spark, root), min_documents=10, top=10)
