@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pacewatch.llm.piece_encoding import PieceCodec, grouped
+from pacewatch.llm.piece_encoding import PieceCodec
 from pacewatch.llm.storage import stored
-from pacewatch.llm.tokens import TextEncoder
+from pacewatch.llm.tokens import TextEncoder, grouped
 from pacewatch.session import ship_package
 
 #: Characters of text that are aligned together; bounds a worker's memory.
@@ -59,7 +59,7 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns of ALIGNED from n_a on, for whole texts with a space put before them."""
-        packed = [self.a.encode(" " + t) if t else b"" for t in texts], self.b.encode(texts)
+        packed = self.a.encode_all([" " + t if t else "" for t in texts]), self.b.encode(texts)
         ids = [np.frombuffer(b"".join(p), np.int32) for p in packed]
         bounds = [np.cumsum([0, *(len(x) // 4 for x in p)]) for p in packed]
         (size_a, whole_a), (size_b, whole_b) = map(self._spelled, ids, bounds, (self.bytes_a, self.bytes_b))

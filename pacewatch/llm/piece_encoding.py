@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import partial
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,16 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewatch.llm.tokens import grouped
 from pacewatch.session import ship_package
 
 #: Stands for a space in the vocabulary's pieces.
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 #: Words whose ids a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: Characters of text whose new words are merged together.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 
 
 class PieceCodec:
@@ -156,7 +158,7 @@ class PieceCodec:
             self.known.clear()
         texts = [t.replace(SPACE, " ") if SPACE in t else t for t in texts]
         split = [[] if not t else self.words.findall(" " + t) if "  " in t or t[0] == " " else t.split(" ") for t in texts]
-        if new := list(set().union(*split).difference(self.known)):
+        if new := list(set(filterfalse(self.known.__contains__, chain.from_iterable(split)))):
             self._merge(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
@@ -191,18 +193,6 @@ def codec(path: str) -> PieceCodec:
     return _codecs[path]
 
 
-def grouped(texts: pa.Array, characters: int):
-    """The texts of a column in groups of about so many characters; missing ones are empty."""
-    group, held = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        held += len(group[-1])
-        if held > characters:
-            yield group
-            group, held = [], 0
-    yield group
-
-
 def id_lists(packed: list[bytes]) -> pa.ListArray:
     """Packed ids as an Arrow column of lists."""
     ends = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)

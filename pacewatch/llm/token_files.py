@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pacewatch.llm.storage import stored
-from pacewatch.llm.tokens import encoder, packed
+from pacewatch.llm.tokens import encoder, grouped, packed
 from pacewatch.session import ship_package
 
+#: Characters of text whose new words are encoded together.
+TOGETHER = 1_000_000
+
 
 def _encoded(batches, path: str, end: bytes):
-    encode = encoder(path).encode
     for batch in batches:
-        ids = [encode(text or "") + end for text in batch.column("text").to_pylist()]
+        ids = [x + end for texts in grouped(batch.column("text"), TOGETHER) for x in encoder(path).encode_all(texts)]
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])

@@ -1,15 +1,20 @@
 """Token ids of whole texts, exactly as the tokenizers library gives them.
 
-Words recur, and both vocabularies here never join text across the start of a run of white
-space.  So each distinct word is encoded by the library once per worker, and a text's ids are
-the joined ids of its words.
+Words recur, and the usual vocabularies never join text across the start of a run of white
+space.  So each distinct word is encoded once per worker, and a text's ids are the joined ids of
+its words.  Vocabularies that part texts in another way are left to the library as a whole.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
+from itertools import chain, filterfalse
 
+import numpy as np
+import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 #: White space as Unicode defines it; the library splits by the same characters.
@@ -19,7 +24,7 @@ EDGES = re.compile(f"[{SPACE}]|$").match
 #: Latin letters and the marks after them, which the vocabularies' patterns always part.
 PLAIN = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-/:-@\[-`{-~]*)").fullmatch
 #: Words remembered by a worker before it starts afresh; bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def packed(ids: list[int]) -> bytes:
@@ -27,6 +32,22 @@ def packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+#: How byte-level vocabularies part a text, and those of lower-case words.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LOWER_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _parting(settings: dict) -> str | None:
+    """The pattern by which a vocabulary parts texts, if it is one of the two above."""
+    first = settings["pre_tokenizer"] or {}
+    first = first.get("pretokenizers", [first])[0]
+    if settings["normalizer"] is None and first.get("use_regex") and not first["add_prefix_space"]:
+        return BYTE_LEVEL
+    steps = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
+    known = steps == ["NFC", "Replace", "Lowercase"] and first.get("pattern") == {"Regex": LOWER_WORDS}
+    return LOWER_WORDS if known else None
+
+
 class _Pieces(dict):
     """Packed ids of pieces of text, encoded at their first use."""
 
@@ -53,6 +74,39 @@ class TextEncoder:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.spelling = {b: chr(256 + i) for i, b in enumerate(hidden)}
+        settings = json.loads(self.tokenizer.to_str())
+        self.parting = _parting(settings)
+        self.ranks = self._ranks(settings["model"]) if self.parting == BYTE_LEVEL else None
+
+    def _ranks(self, model: dict) -> tiktoken.Encoding | None:
+        """The vocabulary as ranks, which encode many words in one call.
+
+        Both ways agree if ids follow the order of the merges and every token merges to itself.
+        """
+        merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        tokens = {t: i for t, i in model["vocab"].items() if i < 256 + len(merges)}
+        if [tokens.get(m) for m in merges] != [*range(256, 256 + len(merges))]:
+            return None
+        if any([t.id for t in self.model.tokenize(t)] != [i] for t, i in tokens.items()):
+            return None
+        value = {chr(b): b for b in range(256) if b not in self.spelling} | {c: b for b, c in self.spelling.items()}
+        ranks = {bytes(map(value.__getitem__, t)): i for t, i in tokens.items()}
+        self.spaced = np.zeros(len(ranks), bool)
+        self.spaced[[i for t, i in ranks.items() if t[0] == 32]] = True
+        return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+
+    def _learn(self, split: list[list[str]]) -> None:
+        """Remember new words of Latin letters, encoded in one call."""
+        new = set(filterfalse(self.words.__contains__, chain.from_iterable(split)))
+        plain = list(filter(PLAIN, new))
+        if self.ranks is None or not plain:
+            return
+        if len(self.words) + len(plain) > REMEMBERED:
+            self.words.clear()
+        ids = self.ranks.encode_to_numpy(" " + " ".join(plain), disallowed_special=())
+        bounds = (4 * np.append(np.flatnonzero(self.spaced[ids]), len(ids))).tolist()
+        ids = ids.astype("<u4").tobytes()
+        self.words.update(zip(plain, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
 
     def _letters(self, letters: str, before: str) -> bytes:
         """Ids of Latin letters, with ``before`` as spelled in front; one unit for the merges."""
@@ -84,7 +138,18 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a whole text, without special tokens added."""
-        first, *rest = text.split(" ")
+        return self._joined(text, text.split(" "))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of whole texts; their new words are learned together."""
+        split = [text.split(" ") for text in texts]
+        self._learn(split)
+        return list(map(self._joined, texts, split))
+
+    def _joined(self, text: str, words: list[str]) -> bytes:
+        if self.parting is None:
+            return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        first, *rest = words
         ids = list(map(self.words.__getitem__, rest))
         if None in ids or (first and EDGES(first[-1])):
             return b"".join(map(self.runs.__getitem__, RUNS.findall(text)))
@@ -99,3 +164,15 @@ def encoder(path: str) -> TextEncoder:
     if path not in _encoders:
         _encoders[path] = TextEncoder(path)
     return _encoders[path]
+
+
+def grouped(texts: pa.Array, characters: int):
+    """The texts of a column in groups of about so many characters; missing ones are empty."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        held += len(group[-1])
+        if held > characters:
+            yield group
+            group, held = [], 0
+    yield group

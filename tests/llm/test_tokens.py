@@ -6,12 +6,13 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from frames import documents
 from pacewatch.llm import packing, token_counts, token_files
 from pacewatch.llm.tokens import TextEncoder, packed
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 ODD = [
     "", " ", "  ", "a  b", "a \n b", "\n", "a\n b ", "x<|endoftext|>y  <|endoftext|>", "don't we'll I'M 's", "a\x1cb! \x1c \x85 c",
@@ -37,6 +38,25 @@ def test_ids_equal_the_library(name):
         assert encoder.encode(text) == packed(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_texts_learned_together(name, sf001):
+    encoder, library = TextEncoder(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
+    texts = [r["text"] or "" for r in pq.read_table(f"{sf001}/documents.parquet", columns=["text"]).to_pylist()]
+    texts += ODD + random_texts(2000, 9)
+    expected = [packed(ids.ids) for ids in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode_all(texts) == expected
+    assert encoder.encode_all(texts) == expected
+
+
+def test_other_ways_to_part_texts_are_left_to_the_library(tmp_path):
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
+    library.save(str(tmp_path / "joined.json"))
+    for text in ODD:
+        expected = packed(library.encode(text, add_special_tokens=False).ids)
+        assert TextEncoder(str(tmp_path / "joined.json")).encode(text) == expected
+
+
 def test_counts_equal_the_library():
     counter = token_counts.PieceCounter(vocabulary("piece_bpe_32k.model"))
     library = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
