@@ -1,8 +1,9 @@
 """Token ids of whole texts, exactly as the tokenizers library gives them.
 
-Words recur, and the usual vocabularies never join text across the start of a run of white
-space.  So each distinct word is encoded once per worker, and a text's ids are the joined ids of
-its words.  Vocabularies that part texts in another way are left to the library as a whole.
+Byte-level vocabularies encode texts of Latin letters by the ranks of their tokens.  Otherwise,
+as words recur and the usual vocabularies never join text across the start of a run of white
+space, each distinct word is encoded once per worker, and a text's ids are the joined ids of its
+words.  Vocabularies that part texts in another way are left to the library as a whole.
 """
 
 from __future__ import annotations
@@ -10,9 +11,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from itertools import chain, filterfalse
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
@@ -23,6 +22,8 @@ RUNS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 EDGES = re.compile(f"[{SPACE}]|$").match
 #: Latin letters and the marks after them, which the vocabularies' patterns always part.
 PLAIN = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-/:-@\[-`{-~]*)").fullmatch
+#: Characters beyond Latin letters, whose kinds may differ between versions of Unicode.
+UNUSUAL = re.compile("[^\x00-\u024f]").search
 #: Words remembered by a worker before it starts afresh; bounds its memory.
 REMEMBERED = 500_000
 
@@ -76,10 +77,11 @@ class TextEncoder:
         self.spelling = {b: chr(256 + i) for i, b in enumerate(hidden)}
         settings = json.loads(self.tokenizer.to_str())
         self.parting = _parting(settings)
+        self.special = [token["content"] for token in settings["added_tokens"]]
         self.ranks = self._ranks(settings["model"]) if self.parting == BYTE_LEVEL else None
 
     def _ranks(self, model: dict) -> tiktoken.Encoding | None:
-        """The vocabulary as ranks, which encode many words in one call.
+        """The vocabulary as ranks of byte strings, which encode a whole text in one fast call.
 
         Both ways agree if ids follow the order of the merges and every token merges to itself.
         """
@@ -91,23 +93,8 @@ class TextEncoder:
             return None
         value = {chr(b): b for b in range(256) if b not in self.spelling} | {c: b for b, c in self.spelling.items()}
         ranks = {bytes(map(value.__getitem__, t)): i for t, i in tokens.items()}
-        self.spaced = np.zeros(len(ranks), bool)
-        self.spaced[[i for t, i in ranks.items() if t[0] == 32]] = True
         return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
 
-    def _learn(self, split: list[list[str]]) -> None:
-        """Remember new words of Latin letters, encoded in one call."""
-        new = set(filterfalse(self.words.__contains__, chain.from_iterable(split)))
-        plain = list(filter(PLAIN, new))
-        if self.ranks is None or not plain:
-            return
-        if len(self.words) + len(plain) > REMEMBERED:
-            self.words.clear()
-        ids = self.ranks.encode_to_numpy(" " + " ".join(plain), disallowed_special=())
-        bounds = (4 * np.append(np.flatnonzero(self.spaced[ids]), len(ids))).tolist()
-        ids = ids.astype("<u4").tobytes()
-        self.words.update(zip(plain, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
-
     def _letters(self, letters: str, before: str) -> bytes:
         """Ids of Latin letters, with ``before`` as spelled in front; one unit for the merges."""
         letters = letters.lower() if self.lower else letters
@@ -138,18 +125,11 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a whole text, without special tokens added."""
-        return self._joined(text, text.split(" "))
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of whole texts; their new words are learned together."""
-        split = [text.split(" ") for text in texts]
-        self._learn(split)
-        return list(map(self._joined, texts, split))
-
-    def _joined(self, text: str, words: list[str]) -> bytes:
+        if self.ranks and not UNUSUAL(text) and not any(token in text for token in self.special):
+            return self.ranks.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
         if self.parting is None:
             return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *rest = words
+        first, *rest = text.split(" ")
         ids = list(map(self.words.__getitem__, rest))
         if None in ids or (first and EDGES(first[-1])):
             return b"".join(map(self.runs.__getitem__, RUNS.findall(text)))

@@ -39,13 +39,12 @@ def test_ids_equal_the_library(name):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_of_texts_learned_together(name, sf001):
+def test_ids_of_whole_documents(name, sf001):
     encoder, library = TextEncoder(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
     texts = [r["text"] or "" for r in pq.read_table(f"{sf001}/documents.parquet", columns=["text"]).to_pylist()]
-    texts += ODD + random_texts(2000, 9)
+    texts += [t.encode("ascii", "ignore").decode() for t in texts + ODD + random_texts(2000, 9)]
     expected = [packed(ids.ids) for ids in library.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode_all(texts) == expected
-    assert encoder.encode_all(texts) == expected
+    assert list(map(encoder.encode, texts)) == expected
 
 
 def test_other_ways_to_part_texts_are_left_to_the_library(tmp_path):
