@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewatch.functions.time import floor_minutes_between, local_format, minutes
-from pacewatch.session import if_exists
+from pacewatch.session import fresh_path, if_exists
 from pacewatch.settings import DEFAULT, Settings
 
 TIE_ORDER = ["running_over", "last_refresh", "open_tickets"]
@@ -144,6 +144,9 @@ def append_to_outbox(spark, messages: DataFrame, path: str) -> None:
     stored = "scope string, ts timestamp, text string, blocks string, date date"
     existing = if_exists(lambda: spark.read.schema(stored).parquet(path))
     if existing is not None:
+        staged = fresh_path(spark, "messages")
+        keyed.write.parquet(staged)
+        keyed = spark.read.schema(stored).parquet(staged)
         first, last = keyed.agg(F.min("date"), F.max("date")).first()
         existing = existing.where(F.col("date").between(F.lit(first), F.lit(last))).select("scope", "ts", "date")
         keyed = keyed.join(existing, ["scope", "ts", "date"], "left_anti")

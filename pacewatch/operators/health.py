@@ -14,12 +14,8 @@ from pacewatch.operators.alerts import flag_columns
 from pacewatch.settings import DEFAULT, Settings
 
 
-def open_ticket_changes(issues: DataFrame, project: str, user: str, settings: Settings = DEFAULT) -> DataFrame:
-    """+1 / -1 per fetch time when a ticket enters or leaves the open queue.
-
-    Summed up to an instant, the changes give the number of tickets whose latest
-    observation by then is open, without rebuilding every ticket's state per instant.
-    """
+def ticket_openness(issues: DataFrame, project: str, user: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every observation of a ticket, and whether it shows the ticket in the open queue (1 or 0)."""
     is_open = F.coalesce(
         (F.col("project") == project)
         & F.col("resolution").isNull()
@@ -27,26 +23,39 @@ def open_ticket_changes(issues: DataFrame, project: str, user: str, settings: Se
         & (F.col("assignee").isNull() | (F.col("assignee") == user)),
         F.lit(False),
     ).cast("int")
+    return issues.filter(F.col("key").isNotNull()).select("key", "fetched_at", "response_id", "position", is_open.alias("o"))
+
+
+def openness_changes(observed: DataFrame) -> DataFrame:
+    """+1 / -1 per fetch time when a ticket enters or leaves the open queue.
+
+    Summed up to an instant, the changes give the number of tickets whose latest
+    observation by then is open, without rebuilding every ticket's state per instant.
+    """
     w = Window.partitionBy("key").orderBy("fetched_at", "response_id", "position")
-    obs = issues.filter(F.col("key").isNotNull()).select("key", "fetched_at", "response_id", "position", is_open.alias("o"))
-    delta = obs.withColumn("d", F.col("o") - F.coalesce(F.lag("o").over(w), F.lit(0)))
+    delta = observed.withColumn("d", F.col("o") - F.coalesce(F.lag("o").over(w), F.lit(0)))
     return delta.filter(F.col("d") != 0).groupBy("fetched_at").agg(F.sum("d").cast("bigint").alias("d"))
 
 
 def open_tickets_at(issues: DataFrame, probes: DataFrame, at: str, project: str, user: str,
                     settings: Settings = DEFAULT, out: str = "open_tickets") -> DataFrame:
     """Open-ticket count as of each probe instant, from responses fetched by then."""
-    changes = open_ticket_changes(issues, project, user, settings)
+    changes = openness_changes(ticket_openness(issues, project, user, settings))
     return running_total_at(changes, probes, "fetched_at", at, "d", out)
 
 
-def dataset_refresh_at(load_log: DataFrame, probes: DataFrame, at: str, dataset: str, out: str = "last_refresh") -> DataFrame:
-    """Latest load of ``dataset`` at or before each probe instant, to the minute."""
-    loads = load_log.filter(F.col("dataset") == dataset).select(F.lit(1).alias("_k"), "etl_load_date")
+def refresh_at(loads: DataFrame, probes: DataFrame, at: str, out: str = "last_refresh") -> DataFrame:
+    """Latest ``etl_load_date`` of ``loads`` at or before each probe instant, to the minute."""
+    loads = loads.select(F.lit(1).alias("_k"), "etl_load_date")
     found = latest_before(loads, probes.withColumn("_k", F.lit(1)), ["_k"], "etl_load_date", at, out="_l")
     return found.select(*probes.columns, F.date_trunc("minute", F.col("_l.ts")).alias(out))
 
 
+def dataset_refresh_at(load_log: DataFrame, probes: DataFrame, at: str, dataset: str, out: str = "last_refresh") -> DataFrame:
+    """Latest load of ``dataset`` at or before each probe instant, to the minute."""
+    return refresh_at(load_log.filter(F.col("dataset") == dataset), probes, at, out)
+
+
 def health_tick_replay(
     query_log: DataFrame, load_log: DataFrame, issues: DataFrame, threshold_min: int = 10,
     dataset: str = DEFAULT.freshness_dataset, project: str = DEFAULT.ticket_project,

@@ -111,6 +111,47 @@ SELECT schema_name, table_name,
 FROM m
 """
 
+MONITOR_BOARD_HISTORY = """
+WITH seen AS (
+  SELECT 'sales' AS s, 'order_items' AS t, loaded_at AS seen_at, created_at, loaded_at FROM order_items
+  UNION ALL BY NAME SELECT 'ops' AS s, 'query_log' AS t, captured_at AS seen_at, captured_at, starttime FROM query_log
+  UNION ALL BY NAME SELECT 'ops' AS s, 'load_log' AS t, etl_load_date AS seen_at, etl_load_date FROM load_log WHERE etl_load_date IS NOT NULL
+),
+columns AS (
+  SELECT s, t, date_trunc('hour', seen_at - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR AS h, count(*) AS n,
+         max(created_at) AS created_at, max(loaded_at) AS loaded_at, max(captured_at) AS captured_at,
+         max(starttime) AS starttime, max(etl_load_date) AS etl_load_date
+  FROM seen GROUP BY ALL
+),
+hours AS (
+  SELECT unnest(generate_series(
+    (SELECT date_trunc('hour', min(created_at)) FROM monitor_saves),
+    (SELECT greatest(max(created_at), (SELECT max(seen_at) FROM seen)) FROM monitor_saves), INTERVAL 1 HOUR)) AS as_of
+),
+saves AS (
+  SELECT *, lead(created_at) OVER (PARTITION BY schema_name, table_name ORDER BY created_at, id) AS until FROM monitor_saves
+),
+m AS (
+  SELECT as_of, schema_name, table_name, name, ts_col,
+         (schema_name, table_name) IN (('sales', 'order_items'), ('ops', 'query_log'), ('ops', 'load_log')) AS readable
+  FROM hours JOIN saves ON created_at <= as_of AND (until IS NULL OR until > as_of)
+),
+r AS (
+  SELECT as_of, schema_name, table_name, name, ts_col, readable, coalesce(sum(n), 0) AS n,
+         max(CASE ts_col WHEN 'created_at' THEN created_at WHEN 'loaded_at' THEN loaded_at WHEN 'captured_at' THEN captured_at
+             WHEN 'starttime' THEN starttime WHEN 'etl_load_date' THEN etl_load_date END) AS max_ts
+  FROM m LEFT JOIN columns ON s = schema_name AND t = table_name AND h <= as_of
+  GROUP BY ALL
+)
+SELECT as_of, schema_name, table_name, coalesce(nullif(name, ''), schema_name || '.' || table_name) AS display_name,
+       CASE WHEN NOT readable THEN 'error' WHEN coalesce(ts_col, '') = '' THEN 'no time column'
+            WHEN (table_name, ts_col) NOT IN (('order_items', 'created_at'), ('order_items', 'loaded_at'), ('query_log', 'captured_at'),
+                 ('query_log', 'starttime'), ('load_log', 'etl_load_date')) THEN 'error'
+            WHEN max_ts IS NULL THEN 'no data' ELSE 'ok' END AS state,
+       CASE WHEN readable THEN CAST(n AS BIGINT) END AS row_count, max_ts
+FROM r
+"""
+
 STALE_MONITOR_COUNT = f"""
 WITH b AS ({MONITOR_BOARD}),
 f AS (

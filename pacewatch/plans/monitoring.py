@@ -62,6 +62,13 @@ def run_monitor_board(spark: SparkSession, root: str, settings: Settings = DEFAU
     return mon.monitor_board(registry, metrics, settings)
 
 
+def run_monitor_board_history(spark: SparkSession, root: str) -> DataFrame:
+    """The monitor board at every whole hour, from the registry and the tables as they were then."""
+    arrival = {"order_items": "loaded_at", "query_log": "captured_at", "load_log": "etl_load_date"}
+    tables = {key: (df, arrival[key[1]]) for key, df in readable_tables(spark, root).items()}
+    return mon.monitor_board_history(spark, Warehouse(spark, root).monitor_saves, tables)
+
+
 def run_stale_monitor_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return mon.stale_monitor_count(run_monitor_board(spark, root), instants(spark, as_of))
 

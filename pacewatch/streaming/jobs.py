@@ -51,11 +51,17 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def store_facts(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
+    """Keep the rows of a micro-batch in a folder of its own, which a replay of the batch overwrites."""
+    df.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/batch={batch_id}")
+
+
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     found = if_exists(lambda: spark.read.schema(ddl).parquet(path))
     return spark.createDataFrame([], ddl) if found is None else found
 
@@ -104,7 +110,7 @@ def stream_sales_kpis(
             F.col("lines").cast("bigint").alias("lines"),
             F.to_date(F.col("w.start")).alias("day"),
         )
-        _overwrite_partitions(out, table, "day")
+        overwrite_partitions(out, table, "day")
 
     run_available(
         daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -112,7 +118,7 @@ def stream_sales_kpis(
 
 
 def read_sales_kpis(spark: SparkSession, table: str) -> DataFrame:
-    return _read_or_empty(spark, table, SALES_DDL).select("day", "revenue", "cm1", "cm2", "last_order_at", "lines")
+    return read_or_empty(spark, table, SALES_DDL).select("day", "revenue", "cm1", "cm2", "last_order_at", "lines")
 
 
 # ---------------------------------------------------------------------------
@@ -128,13 +134,13 @@ def stream_daily_summary(spark: SparkSession, source: str, checkpoint: str, tabl
     counts = hi.daily_summary(events)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(batch.select(*hi.COUNTER_NAMES, "date"), table, "date")
+        overwrite_partitions(batch.select(*hi.COUNTER_NAMES, "date"), table, "date")
 
     run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
 
 
 def read_daily_summary(spark: SparkSession, table: str) -> DataFrame:
-    return _read_or_empty(spark, table, SUMMARY_DDL).select("date", *hi.COUNTER_NAMES)
+    return read_or_empty(spark, table, SUMMARY_DDL).select("date", *hi.COUNTER_NAMES)
 
 
 FRESHNESS_DDL = "last_refresh timestamp, loads bigint, dataset string"
@@ -144,8 +150,8 @@ def stream_freshness(spark: SparkSession, source: str, checkpoint: str, table: s
     """Keep each dataset's latest load (to the minute) and load count current.
 
     No instant bound is applied here; freshness status is judged when the table is read,
-    so a dataset that stops loading still turns stale.  Every micro-batch adds the new totals
-    of its datasets; both only grow, so the greatest are the current ones.
+    so a dataset that stops loading still turns stale.  Every micro-batch replaces the table,
+    one row per dataset, with the totals of all.
     """
     loads = landed(spark, source, schemas.LOAD_LOG, files_per_batch)
     latest = loads.groupBy("dataset").agg(
@@ -155,16 +161,14 @@ def stream_freshness(spark: SparkSession, source: str, checkpoint: str, table: s
     totals = latest.select(
         F.date_trunc("minute", "last_load").alias("last_refresh"), F.col("loads").cast("bigint").alias("loads"), "dataset"
     )
-    run_available(
-        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(_append_once(table))
-    )
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(table)
+
+    run_available(totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace))
 
 
 def read_freshness(spark: SparkSession, table: str) -> DataFrame:
-    return _read_or_empty(spark, table, FRESHNESS_DDL).groupBy("dataset").agg(
-        F.max("last_refresh").alias("last_refresh"), F.max("loads").alias("loads")
-    )
+    return read_or_empty(spark, table, FRESHNESS_DDL).select("dataset", "last_refresh", "loads")
 
 
 # ---------------------------------------------------------------------------
@@ -194,7 +198,12 @@ def _records(rows: pd.DataFrame) -> list:
 SECOND_US = 1_000_000
 
 
-def _buffered(step, order_cols, in_ddl: str, out_ddl: str, first_of=None):
+def _watermark(late: str) -> str:
+    """The delay of a watermark that still lets rows through which are exactly ``late``."""
+    return f"{late} 1 second"
+
+
+def _buffered(step, order_cols, in_ddl: str, out_ddl: str, first_of=None, ends_ms=None):
     """Wrap ``step(rows, carried) -> (accepted_mask, carried)`` into a state function.
 
     The state holds the carried value and the rows not yet released, as JSON.  Rows of whole
@@ -202,6 +211,7 @@ def _buffered(step, order_cols, in_ddl: str, out_ddl: str, first_of=None):
     so rows of one second are judged together; the rest wait, with an event-time timeout at
     the end of the earliest second.  With ``first_of``, only the first row of each value of
     that column can count and the others are dropped, which bounds the state of a hot key.
+    ``ends_ms`` tells of a key when its last row can be, in milliseconds; its state goes then.
     """
     in_cols = [n for n, _ in _columns(in_ddl)]
     out_cols = [n for n, _ in _columns(out_ddl)]
@@ -216,6 +226,8 @@ def _buffered(step, order_cols, in_ddl: str, out_ddl: str, first_of=None):
         if not state.hasTimedOut:
             frames += [b[in_cols] for b in batches if not b.empty]
         if not frames:
+            if ends_ms:
+                state.remove()
             return
         rows = _typed(frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True), in_ddl)
         if first_of:
@@ -229,10 +241,15 @@ def _buffered(step, order_cols, in_ddl: str, out_ddl: str, first_of=None):
             out = ready[keep]
             if not out.empty:
                 yield _typed(out, out_ddl)[out_cols]
+        if pending.empty and ends_ms and ends_ms(key) <= state.getCurrentWatermarkMs():
+            state.remove()
+            return
         buffer_json = json.dumps(_records(pending)) if not pending.empty else ""
         state.update((json.dumps(carried), buffer_json))
         if not pending.empty:
             state.setTimeoutTimestamp((int(pending["_tu"].min()) // SECOND_US + 1) * 1000)
+        elif ends_ms:
+            state.setTimeoutTimestamp(ends_ms(key))
 
     return fn
 
@@ -282,7 +299,7 @@ def stream_error_cooldown(
         first_of="_tsec",
     )
     accepted = (
-        keyed.withWatermark("ts", late)
+        keyed.withWatermark("ts", _watermark(late))
         .groupBy("scope", "error_type")
         .applyInPandasWithState(fn, _COOLDOWN_OUT, "carried string, buffer string", "append",
                                 GroupStateTimeout.EventTimeTimeout)
@@ -296,7 +313,7 @@ def stream_error_cooldown(
 
 
 def read_error_cooldown(spark: SparkSession, table: str) -> DataFrame:
-    return _read_or_empty(spark, table, COOLDOWN_DDL).select(*COOLDOWN_COLUMNS)
+    return read_or_empty(spark, table, COOLDOWN_DDL).select(*COOLDOWN_COLUMNS)
 
 
 ALERT_DDL = (
@@ -334,7 +351,8 @@ def stream_alert_dedup(
     """Alert suppression on a stream of health observations, feeding the outbox.
 
     Observations may arrive up to ``late`` after their time; the alertable ones of a scope and
-    15-minute bucket are judged in time order once the watermark passes them.  Alerts go to
+    15-minute bucket are judged in time order once the watermark passes them, and the state of a
+    bucket goes when it has passed its end.  Alerts go to
     ``table``, and their messages to ``outbox``, from which they are delivered.
     """
     ticks = landed(spark, source, schemas.HEALTH_TICKS, files_per_batch)
@@ -344,9 +362,10 @@ def stream_alert_dedup(
         "threshold_min", F.unix_micros("last_refresh").alias("_refresh"), "running_over", "open_tickets",
     )
     order = ["_tu", "running_over", "_refresh", "open_tickets"]
-    fn = _buffered(_alert_step, order, _ALERT_IN, _ALERT_OUT)
+    width_ms = settings.alert_bucket_min * 60_000
+    fn = _buffered(_alert_step, order, _ALERT_IN, _ALERT_OUT, ends_ms=lambda key: int(key[1]) // 1000 + width_ms)
     alerts = (
-        cand.withWatermark("ts", late)
+        cand.withWatermark("ts", _watermark(late))
         .groupBy("scope", "_bucket")
         .applyInPandasWithState(fn, _ALERT_OUT, "carried string, buffer string", "append",
                                 GroupStateTimeout.EventTimeTimeout)
@@ -369,4 +388,4 @@ def stream_alert_dedup(
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    return _read_or_empty(spark, table, ALERT_DDL).select(*al.ALERT_COLUMNS)
+    return read_or_empty(spark, table, ALERT_DDL).select(*al.ALERT_COLUMNS)

@@ -24,3 +24,26 @@ STREAM_FRESHNESS = """
 SELECT dataset, date_trunc('minute', max(etl_load_date)) AS last_refresh, CAST(count(*) AS BIGINT) AS loads
 FROM load_log GROUP BY dataset
 """
+
+STREAM_LAST_HOUR_REVENUE = """
+WITH l AS (
+  SELECT created_at, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, price_to_pay + item_shipping_amount AS g,
+         CASE WHEN payment_method = 'boleto' THEN 0.65 WHEN payment_method = 'pix' THEN 0.75 ELSE 1 END AS w
+  FROM order_items
+  WHERE is_solid = 1 AND NOT starts_with(upper(coalesce(voucher_code, '')), 'TV')
+    AND platform IS NOT NULL AND platform <> 'marketplace'
+),
+minute AS (
+  SELECT DISTINCT date_trunc('minute', created_at) + to_minutes(CAST(k AS BIGINT)) AS as_of
+  FROM l, range(0, 92) r(k)
+),
+clock AS (
+  SELECT as_of, as_of AT TIME ZONE 'America/Sao_Paulo' AS local,
+         as_of - CASE WHEN hour(local) = 0 AND minute(local) < 30 THEN to_minutes(minute(local) + 1) ELSE to_minutes(0) END AS now
+  FROM minute
+)
+SELECT as_of, CAST(coalesce(sum(w * g), 0) AS DOUBLE) AS last_hour_revenue, CAST(count(*) AS BIGINT) AS lines
+FROM clock JOIN l ON day = CAST(now AT TIME ZONE 'America/Sao_Paulo' AS DATE)
+  AND created_at > date_trunc('minute', now - INTERVAL 1 HOUR) AND created_at <= as_of
+GROUP BY as_of
+"""

@@ -63,6 +63,7 @@ CASES = {
     "monitor_upsert": (monitoring.run_monitor_upsert, monitoring_sql.MONITOR_UPSERT),
     "monitor_registry_json": (monitoring.monitor_registry_json, monitoring_sql.MONITOR_REGISTRY_JSON),
     "table_metrics": (monitoring.run_table_metrics, monitoring_sql.TABLE_METRICS),
+    "monitor_board_history": (monitoring.run_monitor_board_history, monitoring_sql.MONITOR_BOARD_HISTORY),
     "monitor_board": (monitoring.run_monitor_board, monitoring_sql.MONITOR_BOARD),
     "stale_monitor_count": (monitoring.run_stale_monitor_count, monitoring_sql.STALE_MONITOR_COUNT),
     "anomaly_flags": (health.run_anomaly_flags, health_sql.ANOMALY_FLAGS),

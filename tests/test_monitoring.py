@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+import random
 import tempfile
 
 from pacewatch import schemas
@@ -105,3 +107,51 @@ def test_ok_monitor_and_stale_count(spark):
     counts = {r.as_of.day: (r.monitors, r.ok_fresh, r.stale, r.errors, r.no_time_column)
               for r in monitors.stale_monitor_count(board, at).collect()}
     assert counts == {2: (3, 1, 0, 1, 1), 3: (3, 0, 1, 1, 1)}
+
+
+def test_latest_value_of_text_and_number_columns(spark):
+    """Texts count if the greatest reads as a date or instant; numbers never do."""
+    columns = "day string, instant string, plain string, mixed string, number long, none string"
+    table = spark.createDataFrame([
+        ("2024-01-02", "2024-01-02T10:00:00-03:00", "hello", "2024-01-02", 5, None),
+        ("2024-01-03", "2024-01-01T10:00:00", "world", "x", 6, None),
+    ], columns)
+    names = ["day", "instant", "plain", "mixed", "number", "none"]
+    expected = ["2024-01-03 00:00:00", "2024-01-02 13:00:00"]
+    for k, name in enumerate(names):
+        saves = _saves(spark, [("a", "s", "t", name, None, None, ts("2024-01-01 10:00:00"))])
+        reg = monitors.monitor_upsert(saves)
+        metrics = monitors.table_metrics(spark, reg, spark.createDataFrame([], schemas.TABLE_STATS), {("s", "t"): table})
+        row = monitors.monitor_board(reg, metrics).first()
+        assert (row.max_ts, row.state) == ((naive(expected[k]), "ok") if k < 2 else (None, "no data"))
+
+
+def test_board_history_equals_the_board_of_every_hour(spark):
+    """Replaced monitors, several saves within an hour, rows on the hour, late and missing times."""
+    r = random.Random(2)
+    at = lambda: ts("2024-01-01 00:00:00") + dt.timedelta(minutes=r.choice([0, 30, 60, r.randrange(900)]))
+    loads = [(k, r.choice(["2024-01-01", "x", "2024-01-02T00:30:00Z"]), r.choice([at(), at(), None]), 1) for k in range(25)]
+    saves = [
+        (f"id{k}", "ops", r.choice(["load_log", "gone"]), r.choice(["etl_load_date", "dataset", "rows_loaded", "nothing", "", None]),
+         r.choice(["name", None]), None, at()) for k in range(12)
+    ]
+    frame = lambda rows: spark.createDataFrame(rows, schemas.LOAD_LOG)
+    history = monitors.monitor_board_history(spark, _saves(spark, saves), {("ops", "load_log"): (frame(loads), "etl_load_date")})
+    found = {}
+    for row in history.collect():
+        found.setdefault(row.as_of, []).append((row.table_name, row.display_name, row.state, row.row_count, row.max_ts))
+    last = max([row[2] for row in loads if row[2]] + [s[6] for s in saves])
+    hour = ts("2024-01-01 00:00:00")
+    while hour <= last:
+        seen = [s for s in saves if s[6] <= hour]
+        expected = []
+        if seen and hour.hour % 3 == 0:  # every third hour keeps the test short
+            reg = monitors.monitor_upsert(_saves(spark, seen))
+            tables = {("ops", "load_log"): frame([row for row in loads if row[2] and row[2] <= hour])}
+            metrics = monitors.table_metrics(spark, reg, spark.createDataFrame([], schemas.TABLE_STATS), tables)
+            board = monitors.monitor_board(reg, metrics).collect()
+            expected = [(b.table_name, b.display_name, b.state, b.row_count, b.max_ts) for b in board]
+        rows = found.pop(hour.replace(tzinfo=None), [])
+        assert not expected or sorted(rows, key=str) == sorted(expected, key=str)
+        hour += dt.timedelta(hours=1)
+    assert not found

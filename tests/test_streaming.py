@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pacewatch import schemas
-from pacewatch.operators import alerts, cooldown, history
-from pacewatch.streaming import jobs
+from pacewatch.operators import alerts, cooldown, history, sales
+from pacewatch.session import instants
+from pacewatch.streaming import jobs, revenue
 from rows import item, order_items, ts
 
 
@@ -99,3 +100,68 @@ def test_stream_freshness(spark):
     got = {r.dataset: (r.last_refresh, r.loads) for r in jobs.read_freshness(spark, table).collect()}
     assert got == {"d": (dt.datetime(2024, 1, 1, 10, 0), 2), "e": (None, 1)}
     assert jobs.read_freshness(spark, table).filter(F.col("dataset") == "e").count() == 1
+    _land(spark.createDataFrame([(4, "e", ts("2024-01-03 08:00:10"), 1)], schemas.LOAD_LOG), landing, 1)
+    jobs.stream_freshness(spark, landing, checkpoint, table, files_per_batch=None)
+    # The stored table holds one row per dataset, however many batches arrive.
+    assert sorted((r.dataset, r.last_refresh, r.loads) for r in spark.read.parquet(table).collect()) == [
+        ("d", dt.datetime(2024, 1, 1, 10, 0), 2), ("e", dt.datetime(2024, 1, 3, 8, 0), 2),
+    ]
+
+
+def test_events_exactly_as_late_as_promised_are_judged(spark):
+    landing, checkpoint, table = _folders()
+    late, end = ts("2024-01-01 09:00:00"), ts("2100-01-01 00:00:00")
+    parts = [[("a", ts("2024-01-01 12:00:00"))], [("b", late)], [("~end~", end)]]  # a made-up marker row ends it
+    for i, part in enumerate(parts):
+        _land(spark.createDataFrame([(i, s, "long_query", 1, t, None) for s, t in part], schemas.ERROR_EVENTS), landing, i)
+        jobs.stream_error_cooldown(spark, landing, checkpoint, table, files_per_batch=None)
+    assert sorted(r.scope for r in jobs.read_error_cooldown(spark, table).collect()) == ["a", "b"]
+
+    landing, checkpoint, table = _folders()
+    for i, part in enumerate(parts):
+        _land(spark.createDataFrame([(s, t, 10, 1, None, 0, None) for s, t in part], schemas.HEALTH_TICKS), landing, i)
+        jobs.stream_alert_dedup(spark, landing, checkpoint, table, f"{table}-messages", files_per_batch=None)
+    assert sorted(r.scope for r in jobs.read_alerts(spark, table).collect()) == ["a", "b"]
+
+
+def test_alert_state_ends_with_its_bucket(spark):
+    landing, checkpoint, table = _folders()
+    start = ts("2024-01-01 00:00:00")
+    for i in range(3):
+        ticks = [("a", start + dt.timedelta(days=10 * i, hours=k), 10, 1, None, 0, None) for k in range(240)]
+        _land(spark.createDataFrame(ticks, schemas.HEALTH_TICKS), landing, i)
+        jobs.stream_alert_dedup(spark, landing, checkpoint, table, f"{table}-messages", files_per_batch=None)
+    # Only buckets within the promised lateness of the latest tick keep state.
+    assert spark.read.format("statestore").load(checkpoint).count() <= 4
+    assert jobs.read_alerts(spark, table).count() >= 3 * 240 - 4
+
+
+def test_trailing_hour_equals_the_daily_measures(spark, tmp_path):
+    """Lines around midnight and its grace, repeated, without an amount, in any order of arrival."""
+    r = random.Random(4)
+    start = ts("2024-01-10 00:00:00")
+    times = [start + dt.timedelta(seconds=r.choice([0, 7, 30]), minutes=r.choice([r.randrange(0, 300), r.randrange(1400, 1700)]))
+             for _ in range(40)]
+    lines = [
+        item(k, t.strftime("%Y-%m-%d %H:%M:%S"), price=r.choice(["10.5", "3", None]), payment=r.choice(["boleto", "card"]))
+        for k, t in enumerate(times)
+    ]
+    lines += lines[:3]
+    folders = [str(tmp_path / name) for name in ("landing", "checkpoint", "table")]
+    for i in range(2):
+        _land(order_items(spark, lines[i::2]), folders[0], i)
+        revenue.stream_last_hour_revenue(spark, *folders, files_per_batch=None)
+    found = {row.as_of: (round(row.last_hour_revenue, 6), row.lines) for row in revenue.read_last_hour_revenue(spark, folders[2]).collect()}
+    minutes = instants(spark, [start + dt.timedelta(minutes=k) for k in range(0, 1800)])
+    expected = sales.today_kpis(order_items(spark, lines), minutes, whole_minutes=True).collect()
+    assert {k: v[0] for k, v in found.items() if v[0]} == {
+        row.as_of: round(row.last_hour_revenue, 6) for row in expected if row.last_hour_revenue
+    }
+    counted = {}
+    for at in (start + dt.timedelta(minutes=k) for k in range(0, 1800)):
+        local = at - dt.timedelta(hours=3)  # the zone's offset on these days
+        grace = local.minute + 1 if local.hour == 0 and local.minute < 30 else 0
+        hour = at - dt.timedelta(minutes=60 + grace)
+        day = (local - dt.timedelta(minutes=grace)).date()
+        counted[at.replace(tzinfo=None)] = sum(hour < line[2] <= at and line[2].date() == day for line in lines if line[12] == "web")
+    assert {k: v[1] for k, v in found.items()} == {k: n for k, n in counted.items() if n}
