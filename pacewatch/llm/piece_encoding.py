@@ -18,6 +18,7 @@ from pacewatch.session import ship_package
 #: Stands for a space in the vocabulary's pieces.
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
+APART = -1
 #: Words whose ids a worker remembers before it starts afresh; bounds its memory.
 REMEMBERED = 400_000
 #: Characters of text whose new words are merged together.
@@ -69,11 +70,15 @@ class PieceCodec:
             self.letter[ord(c)] = k
             self.symbol[ord(c)] = merged.get(c, -1)
         self.letter[32], self.symbol[32] = self.letter[ord(SPACE)], self.symbol[ord(SPACE)]
-        #: Whether any piece holds two characters side by side; words fall apart where none does.
-        self.joined = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        # Ranks of neighbouring characters: NONE if they are no piece, and APART if no piece holds
+        # them side by side, so that words fall apart there.
+        self.first = np.full((len(letters) + 1, len(letters) + 1), APART, np.int32)
         for p in merged:
             for pair in zip(p, p[1:]):
-                self.joined[letters[pair[0]], letters[pair[1]]] = True
+                self.first[letters[pair[0]], letters[pair[1]]] = NONE
+        for p, i in merged.items():
+            if len(p) == 2 and p[0] in merged and p[1] in merged:
+                self.first[letters[p[0]], letters[p[1]]] = rank[i]
         self.byte_ids = np.flatnonzero(byte)[np.argsort([int(names[i][3:5], 16) for i in np.flatnonzero(byte)])]
 
         spelled = [
@@ -95,31 +100,31 @@ class PieceCodec:
         return np.where(self.pairs[at] == key, self.ranks[at], NONE), self.pieces[at]
 
     def _characters(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols of a text, characters outside the vocabulary as bytes; where parts end; symbols per character."""
+        """Symbols of a text, characters outside the vocabulary as bytes; ranks with the next; symbols per character."""
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         symbols, letters = self.symbol[codes], self.letter[codes]
-        ends = np.append(~self.joined[letters[:-1], letters[1:]], True)
+        ranks = np.append(self.first[letters[:-1], letters[1:]], np.int32(APART))
         sizes = np.ones(len(codes), np.int64)
         if len(strange := np.flatnonzero(symbols < 0)):
             raw = [chr(c).encode() for c in codes[strange].tolist()]
             sizes[strange] = [len(r) for r in raw]
-            symbols, ends = np.repeat(symbols, sizes), np.repeat(ends, sizes)
+            symbols, ranks = np.repeat(symbols, sizes), np.repeat(ranks, sizes)
             hidden = symbols < 0
             symbols[hidden] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-            ends[hidden] = True
-        return symbols, ends, sizes
+            ranks[hidden] = APART
+        return symbols, ranks, sizes
 
     def _merge(self, words: list[str]) -> None:
         """Remember the ids of new words, which lack their first space."""
-        symbols, ends, sizes = self._characters(" " + " ".join(words))
+        symbols, rank, sizes = self._characters(" " + " ".join(words))
         starts = np.cumsum([0, *map(len, words[:-1])]) + np.arange(len(words))
         starts = np.append(np.cumsum(np.append(0, sizes))[starts], len(symbols))
-        ends[starts[1:] - 1] = True
+        rank[starts[1:] - 1] = APART
         out = np.full(len(symbols), -1, np.int32)
-        part = np.cumsum(np.append(0, ends[:-1]), dtype=np.int64)
-        place, rank = np.arange(len(symbols)), np.full(len(symbols), NONE, np.int32)
-        inner = np.flatnonzero(~ends)
-        rank[inner] = self._pair(symbols[inner], symbols[inner + 1])[0]
+        ends = rank == APART
+        part = np.cumsum(np.append(False, ends[:-1]), dtype=np.int32)
+        place = np.arange(len(symbols), dtype=np.int32)
+        rank[ends] = NONE
         while len(symbols):
             first = np.flatnonzero(np.diff(part, prepend=-1))
             lengths = np.diff(np.append(first, len(part)))
