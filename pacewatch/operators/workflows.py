@@ -67,21 +67,11 @@ def latest_execution(status: DataFrame) -> DataFrame:
 def flow_source_fallback(api_rows: DataFrame, page_rows: DataFrame) -> DataFrame:
     """Flows from the API, or from saved pages only when the API yields no flow at all.
 
-    Both candidate lists are tagged with a priority; a global minimum (a one-row
-    aggregate) picks the source, so no count is collected to the driver.
+    The pages are only parsed if the API rows hold no flow; no count is collected to the driver.
     """
-    api = api_rows.filter(F.col("entity") == "flow").select(
-        "namespace", "flow_id", F.lit(0).alias("_pri"), F.lit("api").alias("source")
-    )
-    pages = page_rows.select("namespace", "flow_id", F.lit(1).alias("_pri"), F.lit("page").alias("source"))
-    both = api.unionByName(pages)
-    chosen = both.agg(F.min("_pri").alias("_pri"))
-    return (
-        both.join(F.broadcast(chosen), "_pri")
-        .filter((F.col("source") == "page") | F.col("flow_id").isNotNull())
-        .select("namespace", "flow_id", "source")
-        .distinct()
-    )
+    api = api_rows.filter(F.col("entity") == "flow").select("namespace", "flow_id", F.lit("api").alias("source"))
+    pages = page_rows.filter(~api.exists()).select("namespace", "flow_id", F.lit("page").alias("source"))
+    return api.filter(F.col("flow_id").isNotNull()).unionByName(pages).distinct()
 
 
 def flow_status_board(flows: DataFrame, latest: DataFrame) -> DataFrame:

@@ -11,18 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An ISO-8601 instant: minutes, seconds, up to six digits of a fraction (more are cut), and a
-# 'Z' or an offset of hours with or without minutes.
-_ISO = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d)?(?:[.,](\d{1,6})\d*)?(?:(Z)|([+-]\d\d):?(\d\d)?)$"
+# An ISO-8601 instant: minutes, seconds, a fraction, and a 'Z' or an offset of hours with or without minutes.
+_ISO = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO-8601 instant with its offset, or NULL when the text does not parse."""
-    part = lambda k: F.regexp_extract(text, _ISO, k)
-    seconds = F.when(part(2) == "", ":00").otherwise(part(2))
-    offset = F.when(part(5) == "", "+00:00").otherwise(F.concat(part(5), F.lit(":"), F.rpad(part(6), 2, "0")))
-    whole = F.concat(part(1), seconds, F.lit("."), F.rpad(part(3), 6, "0"), offset)
-    return F.when(F.regexp_like(text, F.lit(_ISO)), F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
+    """An ISO-8601 instant with its offset, or NULL when the text does not parse.  Digits beyond microseconds are cut."""
+    point = F.translate(text, ",", ".")
+    full = F.when(F.substring(text, 17, 1) == ":", point).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substr(text, F.lit(17)))
+    )
+    return F.when(F.regexp_like(text, F.lit(_ISO)), full.try_cast("timestamp"))
 
 
 def _get(v: Column, path: str, type_: str = "string") -> Column:
@@ -37,19 +36,66 @@ def _is_array(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
 
 
-def ticket_json_ingest(responses: DataFrame) -> DataFrame:
-    """One typed row per issue object of successful ticket search responses."""
-    ok = responses.filter((F.col("kind") == "issue_search") & (F.col("status_code") == 200)).select(
-        "response_id", "fetched_at", F.try_parse_json("body").alias("doc")
+WORKFLOW_KINDS = ("flows", "executions", "execution_detail")
+JSON_KINDS = ("issue_search", *WORKFLOW_KINDS)
+KINDS = (*JSON_KINDS, "flow_page")
+
+
+def _strip(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def unwrapped(responses: DataFrame) -> DataFrame:
+    """Every response with what its body holds, each body parsed once.
+
+    ``readable``: the body of a JSON response parses.  ``elements``: the tickets, flows or
+    executions of a successful JSON response.  ``cells``: the cells of every table row of a
+    successful page.  NULL where a response can't have them.
+    """
+    kind, doc = F.col("kind"), F.col("doc")
+    ok = F.col("status_code") == 200
+    array = "array<variant>"
+    tbody = F.regexp_extract("body", r"(?is)<tbody[^>]*>(.*?)</tbody>", 1)
+    cells = F.transform(
+        F.regexp_extract_all(tbody, F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), 1),
+        lambda row: F.transform(
+            F.regexp_extract_all(row, F.lit(r"(?is)<td[^>]*>(.*?)</td>"), 1),
+            lambda cell: _strip(F.regexp_replace(cell, r"<[^>]*>", "")),
+        ),
+    )
+    elements = (
+        F.when(kind == "issue_search", F.when(_is_object(doc), _get(doc, "$.issues", array)))
+        .when(_is_array(doc), _get(doc, "$", array))
+        .when(kind == "execution_detail", F.when(doc.isNotNull(), F.array(doc)))
+        .when(_is_object(doc), F.coalesce(*(_get(doc, f"$.{name}", array) for name in ("results", "flows", "executions"))))
+    )
+    return responses.withColumn("doc", F.when(ok & kind.isin(*JSON_KINDS), F.try_parse_json("body"))).select(
+        *responses.columns, doc.isNotNull().alias("readable"), elements.alias("elements"),
+        F.when(ok & (kind == "flow_page"), cells).alias("cells"),
     )
-    issues = ok.filter(_is_object(F.col("doc"))).select(
-        "response_id", "fetched_at", _get(F.col("doc"), "$.issues", "array<variant>").alias("issues")
+
+
+def row_count(elements: Column, cells: Column) -> Column:
+    """How many typed rows a response of ``unwrapped`` gives."""
+    found = F.when(cells.isNotNull(), F.size(F.filter(cells, lambda row: F.size(row) >= 5))).otherwise(
+        F.size(F.filter(elements, _is_object))
     )
-    items = issues.select(
-        "response_id", "fetched_at", F.posexplode("issues").alias("position", "e")
-    ).filter(_is_object(F.col("e")))
+    return F.greatest(F.coalesce(found, F.lit(0)), F.lit(0)).cast("bigint")
+
+
+def _answered(read: DataFrame, *kinds: str) -> DataFrame:
+    return read.filter(F.col("kind").isin(*kinds) & (F.col("status_code") == 200))
+
+
+def _objects(read: DataFrame, *columns: str) -> DataFrame:
+    # The outer form keeps Spark from testing the array in a filter, for which it would parse the body again.
+    return read.select(*columns, F.posexplode_outer("elements").alias("position", "e")).filter(_is_object(F.col("e")))
+
+
+def ticket_rows(read: DataFrame) -> DataFrame:
+    """One typed row per ticket in responses of ``unwrapped``."""
     e = F.col("e")
-    return items.select(
+    return _objects(_answered(read, "issue_search"), "response_id", "fetched_at").select(
         "response_id",
         "fetched_at",
         F.col("position").cast("int").alias("position"),
@@ -64,30 +110,11 @@ def ticket_json_ingest(responses: DataFrame) -> DataFrame:
     ).withColumn("updated_at", parse_instant(F.col("updated")))
 
 
-WORKFLOW_KINDS = ("flows", "executions", "execution_detail")
-
-
-def workflow_json_ingest(responses: DataFrame) -> DataFrame:
-    """One typed row per flow or execution object of successful workflow API responses."""
-    ok = responses.filter(
-        F.col("kind").isin(*WORKFLOW_KINDS) & (F.col("status_code") == 200)
-    ).select("response_id", "kind", "fetched_at", F.try_parse_json("body").alias("doc"))
-    doc = F.col("doc")
-    elements = (
-        F.when(_is_array(doc), F.try_variant_get(doc, "$", "array<variant>"))
-        .when(F.col("kind") == "execution_detail", F.array(doc))
-        .when(_is_object(doc), F.coalesce(
-            _get(doc, "$.results", "array<variant>"),
-            _get(doc, "$.flows", "array<variant>"),
-            _get(doc, "$.executions", "array<variant>"),
-        ))
-    )
-    items = ok.filter(doc.isNotNull()).select(
-        "response_id", "kind", "fetched_at", F.posexplode(elements).alias("position", "e")
-    ).filter(_is_object(F.col("e")))
+def workflow_rows(read: DataFrame) -> DataFrame:
+    """One typed row per flow or execution in responses of ``unwrapped``."""
     e = F.col("e")
     is_flow = F.col("kind") == "flows"
-    return items.select(
+    return _objects(_answered(read, *WORKFLOW_KINDS), "response_id", "kind", "fetched_at").select(
         "response_id",
         "kind",
         "fetched_at",
@@ -106,30 +133,33 @@ def workflow_json_ingest(responses: DataFrame) -> DataFrame:
     )
 
 
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
-def workflow_html_ingest(responses: DataFrame) -> DataFrame:
-    """Flow rows from saved workflow list pages: each tbody row with at least five cells."""
-    pages = responses.filter((F.col("kind") == "flow_page") & (F.col("status_code") == 200))
-    tbody = F.regexp_extract(F.col("body"), r"(?is)<tbody[^>]*>(.*?)</tbody>", 1)
-    rows = F.regexp_extract_all(tbody, F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), 1)
-    exploded = pages.select(
-        "response_id", "fetched_at", F.posexplode(rows).alias("pos", "tr")
-    ).withColumn(
-        "cells",
-        F.transform(
-            F.regexp_extract_all(F.col("tr"), F.lit(r"(?is)<td[^>]*>(.*?)</td>"), 1),
-            lambda c: _strip(F.regexp_replace(c, r"<[^>]*>", "")),
-        ),
+def page_rows(read: DataFrame) -> DataFrame:
+    """One row per flow listed on the pages of ``unwrapped``: table rows with at least five cells."""
+    rows = _answered(read, "flow_page").select(
+        "response_id", "fetched_at", F.posexplode_outer("cells").alias("position", "cell")
     )
-    return exploded.filter(F.size("cells") >= 5).select(
+    cell = F.col("cell")
+    return rows.filter(F.size(cell) >= 5).select(
         "response_id",
-        (F.col("pos") + 1).cast("int").alias("row_number"),
-        F.col("cells")[0].alias("flow_id"),
-        F.col("cells")[2].alias("namespace"),
-        F.col("cells")[3].alias("last_run"),
-        F.col("cells")[4].alias("status"),
+        (F.col("position") + 1).cast("int").alias("row_number"),
+        cell[0].alias("flow_id"),
+        cell[2].alias("namespace"),
+        cell[3].alias("last_run"),
+        cell[4].alias("status"),
         F.col("fetched_at").alias("extracted_at"),
     )
+
+
+def ticket_json_ingest(responses: DataFrame) -> DataFrame:
+    """One typed row per issue object of successful ticket search responses."""
+    return ticket_rows(unwrapped(responses))
+
+
+def workflow_json_ingest(responses: DataFrame) -> DataFrame:
+    """One typed row per flow or execution object of successful workflow API responses."""
+    return workflow_rows(unwrapped(responses))
+
+
+def workflow_html_ingest(responses: DataFrame) -> DataFrame:
+    """Flow rows from saved workflow list pages: each tbody row with at least five cells."""
+    return page_rows(unwrapped(responses))

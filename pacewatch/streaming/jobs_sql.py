@@ -3,6 +3,8 @@
 A stream that has received every row must hold exactly these rows.
 """
 
+from pacewatch.sources import api_sql
+
 STREAM_SALES_KPIS = """
 WITH l AS (
   SELECT *, price_to_pay + item_shipping_amount AS g,
@@ -47,3 +49,22 @@ FROM clock JOIN l ON day = CAST(now AT TIME ZONE 'America/Sao_Paulo' AS DATE)
   AND created_at > date_trunc('minute', now - INTERVAL 1 HOUR) AND created_at <= as_of
 GROUP BY as_of
 """
+
+RESPONSE_RECEIPTS = f"""
+WITH given AS (
+  SELECT response_id, count(*) AS n FROM (
+    SELECT response_id FROM ({api_sql.TICKET_JSON_INGEST})
+    UNION ALL SELECT response_id FROM ({api_sql.WORKFLOW_JSON_INGEST})
+    UNION ALL SELECT response_id FROM ({api_sql.WORKFLOW_HTML_INGEST})
+  ) GROUP BY response_id
+)
+SELECT r.response_id, r.kind, r.fetched_at,
+       CASE WHEN coalesce(r.kind NOT IN ('issue_search', 'flows', 'executions', 'execution_detail', 'flow_page'), true)
+              THEN 'unknown'
+            WHEN r.status_code IS DISTINCT FROM 200 THEN 'refused'
+            WHEN g.n > 0 THEN 'loaded'
+            WHEN r.kind <> 'flow_page' AND NOT coalesce(json_valid(r.body), false) THEN 'unreadable'
+            ELSE 'empty' END AS outcome,
+       coalesce(g.n, 0) AS row_count
+FROM api_responses r LEFT JOIN given g USING (response_id)
+"""
