@@ -76,9 +76,58 @@ LICENSES = [
     ("cc-by-sa", "sa|sharealike", "(?:cc by sa|creative commons attribution sharealike)(?: [1234] 0)?"),
     ("cc-by-4.0", "by|attribution", "(?:cc by|creative commons attribution) 4 0"),
     ("cc-by-3.0", "by|attribution", "(?:cc by|creative commons attribution) 3 0"),
+    ("cc-by-2.5", "by|attribution", "(?:cc by|creative commons attribution) 2 5"),
+    ("cc-by-2.0", "by|attribution", "(?:cc by|creative commons attribution) 2 0"),
+    ("cc-by-1.0", "by|attribution", "(?:cc by|creative commons attribution) 1 0"),
+    ("cc-by", "attribution", "creative commons attribution"),
     ("public-domain", "domain", "(?:released into|dedicated to|placed in|in) the public domain"),
 ]
 
+#: Names that mean a licence only in a notice that says so ("SPDX-License-Identifier: MIT", "licensed under the GPL").
+BARE_NAMES = [
+    ("agpl", "agpl", "agpl"),
+    ("apache", "apache", "apache"),
+    ("artistic", "artistic", "artistic"),
+    ("boost-1.0", "boost|bsl", "(?:boost|bsl)"),
+    ("bsd", "bsd", "bsd(?: style)?"),
+    ("cddl-1.0", "cddl", "cddl"),
+    ("curl", "curl", "curl"),
+    ("epl", "epl|eclipse", "(?:epl|eclipse public license)"),
+    ("gpl", "gpl|general", "(?:gnu )?(?:gpl|general public license)"),
+    ("isc", "isc", "isc"),
+    ("lgpl", "lgpl", "lgpl"),
+    ("libpng", "libpng", "libpng(?: 2 0)?"),
+    ("mit", "mit|expat", "(?:mit(?: x11)?|expat)"),
+    ("mpl", "mpl|mozilla", "(?:mpl|mozilla public license)"),
+    ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)?"),
+    ("openssl", "openssl", "openssl"),
+    ("php-3.01", "php", "php(?: 3 01)?"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("python-2.0", "python|psf", "(?:python|psf)(?: 2 0)?"),
+    ("ruby", "ruby", "ruby"),
+    ("vim", "vim", "vim"),
+    ("x11", "x11", "x11"),
+    ("zlib", "zlib", "zlib"),
+]
+#: Sentences by which the text of a licence, or its notice in a file's header, is known without any name.
+TEXTS = [
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "noninfringement", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement"),
+    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", "neither the names? of (?:[^ ]+ ){1,12}nor the names of (?:its|their|any) contributors may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("boost-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("apache-2.0", "compliance", "you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0"),
+    ("gpl", "redistribute", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "redistribute", "this library is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", "you just do what the fuck you want to"),
+    ("ofl-1.1", "font", "this font software is licensed under the sil open font license"),
+]
+
 #: How a notice names a licence ({}): priority, certainty, pattern.  The first outweigh the later ones.
 NOTICES = [
     (4, 1.0, "spdx license identifier {}"),
@@ -86,6 +135,14 @@ NOTICES = [
     (2, 0.7, "(?:license|licence|licenses)(?: is| are| type| name)? (?:the )?{}"),
     (1, 0.5, "{}"),
 ]
+#: Bare names that also count right after the word license ("License: BSD"); the others are words of prose too.
+ACRONYMS = {"agpl", "bsd", "cddl-1.0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "ncsa", "zlib"}
+#: Notices in which a bare name counts.
+TAGS = [
+    (4, 1.0, "spdx license identifier {}"),
+    (3, 0.9, "(?:re)?licensed under (?:the )?(?:terms of )?(?:the )?{}"),
+    (3, 0.9, "(?:released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{} licen[cs]e"),
+]
 #: Names that often mean something else ("mit 0,5 Prozent", "Apache 2.4").  Alone, they count only beside a word for licence.
 UNSURE = {b" apache 2", b" freebsd", b" mit 0"}
 
@@ -98,11 +155,18 @@ class Rule(NamedTuple):
     pattern: re.Pattern
 
 
-RULES = [
-    Rule(label, frozenset(keys.encode().split(b"|")), priority, certainty,
-         re.compile(b" (?:%s)(?= )" % notice.format(f"(?:{name})").encode()))
-    for priority, certainty, notice in NOTICES for label, keys, name in LICENSES
-]
+def _rules(notices: list[tuple], names: list[tuple]) -> list[Rule]:
+    return [
+        Rule(label, frozenset(keys.encode().split(b"|")), priority, certainty,
+             re.compile(b" (?:%s)(?= )" % notice.format(f"(?:{name})").encode()))
+        for priority, certainty, notice in notices for label, keys, name in names
+    ]
+
+
+RULES = (
+    _rules([(5, 1.0, "{}")], TEXTS) + _rules(NOTICES, LICENSES) + _rules(TAGS, BARE_NAMES)
+    + _rules([(2, 0.7, "licen[cs]e(?: is| type| name)? {}")], [name for name in BARE_NAMES if name[0] in ACRONYMS])
+)
 
 
 def detections(words: bytes) -> list[tuple[int, int, Rule]]:
@@ -119,7 +183,7 @@ def detections(words: bytes) -> list[tuple[int, int, Rule]]:
         if sure or m.group() not in UNSURE
     ]
     found.sort(key=lambda d: (d[0], -d[1], -d[2].priority))
-    kept, reached = [], [0] * (1 + max(priority for priority, _, _ in NOTICES))
+    kept, reached = [], [0] * (1 + max(rule.priority for rule in RULES))
     for start, end, rule in found:
         if max(reached[rule.priority :]) < end:
             kept.append((start, end, rule))

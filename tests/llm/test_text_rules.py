@@ -94,11 +94,77 @@ def written_out(parsed) -> list[str]:
 
 
 def test_every_name_of_a_license_holds_a_keyword():
-    for label, keywords, name in license_scan.LICENSES:
+    for label, keywords, name in license_scan.LICENSES + license_scan.BARE_NAMES:
         for text in written_out(_parser.parse(name)):
             assert set(keywords.split("|")) & set(text.split()), (label, text)
 
 
+def test_bare_names_count_only_in_notices():
+    labels = lambda text: license_scan.scan(text)[5]
+    for text, label in {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+        "Licensed under MIT": "mit",
+        "licensed under the GPL": "gpl",
+        "Relicensed under the terms of the Artistic": "artistic",
+        "License: BSD": "bsd",
+        "Creative Commons Attribution 2.0": "cc-by-2.0",
+        "Creative Commons Attribution": "cc-by",
+        "She studied at MIT and moved to Boost Mobile.": "",
+        "He lost his license. Ruby and Python are languages; Apache is a people.": "",
+        "Attribution is hard, by and large; ISC meets on Monday, the GPL is debated.": "",
+        "available under the counter, distributed under Boost pressure": "",
+    }.items():
+        assert labels(text) == label, text
+
+
+def test_texts_of_licenses_without_their_names():
+    labels = lambda text: set(license_scan.scan(text)[5].split(","))
+    assert labels(
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        'documentation files (the "Software"), to deal'
+    ) == {"mit"}
+    clause = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided"
+    assert labels(clause) == {"bsd"}
+    assert labels(
+        clause + " that... Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software"
+    ) == {"bsd", "bsd-3-clause"}
+    assert labels("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                  "is hereby granted") == {"isc"}
+    assert labels("you may not use this file except in compliance with the License. You may obtain a copy of the License at\n"
+                  "# http://www.apache.org/licenses/LICENSE-2.0") == {"apache-2.0"}
+    assert labels("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                  "Public License as published") == {"gpl"}
+    assert labels("Permission is hereby granted to enter, free of charge.") == {""}
+
+
+def base_places(text: str) -> tuple:
+    """Number, first and last place and labels of the base phrases, word by word."""
+    words = [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)]
+    found = [
+        (i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(words))
+        if words[i : i + len(phrase.split())] == phrase.decode().split()
+    ]
+    places = [i for i, _ in found]
+    return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted({l for _, l in found}))
+
+
+def test_license_scan_of_a_table_equals_plain_search(spark):
+    r = random.Random(8)
+    parts = ["GNU", "general", "Public", "license", "apache", "CC", "BY", "mit", "MIT license", "x", "É", "\x7f", "0"]
+    texts = [None, "", "cc by " * 30_000, *("".join(r.choice(parts) + r.choice([" ", "-", "\n", ""]) for _ in range(r.randint(0, 40))) for _ in range(300))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(1, "", "x")], "doc_id long, text string, score string")
+    rows = license_scan.scan_licenses(docs).collect()
+    assert len(rows) == len(texts) + 1
+    for row in rows:
+        assert tuple(row)[1:6] == base_places(texts[row.doc_id] or ""), texts[row.doc_id]
+        assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(","))
+    assert license_scan.scan_licenses(docs.limit(0)).collect() == []
+
+
 def test_names_in_full():
     labels = lambda text: license_scan.scan(text)[5]
     assert labels("Creative Commons Attribution-NonCommercial-NoDerivs 3.0") == "cc-by-nc-nd"
