@@ -20,8 +20,8 @@ from pacewatch.session import ship_package
 #: So all pairs are found that differ in under 2 * CHUNKS components, and a pair of sets with a
 #: similarity of 0.8 is missed with a probability of 0.18 ** CHUNKS, about one in a million.
 CHUNKS, CHUNK = 8, 4
-#: Documents of one group that are compared in one go; larger groups are split into blocks.
-BLOCK = 1000
+#: Documents of one group, and shingles in them, that are compared in one go; larger groups are split into blocks.
+BLOCK, BLOCK_SHINGLES = 1000, 2_000_000
 
 
 def chunk_keys(signature: np.ndarray) -> np.ndarray:
@@ -76,14 +76,38 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def apart_from(start: int, count: int, links: list[tuple[int, int]]) -> list[int]:
+    """Those of ``count`` nodes that no chain of links joins to ``start``."""
+    near = [[] for _ in range(count)]
+    for a, b in links:
+        near[a].append(b)
+        near[b].append(a)
+    reached, ahead = {start}, [start]
+    while ahead:
+        for node in near[ahead.pop()]:
+            if node not in reached:
+                reached.add(node)
+                ahead.append(node)
+    return [node for node in range(count) if node not in reached]
+
+
 def _linked(batches, width: int, percent: int):
-    """Spanning links of each group of rows; a group may run over several batches."""
+    """Spanning links (a, b) of each group of rows; a group may run over several batches.
+
+    Where a group holds its leader, documents that aren't joined to it follow without b.
+    """
     group, nodes, sets = None, [], []
 
     def links():
         found = spanning_links(sets, percent) if len(sets) > 1 else []
         a, b = ([nodes[pair[side]] for pair in found] for side in (0, 1))
-        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        if group and group[0] in nodes:
+            apart = [nodes[i] for i in apart_from(nodes.index(group[0]), len(nodes), found)]
+            a, b = a + apart, b + [None] * len(apart)
+        return pa.record_batch(
+            [pa.array([group and group[0]] * len(a), pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())],
+            ["leader", "a", "b"],
+        )
 
     for batch in batches:
         names = zip(*(batch.column(c).to_pylist() for c in ("leader", "low", "high")))
@@ -96,6 +120,48 @@ def _linked(batches, width: int, percent: int):
     yield links()
 
 
+def _compared(texts: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """What ``_linked`` finds in groups of documents named by leader, low and high."""
+    return (
+        with_likely_partner(texts, groups, "doc_id").join(groups, "doc_id").repartition("leader", "low", "high")
+        .sortWithinPartitions("leader", "low", "high")
+        .mapInArrow(partial(_linked, width=width, percent=percent), "leader long, a long, b long")
+    )
+
+
+def _in_blocks(members: DataFrame, number: str) -> DataFrame:
+    """Members of groups with the number of blocks of their group, and the block (``number``) of each."""
+    sizes = members.groupBy("leader").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias(f"{number}s")
+    )
+    return members.join(sizes, "leader").withColumn(number, F.expr(f"cast(pmod(xxhash64(doc_id), {number}s) AS int)"))
+
+
+def group_links(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the documents of each group as all links between them do.
+
+    ``members`` has leader, doc_id and n_shingles.  A large group is split into blocks, each
+    compared together with the group's leader.  Documents joined to the leader need no comparison
+    across blocks; only the others then meet the whole group.  So a group of near copies is read
+    about once, whatever its size.
+    """
+    every = lambda number: F.explode(F.sequence(F.lit(0), F.col(f"{number}s") - 1)).alias(number)
+    members = stored(_in_blocks(members, "high"), "near-blocks")
+    own = members.where("doc_id != leader").select("leader", "doc_id", "high").union(
+        members.where("doc_id = leader").select("leader", "doc_id", every("high"))
+    )
+    found = stored(_compared(texts, own.withColumn("low", F.lit(-1)), width, percent), "near-links")
+    apart = found.where("b IS NULL").select("leader", F.col("a").alias("doc_id"))
+    apart = _in_blocks(members.where("highs > 1").join(apart, ["leader", "doc_id"], "left_semi"), "low")
+    parts = apart.select("leader", "lows").distinct()
+    across = apart.select("leader", "doc_id", "low", every("high")).union(
+        members.join(parts, "leader").select("leader", "doc_id", every("low"), "high")
+    ).distinct()
+    across = stored(across, "near-rest")
+    links = found.where("b IS NOT NULL").select("a", "b")
+    return links if across.isEmpty() else links.union(_compared(texts, across, width, percent).where("b IS NOT NULL").select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are similar: doc_id, n_shingles, component_id, kept.
 
@@ -113,24 +179,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stored(texts.mapInArrow(partial(_signed, width=width), SIGNED), "signatures")
     classes = stored(
         signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
-            F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")
+            F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n_shingles")
         ),
         "shingle-classes",
     )
-    entries = classes.select("doc_id", F.explode("keys").alias("key"))
+    entries = classes.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     leaders = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(entries.join(leaders, "key").select("leader", "doc_id").distinct(), "near-groups")
-    sizes = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    # Each two blocks of a large group meet in a group of their own.
-    block = F.expr("cast(pmod(xxhash64(doc_id), blocks) AS int)")
-    members = members.join(sizes, "leader").select(
-        "leader", "doc_id", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select("leader", "doc_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = (
-        with_likely_partner(texts, members, "doc_id").join(members, "doc_id").repartition("leader", "low", "high")
-        .sortWithinPartitions("leader", "low", "high")
-        .mapInArrow(partial(_linked, width=width, percent=percent), "a long, b long")
-    )
+    members = stored(entries.join(leaders, "key").select("leader", "doc_id", "n_shingles").distinct(), "near-groups")
+    links = group_links(texts, members, width, percent)
     tops = components(links)
     named = classes.select("set_id", F.col("doc_id").alias("node")).join(tops, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component")

@@ -17,6 +17,7 @@ def assign_shards(
 
     The rows of a source are shuffled by a seeded hash of ``key`` and ranked; all rows are then
     ordered by their fractional rank (rank / size of the source) and cut into equal shards.
+    Each source starts at a seeded offset, so that the rows of many small sources spread evenly.
     Counts of shards differ by one at most, for any source by two at most.
 
     Returns the columns of ``rows`` (an own ``shard`` or ``slot`` is replaced) with ``shard``
@@ -35,9 +36,10 @@ def assign_shards(
         "shard-draws",
     )
     in_source = ranked(drawn, "stratum", uniform("draw"), ["draw"])
+    offset = uniform("offset")
     interleaved = stored(
-        in_source.select(
-            "row", "stratum", ((F.col("place") + 0.5) / F.col("total")).alias("fraction"), "draw",
+        in_source.withColumn("offset", F.xxhash64(F.lit(seed), "stratum")).select(
+            "row", "stratum", ((F.col("place") + offset) / F.col("total")).alias("fraction"), "draw",
             F.lit(0).alias("all"),
         ),
         "shard-fractions",

@@ -3,11 +3,13 @@
 import collections
 import os
 import tempfile
+import zlib
 
 from frames import documents, words
 
 import corpus_pipeline
 from pacewatch.llm import sharding
+from pyspark.sql import functions as F
 
 
 def test_shards_match_the_mixture(spark):
@@ -26,6 +28,30 @@ def test_shards_match_the_mixture(spark):
         assert abs(counts["hot"] - 400 / 7) <= 2 and abs(counts["b"] - 150 / 7) <= 2
 
 
+def test_many_small_sources_spread_over_blocks(spark, monkeypatch):
+    positions = []
+    ranked = sharding.ranked
+    monkeypatch.setattr(sharding, "ranked", lambda rows, group, *rest: positions.append(rows) or ranked(rows, group, *rest))
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "concat('host', id) AS source")
+    shards = sharding.assign_shards(docs, shards=24).groupBy("shard").count().collect()
+    assert len(shards) == 24 and max(s["count"] for s in shards) - min(s["count"] for s in shards) <= 1
+    largest = positions[1].groupBy(F.floor(F.col("fraction") * 4096)).count().agg(F.max("count")).first()[0]
+    assert largest < 100
+
+
+def test_document_shards_match_plain_counting(spark):
+    texts = ["é" * 3, "", None, "a b", "a b", *(f"text {i}" for i in range(95))]
+    rows = sharding.document_shards(documents(spark, texts, [f"s{i % 7}" for i in range(100)]), shards=24).collect()
+    places = collections.defaultdict(list)
+    for row in rows:
+        data = (texts[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32, row.law, row.grown_shard) == (len(data) + 8, zlib.crc32(data), "rows", None)
+        places[row.shard].append(row.slot)
+    assert sorted(row.doc_id for row in rows) == list(range(100)) and sorted(places) == list(range(24))
+    assert all(sorted(slots) == list(range(len(slots))) for slots in places.values())
+    assert {len(slots) for slots in places.values()} == {4, 5}
+
+
 def test_shards_of_few_repeated_and_no_rows(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None)]).selectExpr("*", "1 AS shard", "'x' AS block")
     rows = sharding.assign_shards(docs, shards=24).collect()

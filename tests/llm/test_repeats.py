@@ -61,6 +61,44 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {row.component_id for row in rows} == {0}
 
 
+def test_blocks_keep_links_past_the_leader(spark, monkeypatch):
+    # Chains of small edits: neighbours are alike, far ends and most leaders aren't.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    r = random.Random(9)
+    texts = []
+    for start in range(4):
+        text = words(start, 90).split()
+        for _ in range(30):
+            text = list(text)
+            text[r.randrange(20, 90)] = f"new{r.random()}"
+            texts.append(" ".join(text))
+    r.shuffle(texts)
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(86)} for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {row.doc_id: row.component_id for row in rows} == reachable(range(len(texts)), links)
+
+
+def test_near_copies_are_read_about_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    read = []
+    compared = near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda texts, groups, *rest: read.append(groups.count()) or compared(texts, groups, *rest))
+    base = words(1, 400)
+    rows = near_duplicates.near_duplicates(documents(spark, [f"{base} end{i}" for i in range(300)])).collect()
+    assert {row.component_id for row in rows} == {0}
+    assert read == [299 + 30]
+
+
+def test_near_duplicates_of_very_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100_000)
+    base = words(1, 150_000)
+    rows = near_duplicates.near_duplicates(documents(spark, [base, f"{base} x", f"y {base}", words(2, 50_000)])).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == {
+        0: (149_996, 0), 1: (149_997, 0), 2: (149_997, 0), 3: (49_996, 3)
+    }
+
+
 def test_near_duplicates_of_rows_without_ids_and_of_no_rows(spark):
     docs = documents(spark, [(None, words(1, 20)), (4, words(1, 20)), (4, words(1, 20)), (5, words(1, 20))])
     rows = near_duplicates.near_duplicates(docs).collect()
