@@ -101,13 +101,14 @@ SUMMARY_SPLIT = dt.datetime(2024, 2, 15, 12, 0, tzinfo=dt.timezone.utc)
 def daily_summary_upsert(
     spark: SparkSession, root: str, out_path: str | None = None, split: dt.datetime = SUMMARY_SPLIT
 ) -> DataFrame:
-    """Build the summary of events before ``split``, add the later events as deltas, and
-    write the result as a new table version."""
+    """Keep the summary of events before ``split``, apply the later events as a batch of deltas,
+    and write the result as a new table version."""
     events = Warehouse(spark, root).error_events
-    base = hi.daily_summary(events.filter(F.col("ts") < F.lit(split)))
-    deltas = hi.daily_summary(events.filter(~(F.col("ts") < F.lit(split))))
+    kept = fresh_path(spark, "daily_deltas")
+    hi.apply_daily_deltas(hi.daily_summary(events.filter(F.col("ts") < F.lit(split))), kept, "base")
+    hi.apply_daily_deltas(hi.daily_summary(events.filter(~(F.col("ts") < F.lit(split)))), kept, "later")
     path = out_path or fresh_path(spark, "daily_summary")
-    hi.daily_summary_upsert(base, deltas).write.mode("overwrite").parquet(path)
+    hi.read_daily_table(spark, kept).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,8 +1,11 @@
 import datetime as dt
+import tempfile
 
 from pacewatch import schemas
+from pacewatch.functions import ranking
 from pacewatch.operators import cooldown, freshness, history, workload
 from pacewatch.session import instants
+from pyspark.sql import functions as F
 from rows import naive, ts
 
 
@@ -101,6 +104,31 @@ def test_daily_summary_upsert_in_any_split(spark):
         assert {r.date: r.asDict() for r in result.collect()} == whole
 
 
+def test_a_batch_of_deltas_applied_twice_counts_once(spark):
+    table = tempfile.mkdtemp(prefix="summary-") + "/daily"
+    day = dt.date(2024, 1, 1)
+    frame = lambda *rows: spark.createDataFrame(
+        rows, "date date, long_queries bigint, tickets_opened bigint, refresh_delays bigint, kpi_anomalies bigint"
+    )
+    history.apply_daily_deltas(frame((day, 1, None, 0, 0)), table, "a")
+    for _ in range(2):
+        history.apply_daily_deltas(frame((day, 2, 3, 0, 0), (day + dt.timedelta(1), 0, 0, 1, 0)), table, "b")
+    assert sorted(map(tuple, history.read_daily_table(spark, table).collect())) == [
+        (day, 3, 3, 0, 0), (day + dt.timedelta(1), 0, 0, 1, 0)
+    ]
+
+
+def test_ranks_are_counted_over_ranges(spark):
+    # A third of the users are equally active; the rest spread.
+    users = spark.range(20_000).selectExpr("concat('u', id) AS username", "if(id % 3 = 0, 1, id % 50) AS logins")
+    order = [F.col("logins").desc(), F.col("username").asc()]
+    ranked = ranking.with_rank(users.repartition(16), order)
+    expected = sorted(users.collect(), key=lambda r: (-r.logins, r.username))
+    assert [r.username for r in sorted(ranked.collect(), key=lambda r: r["rank"])] == [r.username for r in expected]
+    assert [r["rank"] for r in ranked.orderBy("rank").collect()] == list(range(1, 20_001))
+    assert ranking.with_rank(users.limit(0), order).count() == 0
+
+
 def test_login_stats_compares_instants(spark):
     logins = spark.createDataFrame([
         (1, "ana", ts("2024-01-10 10:00:00"), None, None),
