@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pacewatch.llm.storage import stored
+from pacewatch.llm.tokens import slices
 from pacewatch.session import ship_package
 
 #: What parts terms: all of ASCII but letters.
@@ -20,29 +21,46 @@ BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UNIT = 1_000_000_000
 #: Kept terms up to which they are sent to all executors, about 200 MB; beyond, the join is shuffled.
 SENT_TERMS = 3_000_000
+#: Bytes of text whose terms are counted together; bounds a worker's memory.
+TOGETHER = 8_000_000
 #: Cells of a block of terms by sources; bounds a worker's memory.
 CELLS = 1_000_000
 COUNTS = "lang string, source string, term string, n long, docs long"
 SCORES = "lang string, source string, part string, item string, value long"
 
 
+def _block_counts(block: pa.RecordBatch) -> pa.Table:
+    """The counts of a few texts, with coded names."""
+    words = pc.split_pattern_regex(pc.ascii_lower(block.column("text")), BETWEEN)
+    terms = words.flatten().dictionary_encode()
+    of = {name: block.column(name).dictionary_encode() for name in ("lang", "source")}
+    found = pa.table({"doc": pc.list_parent_indices(words), "term": terms.indices})
+    found = found.filter(pc.not_equal(terms.indices, pc.index(terms.dictionary, "")))
+    per_doc = found.group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")])
+    for name in of:
+        per_doc = per_doc.append_column(name, of[name].indices.take(per_doc["doc"]))
+    sums = per_doc.group_by(["lang", "source", "term"], use_threads=False).aggregate(
+        [("count_all", "sum"), ("count_all", "count")]
+    )
+    coded = [
+        pa.DictionaryArray.from_arrays(sums[name].combine_chunks(), codes.dictionary)
+        for name, codes in (of | {"term": terms}).items()
+    ]
+    return pa.table([*coded, sums["count_all_sum"], sums["count_all_count"]], ["lang", "source", "term", "n", "docs"])
+
+
 def _counted(batches):
     """Occurrences of each term, and documents with it, by language and source."""
     for batch in batches:
-        words = pc.split_pattern_regex(pc.ascii_lower(batch.column("text")), BETWEEN)
-        terms = words.flatten().dictionary_encode()
-        of = {name: batch.column(name).dictionary_encode() for name in ("lang", "source")}
-        found = pa.table({"doc": pc.list_parent_indices(words), "term": terms.indices})
-        found = found.filter(pc.not_equal(terms.indices, pc.index(terms.dictionary, "")))
-        per_doc = found.group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")])
-        for name in of:
-            per_doc = per_doc.append_column(name, of[name].indices.take(per_doc["doc"]))
-        sums = per_doc.group_by(["lang", "source", "term"], use_threads=False).aggregate(
-            [("count_all", "sum"), ("count_all", "count")]
-        )
-        spelled = [codes.dictionary.take(sums[name]) for name, codes in (of | {"term": terms}).items()]
-        counts = pa.table([*spelled, sums["count_all_sum"], sums["count_all_count"]], ["lang", "source", "term", "n", "docs"])
-        yield from counts.combine_chunks().to_batches(max_chunksize=100_000)
+        blocks = [_block_counts(b) for b in slices(batch, pc.binary_length(batch.column("text")), TOGETHER)]
+        if not blocks:
+            continue
+        sums = pa.concat_tables(blocks).unify_dictionaries().group_by(["lang", "source", "term"], use_threads=False)
+        sums = sums.aggregate([("n", "sum"), ("docs", "sum")]).rename_columns(["lang", "source", "term", "n", "docs"])
+        del blocks
+        for rows in sums.to_batches(max_chunksize=100_000):
+            spelled = [c.dictionary_decode() if pa.types.is_dictionary(c.type) else c for c in rows.columns]
+            yield pa.record_batch(spelled, rows.schema.names)
 
 
 def shares(counts: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from functools import partial
+from functools import cache, partial
 from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewatch.llm.tokens import grouped
+from pacewatch.llm.tokens import slices
 from pacewatch.session import ship_package
 
 #: Stands for a space in the vocabulary's pieces.
@@ -21,11 +22,46 @@ NONE = np.iinfo(np.int32).max
 APART = -1
 #: Words whose ids a worker remembers before it starts afresh; bounds its memory.
 REMEMBERED = 400_000
-#: Characters of text whose new words are merged together.
+#: Bytes of text, or ids, that are worked on and handed on together; bounds a worker's memory.
 TOGETHER = 1_000_000
 
 
-class PieceCodec:
+class PieceDecoder:
+    """Decodes as the sentencepiece library does with the model ``path``."""
+
+    def __init__(self, path: str):
+        self.library = model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.size = model.vocab_size()
+        spelled = [
+            None if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+            else bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(SPACE, " ").encode()
+            for i, piece in enumerate(map(model.id_to_piece, range(self.size)))
+        ]
+        # The second half is for the first id of a text, which loses the space put before it.
+        self.spelling = pa.array(spelled + [s and s.removeprefix(b" ") for s in spelled], pa.large_binary())
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """Texts of many lists of ids, the k-th from ``bounds[k]`` to ``bounds[k + 1]``.
+
+        Lists with special ids or broken characters go to the library, which has its own marks for them.
+        """
+        starts = bounds[:-1][np.diff(bounds) > 0]
+        rows = ids.astype(np.int64)
+        rows[starts] += self.size
+        pieces = self.spelling.take(pa.array(rows))
+        special = np.append(0, np.cumsum(pieces.is_null().to_numpy(zero_copy_only=False)))[bounds]
+        offsets = np.frombuffer(pieces.buffers()[1], np.int64)[bounds].tolist()
+        data, texts = pieces.buffers()[2].to_pybytes() if len(ids) else b"", []
+        for k, (a, b) in enumerate(zip(offsets, offsets[1:])):
+            try:
+                text = data[a:b].decode() if special[k] == special[k + 1] else None
+            except UnicodeDecodeError:
+                text = None
+            texts.append(self.library.decode(ids[bounds[k] : bounds[k + 1]].tolist()) if text is None else text)
+        return texts
+
+
+class PieceCodec(PieceDecoder):
     """Encodes and decodes as the sentencepiece library does with the byte-pair model ``path``.
 
     The characters of many words stand in one flat array.  Every round finds the best-ranked
@@ -36,8 +72,8 @@ class PieceCodec:
     """
 
     def __init__(self, path: str):
-        self.library = model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = model.vocab_size()
+        super().__init__(path)
+        model, size = self.library, self.size
         names = [model.id_to_piece(i) for i in range(size)]
         byte = np.array([model.is_byte(i) for i in range(size)])
         special = np.array([model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(size)])
@@ -56,7 +92,7 @@ class PieceCodec:
             (merged[p[:k]] * size + merged[p[k:]], rank[i], i)
             for p, i in merged.items() for k in range(1, len(p)) if p[:k] in merged and p[k:] in merged
         )
-        self.size, (self.pairs, ranks, pieces) = size, (np.array(x, np.int64) for x in zip(*pairs))
+        self.pairs, ranks, pieces = (np.array(x, np.int64) for x in zip(*pairs))
         self.ranks, self.pieces = ranks.astype(np.int32), pieces.astype(np.int32)
         # Ranks whose merge can bring up a pair as good; their places are merged one by one.
         self.alone = np.zeros(len(order), bool)
@@ -81,12 +117,6 @@ class PieceCodec:
                 self.first[letters[p[0]], letters[p[1]]] = rank[i]
         self.byte_ids = np.flatnonzero(byte)[np.argsort([int(names[i][3:5], 16) for i in np.flatnonzero(byte)])]
 
-        spelled = [
-            None if special[i] else bytes([int(names[i][3:5], 16)]) if byte[i] else names[i].replace(SPACE, " ").encode()
-            for i in range(size)
-        ]
-        # The second half is for the first id of a text, which loses the space put before it.
-        self.spelling = pa.array(spelled + [s and s.removeprefix(b" ") for s in spelled], pa.large_binary())
         self.known: dict[str, bytes] = {}
 
         texts = [p.replace(SPACE, " ") for p in merged] + [" " * k + end for k in range(3 * longest) for end in ("", "a")]
@@ -167,35 +197,17 @@ class PieceCodec:
             self._merge(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """Texts of many lists of ids, the k-th from ``bounds[k]`` to ``bounds[k + 1]``.
-
-        Lists with special ids or broken characters go to the library, which has its own marks for them.
-        """
-        starts = bounds[:-1][np.diff(bounds) > 0]
-        rows = ids.astype(np.int64)
-        rows[starts] += self.size
-        pieces = self.spelling.take(pa.array(rows))
-        special = np.append(0, np.cumsum(pieces.is_null().to_numpy(zero_copy_only=False)))[bounds]
-        offsets = np.frombuffer(pieces.buffers()[1], np.int64)[bounds].tolist()
-        data, texts = pieces.buffers()[2].to_pybytes() if len(ids) else b"", []
-        for k, (a, b) in enumerate(zip(offsets, offsets[1:])):
-            try:
-                text = data[a:b].decode() if special[k] == special[k + 1] else None
-            except UnicodeDecodeError:
-                text = None
-            texts.append(self.library.decode(ids[bounds[k] : bounds[k + 1]].tolist()) if text is None else text)
-        return texts
-
-
-_codecs: dict[str, PieceCodec] = {}
-
 
+@cache
 def codec(path: str) -> PieceCodec:
     """The worker's codec for a model file, loaded once."""
-    if path not in _codecs:
-        _codecs[path] = PieceCodec(path)
-    return _codecs[path]
+    return PieceCodec(path)
+
+
+@cache
+def decoder(path: str) -> PieceDecoder:
+    """The worker's decoder for a model file, loaded once; it lacks the larger tables for encoding."""
+    return PieceDecoder(path)
 
 
 def id_lists(packed: list[bytes]) -> pa.ListArray:
@@ -206,17 +218,19 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
 
 def _encoded(batches, path: str):
     for batch in batches:
-        packed = [ids for texts in grouped(batch.column("text"), TOGETHER) for ids in codec(path).encode(texts)]
-        yield pa.record_batch([batch.column("doc_id"), id_lists(packed)], ["doc_id", "ids"])
+        for part in slices(batch, pc.binary_length(batch.column("text")), TOGETHER):
+            packed = codec(path).encode([text or "" for text in part.column("text").to_pylist()])
+            yield pa.record_batch([part.column("doc_id"), id_lists(packed)], ["doc_id", "ids"])
 
 
 def _decoded(batches, path: str):
     for batch in batches:
-        lists = batch.column("ids").fill_null([])
-        bounds = lists.offsets.to_numpy()
-        ids = lists.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]]
-        texts = codec(path).decode(ids, bounds - bounds[0])
-        yield pa.record_batch([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        for part in slices(batch, pc.list_value_length(batch.column("ids")), TOGETHER):
+            lists = part.column("ids").fill_null([])
+            bounds = lists.offsets.to_numpy()
+            ids = lists.values.to_numpy(zero_copy_only=False)[bounds[0] : bounds[-1]]
+            texts = decoder(path).decode(ids, bounds - bounds[0])
+            yield pa.record_batch([part.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:

@@ -12,6 +12,7 @@ import json
 import re
 from array import array
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
@@ -146,6 +147,17 @@ def encoder(path: str) -> TextEncoder:
     return _encoders[path]
 
 
+def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int):
+    """The rows of a batch in slices whose ``sizes`` sum up to ``most``, or of one larger row."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def grouped(texts: pa.Array, characters: int):
     """The texts of a column in groups of about so many characters; missing ones are empty."""
     group, held = [], 0

@@ -150,4 +150,5 @@ def append_to_outbox(spark, messages: DataFrame, path: str) -> None:
         first, last = keyed.agg(F.min("date"), F.max("date")).first()
         existing = existing.where(F.col("date").between(F.lit(first), F.lit(last))).select("scope", "ts", "date")
         keyed = keyed.join(existing, ["scope", "ts", "date"], "left_anti")
-    keyed.write.mode("append").partitionBy("date").parquet(path)
+    # Messages of a date meet first, or every task would write a file for every date.
+    keyed.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
