@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from frames import documents
@@ -70,3 +71,18 @@ def test_digests_of_a_table(spark, library, tmp_path):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_large_batches_are_handed_on_in_parts(library):
+    """A worker holds the ids and texts of a part only."""
+    texts = [f"{i} " + "some words " * 20_000 for i in range(12)] + [None, ""]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    encoded = list(piece_encoding._encoded([batch], MODEL))
+    assert len(encoded) > 2
+    assert [x for part in encoded for x in part.column("ids").to_pylist()] == library.encode([t or "" for t in texts])
+    whole = pa.Table.from_batches(encoded).combine_chunks().to_batches()
+    ids = pa.concat_arrays([whole[0].column("ids")] * 4)
+    repeated = pa.record_batch([pa.array(range(len(ids))), ids], ["doc_id", "ids"])
+    decoded = list(piece_encoding._decoded([repeated], MODEL))
+    assert len(decoded) > 1
+    assert [x for part in decoded for x in part.column("text").to_pylist()] == [t or "" for t in texts] * 4
