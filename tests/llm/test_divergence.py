@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pacewatch.llm import divergence
 
@@ -74,3 +75,20 @@ def test_shares_are_exact_beyond_64_bits():
     counts, total = np.array([0, 7, 10**12, 8 * 10**13]), np.int64(8 * 10**13 + 10**12 + 7)
     expected = [1 + 10**9 * (int(c) + 2) // (int(total) + 8) for c in counts]
     assert divergence.shares(counts, total, 4).tolist() == expected
+
+
+def test_counting_a_large_batch_takes_little_memory():
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(5000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(10_000)]
+    names = {"lang": ["en"] * len(texts), "source": ["web"] * len(texts)}
+    batch = pa.record_batch({"text": texts} | names)
+    usual = pa.default_memory_pool()
+    watched = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(watched)
+    try:
+        counted = sum(sum(part.column("n").to_pylist()) for part in divergence._counted([batch]))
+    finally:
+        pa.set_memory_pool(usual)
+    assert counted == 300 * len(texts)
+    assert watched.max_memory() < 3 * batch.nbytes
