@@ -108,6 +108,16 @@ def test_stream_freshness(spark):
     ]
 
 
+def test_freshness_of_many_datasets_is_kept_by_several_tasks(spark):
+    landing, checkpoint, table = _folders()
+    loads = [(i, f"d{i % 100}", ts("2024-01-01 10:00:00"), 1) for i in range(300)]
+    _land(spark.createDataFrame(loads, schemas.LOAD_LOG), landing, 0)
+    jobs.stream_freshness(spark, landing, checkpoint, table, files_per_batch=None)
+    assert {r.loads for r in jobs.read_freshness(spark, table).collect()} == {3}
+    assert jobs.read_freshness(spark, table).count() == 100
+    assert spark.read.parquet(table).select(F.input_file_name()).distinct().count() > 1
+
+
 def test_events_exactly_as_late_as_promised_are_judged(spark):
     landing, checkpoint, table = _folders()
     late, end = ts("2024-01-01 09:00:00"), ts("2100-01-01 00:00:00")
