@@ -134,6 +134,20 @@ def test_events_exactly_as_late_as_promised_are_judged(spark):
     assert sorted(r.scope for r in jobs.read_alerts(spark, table).collect()) == ["a", "b"]
 
 
+def test_messages_of_a_date_are_stored_together(spark):
+    landing, checkpoint, table = _folders()
+    start = ts("2024-01-01 00:00:00")
+    ticks = [(f"s{k % 9}", start + dt.timedelta(minutes=20 * k), 10, 1, None, 0, None) for k in range(216)]
+    for i, part in enumerate([ticks, [("~end~", ts("2100-01-01 00:00:00"), 10, 1, None, 0, None)]]):  # a made-up marker row
+        _land(spark.createDataFrame(part, schemas.HEALTH_TICKS), landing, i)
+        jobs.stream_alert_dedup(spark, landing, checkpoint, table, f"{table}-messages", files_per_batch=None)
+    messages = spark.read.parquet(f"{table}-messages")
+    assert messages.count() == len(ticks)
+    # Each of the two landings adds at most one file to a date, however many tasks judge its observations.
+    files = messages.select("date", F.input_file_name().alias("file")).distinct().groupBy("date").count()
+    assert all(r["count"] <= 2 for r in files.collect())
+
+
 def test_alert_state_ends_with_its_bucket(spark):
     landing, checkpoint, table = _folders()
     start = ts("2024-01-01 00:00:00")
