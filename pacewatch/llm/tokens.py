@@ -1,9 +1,9 @@
 """Token ids of whole texts, exactly as the tokenizers library gives them.
 
-Byte-level vocabularies encode texts of Latin letters by the ranks of their tokens.  Otherwise,
-as words recur and the usual vocabularies never join text across the start of a run of white
-space, each distinct word is encoded once per worker, and a text's ids are the joined ids of its
-words.  Vocabularies that part texts in another way are left to the library as a whole.
+Texts of Latin letters are encoded by the ranks of the vocabulary's tokens.  Otherwise, as words
+recur and the usual vocabularies never join text across the start of a run of white space, each
+distinct word is encoded once per worker, and a text's ids are the joined ids of its words.
+Vocabularies that part texts in another way are left to the library as a whole.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 #: White space as Unicode defines it; the library splits by the same characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -25,6 +26,12 @@ EDGES = re.compile(f"[{SPACE}]|$").match
 PLAIN = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-/:-@\[-`{-~]*)").fullmatch
 #: Characters beyond Latin letters, whose kinds may differ between versions of Unicode.
 UNUSUAL = re.compile("[^\x00-\u024f]").search
+#: Characters beyond those whose kind and lower case are told here: Latin letters (but for the
+#: dotted capital I, which has two characters in lower case), numerals and common punctuation.
+FOREIGN = re.compile("[^\x00-\u012f\u0131-\u017f\u2010-\u2027]").search
+LOWER, NUMERALS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+#: What parts lower-case words besides spaces: contractions, single numerals and runs of marks.
+JOINTS = re.compile(f"[^ {LOWER}](?:(?<=')(?:[stmd]|re|ve|ll)|(?<![{NUMERALS}])[^ {LOWER}{NUMERALS}]+)?")
 #: Words remembered by a worker before it starts afresh; bounds its memory.
 REMEMBERED = 500_000
 
@@ -50,6 +57,13 @@ def _parting(settings: dict) -> str | None:
     return LOWER_WORDS if known else None
 
 
+def _parted(text: str) -> str:
+    """A text without foreign characters in lower case, with a space after each part of it."""
+    for white in "\t\n\v\f\r\x85\xa0":
+        text = text.replace(white, " ")
+    return JOINTS.sub(r" \g<0> ", text.lower()) + " "
+
+
 class _Pieces(dict):
     """Packed ids of pieces of text, encoded at their first use."""
 
@@ -79,22 +93,41 @@ class TextEncoder:
         settings = json.loads(self.tokenizer.to_str())
         self.parting = _parting(settings)
         self.special = [token["content"] for token in settings["added_tokens"]]
-        self.ranks = self._ranks(settings["model"]) if self.parting == BYTE_LEVEL else None
+        self.ranks = self._ranks(settings["model"]) if self.parting else None
+
+    def _spaced(self, vocab: dict, merges: list, end: str) -> tuple[dict, list]:
+        """A vocabulary that marks the ends of words, with a space for the mark, which joins the last byte first."""
+        space = self.spelling[32]
+
+        def spell(token: str) -> str:
+            return token.removesuffix(end) + space if token.endswith(end) else token
+
+        singles = sorted((t for t, i in vocab.items() if i < 256), key=vocab.get)
+        merges = [(t, space) for t in singles] + [(left, spell(right)) for left, right in merges]
+        return {spell(t): i for t, i in vocab.items()}, merges
 
     def _ranks(self, model: dict) -> tiktoken.Encoding | None:
         """The vocabulary as ranks of byte strings, which encode a whole text in one fast call.
 
         Both ways agree if ids follow the order of the merges and every token merges to itself.
         """
-        merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
-        tokens = {t: i for t, i in model["vocab"].items() if i < 256 + len(merges)}
-        if [tokens.get(m) for m in merges] != [*range(256, 256 + len(merges))]:
+        vocab, end, pattern, merging = model["vocab"], model["end_of_word_suffix"], BYTE_LEVEL, self.model
+        merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        if bool(end) != (self.parting == LOWER_WORDS):
+            return None
+        if end:
+            vocab, merges = self._spaced(vocab, merges, end)
+        joined = ["".join(m) for m in merges]
+        tokens = {t: i for t, i in vocab.items() if i < 256 + len(joined)}
+        if [tokens.get(m) for m in joined] != [*range(256, 256 + len(joined))]:
             return None
-        if any([t.id for t in self.model.tokenize(t)] != [i] for t, i in tokens.items()):
+        if end:
+            pattern, merging = "[^ ]+ ", BPE(vocab, merges)
+        if any([t.id for t in merging.tokenize(t)] != [i] for t, i in tokens.items()):
             return None
         value = {chr(b): b for b in range(256) if b not in self.spelling} | {c: b for b, c in self.spelling.items()}
         ranks = {bytes(map(value.__getitem__, t)): i for t, i in tokens.items()}
-        return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def _letters(self, letters: str, before: str) -> bytes:
         """Ids of Latin letters, with ``before`` as spelled in front; one unit for the merges."""
@@ -126,8 +159,10 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a whole text, without special tokens added."""
-        if self.ranks and not UNUSUAL(text) and not any(token in text for token in self.special):
-            return self.ranks.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+        lower = self.parting == LOWER_WORDS
+        beyond = FOREIGN if lower else UNUSUAL
+        if self.ranks and not beyond(text) and not any(token in text for token in self.special):
+            return packed(self.ranks.encode_ordinary(_parted(text) if lower else text))
         if self.parting is None:
             return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")

@@ -47,6 +47,17 @@ def test_ids_of_whole_documents(name, sf001):
     assert list(map(encoder.encode, texts)) == expected
 
 
+def test_latin_texts_are_encoded_without_remembering_words():
+    encoder, library = TextEncoder(vocabulary("word_bpe_49k.json")), Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    r = random.Random(6)
+    kinds = [chr(c) for c in [*range(0x180), *range(0x2010, 0x2028)] if c != 0x130]
+    texts = [f"a{c}b {c}{c}1 it{c}s {c}'ll {c} " for c in kinds]
+    texts += ["".join(r.choice("'''stmdrevlLE0 ,.éÀ²\n\xa0") for _ in range(r.randint(1, 30))) for _ in range(5000)]
+    expected = [packed(ids.ids) for ids in library.encode_batch(texts, add_special_tokens=False)]
+    assert list(map(encoder.encode, texts)) == expected
+    assert not encoder.words and not encoder.runs
+
+
 def test_other_ways_to_part_texts_are_left_to_the_library(tmp_path):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
