@@ -8,7 +8,7 @@ results, one partition per UTC day).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacewatch import schemas
@@ -36,17 +36,32 @@ def minute_sums(items: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 def trailing_hours(sums: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The trailing hour's revenue at every whole minute at which a line counts.
 
-    The hour is that of ``today_kpis``: shortly after local midnight it still ends on the day
-    before, so a minute bears on at most an hour and the length of that grace.
+    ``sums`` has one row per day and minute.  The hour is that of ``today_kpis``: shortly after
+    local midnight it still ends on the day before, so a minute bears on at most an hour and the
+    length of that grace.  An hour's sums are the day's running totals at its end less those at
+    its start, so the work grows with the minutes and not with the pairs of minutes and hours.
     """
-    reach = 60 + settings.midnight_grace_min
-    seen = sums.withColumn("as_of", F.explode(F.sequence("minute", F.col("minute") + minutes(reach), minutes(1))))
-    # The business clock is worked out once per instant, not once per pair.
-    clock = reporting_periods(seen.select("as_of").distinct(), settings).select("as_of", "business_date", "hour_start")
-    counted = seen.join(clock, "as_of").filter((F.col("day") == F.col("business_date")) & (F.col("minute") > F.col("hour_start")))
-    return counted.groupBy("as_of").agg(
-        sales.money_or_zero(F.sum("wg"), sales.weighted_scale(settings)).alias("last_hour_revenue"),
-        F.sum("lines").alias("lines"),
+    in_order = Window.partitionBy("day").orderBy("minute")
+    reach = F.col("minute") + minutes(60 + settings.midnight_grace_min)
+    totals = sums.select(
+        "day", "minute",
+        F.coalesce(F.sum("wg").over(in_order), F.lit(0)).alias("wg"), F.sum("lines").over(in_order).alias("lines"),
+        # The totals hold until the next minute with lines.
+        F.least(reach, F.lead("minute").over(in_order) - minutes(1)).alias("until"),
+    )
+    instants = totals.select("day", "wg", "lines", F.explode(F.sequence("minute", "until", minutes(1))).alias("as_of"))
+    clock = reporting_periods(instants, settings).select("day", "wg", "lines", "as_of", "business_date", "hour_start")
+    # Each instant stands at its own time, where its totals are known, and at its hour's start, where it looks back.
+    placed = clock.select("*", F.explode(F.array("as_of", "hour_start")).alias("at"))
+    known, up_to = F.col("at") == F.col("as_of"), Window.partitionBy("day").orderBy("at")
+    earlier = {
+        f"{c}_before": F.coalesce(F.last(F.when(known, F.col(c)), ignorenulls=True).over(up_to), F.lit(0)) for c in ("wg", "lines")
+    }
+    hours = placed.withColumns(earlier).filter(~known & (F.col("day") == F.col("business_date")))
+    return hours.filter(F.col("lines") > F.col("lines_before")).select(
+        "as_of",
+        sales.money_or_zero(F.col("wg") - F.col("wg_before"), sales.weighted_scale(settings)).alias("last_hour_revenue"),
+        (F.col("lines") - F.col("lines_before")).alias("lines"),
     )
 
 

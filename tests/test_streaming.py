@@ -3,11 +3,14 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pacewatch import schemas
+from pacewatch.functions.time import reporting_periods
 from pacewatch.operators import alerts, cooldown, history, sales
 from pacewatch.session import instants
+from pacewatch.settings import Settings
 from pacewatch.streaming import jobs, revenue
 from rows import item, order_items, ts
 
@@ -189,3 +192,34 @@ def test_trailing_hour_equals_the_daily_measures(spark, tmp_path):
         day = (local - dt.timedelta(minutes=grace)).date()
         counted[at.replace(tzinfo=None)] = sum(hour < line[2] <= at and line[2].date() == day for line in lines if line[12] == "web")
     assert {k: v[1] for k, v in found.items()} == {k: n for k, n in counted.items() if n}
+
+
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "UTC", "Asia/Kolkata"])
+def test_trailing_hours_equal_sums_over_pairs(spark, zone):
+    """Minutes around local midnight, after gaps, without an amount, or without a day."""
+    settings = Settings(business_zone=zone)
+    r = random.Random(9)
+    start = ts("2024-01-10 00:00:00")
+    at = sorted({start + dt.timedelta(minutes=r.choice([r.randrange(0, 240), r.randrange(1080, 1680), r.randrange(2700, 2900)])) for _ in range(90)})
+    rows = [(t.date(), t, r.choice([None, 0, 1_000_000, -250_000, 7]), r.randrange(1, 4)) for t in at]
+    # A line of the last seconds of a day counts for that day from the next midnight on.
+    rows += [(start.date(), start + dt.timedelta(days=1), 3_000_000, 2), (None, None, 5, 1)]
+    sums = spark.createDataFrame(list({row[:2]: row for row in rows}.values()), "day date, minute timestamp, wg bigint, lines bigint")
+    found = revenue.trailing_hours(sums, settings)
+
+    minutes = instants(spark, [start + dt.timedelta(minutes=k) for k in range(-100, 3100)])
+    pairs = reporting_periods(minutes, settings).join(
+        sums, (F.col("day") == F.col("business_date")) & (F.col("minute") > F.col("hour_start")) & (F.col("minute") <= F.col("as_of"))
+    )
+    expected = pairs.groupBy("as_of").agg(
+        sales.money_or_zero(F.sum("wg"), sales.weighted_scale(settings)).alias("last_hour_revenue"), F.sum("lines").alias("lines")
+    )
+    assert sorted(found.collect()) == sorted(expected.collect()) != []
+
+
+def test_trailing_hours_read_the_minutes_once(spark, tmp_path):
+    path = str(tmp_path / "minutes")
+    rows = [(dt.date(2024, 1, 10), ts("2024-01-10 12:00:00"), 5, 1)]
+    spark.createDataFrame(rows, "day date, minute timestamp, wg bigint, lines bigint").write.parquet(path)
+    plan = revenue.trailing_hours(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
