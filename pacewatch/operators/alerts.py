stream_alert_dedup: deliver messages without a second copy

Symptom: a micro-batch stored its alerts, then wrote all their messages to a scratch folder only to learn their dates, read them back, and listed the whole outbox even when it had no alert.
Evidence: with 2.2 million observations, composing and writing the scratch copies took 24 of 149 CPU seconds of all tasks; half of the batches had no alert to deliver.
Fix: the dates come from the stored alerts, messages go straight to the outbox, and batches without alerts leave it alone.
Effect: at 1 GB of input CPU 799 -> 668 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1240 -> 960 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.12 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 677 -> 644 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -133,21 +133,24 @@ def alert_payload(alerts: DataFrame, settings: Settings = DEFAULT, title: str |
     return alerts.select("scope", "ts", F.lit(text).alias("text"), blocks.alias("blocks"))
 
 
-def append_to_outbox(spark, messages: DataFrame, path: str) -> None:
+def append_to_outbox(spark, messages: DataFrame, path: str, dates=None) -> None:
     """Append messages whose (scope, ts) is not yet in the outbox at ``path``.
 
     The outbox is partitioned by UTC date, and only the partitions between the first and the
-    last date of the new messages are read.  Delivery reads the outbox separately, so a
+    last date of the new messages are read.  Callers that know these two pass them as ``dates``;
+    otherwise the messages are staged to find them.  Delivery reads the outbox separately, so a
     replay of the same observations appends nothing.
     """
     keyed = messages.withColumn("date", F.to_date("ts"))
     stored = "scope string, ts timestamp, text string, blocks string, date date"
     existing = if_exists(lambda: spark.read.schema(stored).parquet(path))
     if existing is not None:
-        staged = fresh_path(spark, "messages")
-        keyed.write.parquet(staged)
-        keyed = spark.read.schema(stored).parquet(staged)
-        first, last = keyed.agg(F.min("date"), F.max("date")).first()
+        if dates is None:
+            staged = fresh_path(spark, "messages")
+            keyed.write.parquet(staged)
+            keyed = spark.read.schema(stored).parquet(staged)
+            dates = keyed.agg(F.min("date"), F.max("date")).first()
+        first, last = dates
         existing = existing.where(F.col("date").between(F.lit(first), F.lit(last))).select("scope", "ts", "date")
         keyed = keyed.join(existing, ["scope", "ts", "date"], "left_anti")
     # Messages of a date meet first, or every task would write a file for every date.

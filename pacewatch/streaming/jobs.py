@@ -354,7 +354,11 @@ def stream_alert_dedup(
         store(batch, batch_id)
         # A stream's own session doesn't adapt plans to their data; the caller's does.
         written = spark.read.schema(ALERT_DDL).parquet(f"{table}/batch={batch_id}")
-        al.append_to_outbox(spark, al.alert_payload(written, settings), outbox)
+        # The alerts are stored already, so their messages need no copy to find the dates.
+        dates = written.select(F.to_date("ts").alias("date")).agg(F.min("date"), F.max("date")).first()
+        # The first batch creates the outbox; later ones without alerts leave it as it is.
+        if batch_id == 0 or dates[0] is not None:
+            al.append_to_outbox(spark, al.alert_payload(written, settings), outbox, dates)
 
     run_available(
         alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(deliver)

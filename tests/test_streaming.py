@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pacewatch import schemas
 from pacewatch.functions.time import reporting_periods
 from pacewatch.operators import alerts, cooldown, history, sales
-from pacewatch.session import instants
+from pacewatch.session import checkpoint_root, instants
 from pacewatch.settings import Settings
 from pacewatch.streaming import jobs, revenue
 from rows import item, order_items, ts
@@ -151,6 +151,28 @@ def test_messages_of_a_date_are_stored_together(spark):
     assert all(r["count"] <= 2 for r in files.collect())
 
 
+def test_messages_are_written_only_to_the_outbox(spark):
+    landing, checkpoint, table = _folders()
+    outbox, staged = f"{table}-messages", os.path.join(checkpoint_root(spark), "messages")
+    copies = lambda: set(os.listdir(staged)) if os.path.exists(staged) else set()
+    before, start = copies(), ts("2024-01-01 00:00:00")
+    healthy = [("a", start, 10, 0, start, 0, None)]
+    _land(spark.createDataFrame(healthy, schemas.HEALTH_TICKS), landing, 0)
+    jobs.stream_alert_dedup(spark, landing, checkpoint, table, outbox, files_per_batch=None)
+    # Without any alert, there is an empty outbox.
+    assert spark.read.schema("scope string, ts timestamp").parquet(outbox).count() == 0
+    for i in (1, 2):
+        ticks = [("a", start + dt.timedelta(days=i, hours=k), 10, 1, None, 0, None) for k in range(3)] * 2
+        _land(spark.createDataFrame(ticks, schemas.HEALTH_TICKS), landing, i)
+        jobs.stream_alert_dedup(spark, landing, checkpoint, table, outbox, files_per_batch=None)
+    assert copies() == before
+    # A stream that starts anew over the same observations delivers nothing twice.
+    jobs.stream_alert_dedup(spark, landing, f"{checkpoint}-anew", f"{table}-anew", outbox, files_per_batch=None)
+    alerts_found = sorted((r.scope, r.ts) for r in jobs.read_alerts(spark, table).collect())
+    assert len(alerts_found) >= 3
+    assert sorted((r.scope, r.ts) for r in spark.read.parquet(outbox).collect()) == alerts_found
+
+
 def test_alert_state_ends_with_its_bucket(spark):
     landing, checkpoint, table = _folders()
     start = ts("2024-01-01 00:00:00")
